@@ -155,6 +155,6 @@ def wall_clock_timers(df: DataFrame, key: str, delay: str | int, clock: str = "a
     is at or past the timer (``fired_at_seq``, null if none arrives)."""
     d = parse_duration_ms(delay)
     rows = df.select(key, order, epoch_ms(clock).alias("__ms"))
-    timers = rows.groupBy(key, (F.col("__ms") + d).alias("__timer")).agg()
+    timers = rows.select(key, (F.col("__ms") + d).alias("__timer")).distinct()
     fired = first_reaching(rows, "__ms", order, timers, "__timer", out="fired_at_seq")
     return fired.select(key, F.timestamp_millis("__timer").alias("timer_ts"), "fired_at_seq")

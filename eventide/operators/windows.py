@@ -112,7 +112,7 @@ def cumulative_distinct(df: DataFrame, user: str, ts: str, size: str | int) -> D
     size_ms = parse_duration_ms(size)
     timed = df.where(F.col(ts).isNotNull())
     w = time_window(ts, size_ms)
-    per_window = (timed.groupBy(w.alias("w"), F.col(user).alias("__u")).agg()
+    per_window = (timed.select(w.alias("w"), F.col(user).alias("__u")).distinct()
                   .groupBy("w").agg(F.count(F.lit(1)).alias("uv"))
                   .select(epoch_ms("w.start").alias("__start"), "uv"))
     first_seen = (timed.groupBy(F.col(user).alias("__u")).agg(F.min(ts).alias("__first"))
