@@ -18,6 +18,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Protocol
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -28,6 +29,161 @@ from ..functions.time import parse_duration_ms
 from .windows import time_window
 
 
+def iter_groups(batches: Iterator[pd.DataFrame], keys: Sequence[str]
+                ) -> Iterator[tuple[tuple, pd.DataFrame]]:
+    """Consecutive groups of rows sorted by ``keys``, across Arrow batches.
+
+    Each group is yielded once, whole, after its last row has been seen; a
+    group spanning batches is concatenated once, not per batch.
+    """
+    keys = list(keys)
+    pending: list[pd.DataFrame] = []
+    pending_key: tuple | None = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        karr = pdf[keys].to_numpy(dtype=object)
+        n = len(pdf)
+        change = np.ones(n, dtype=bool)
+        if n > 1:
+            change[1:] = (karr[1:] != karr[:-1]).any(axis=1)
+        starts = np.flatnonzero(change)
+        ends = np.append(starts[1:], n)
+        for s, e in zip(starts, ends):
+            key = tuple(karr[s])
+            if pending and key != pending_key:
+                yield pending_key, (pending[0] if len(pending) == 1
+                                    else pd.concat(pending, ignore_index=True))
+                pending = []
+            pending.append(pdf.iloc[s:e])
+            pending_key = key
+    if pending:
+        yield pending_key, (pending[0] if len(pending) == 1 else pd.concat(pending, ignore_index=True))
+
+
+def grouped_map(df: DataFrame, keys: Sequence[str],
+                fn: Callable[[tuple, pd.DataFrame], pd.DataFrame | list[tuple] | None],
+                schema: T.StructType | str, order: Sequence[str] = (),
+                flush_rows: int = 20_000) -> DataFrame:
+    """``fn(key, rows)`` per group, like ``groupBy(keys).applyInPandas``.
+
+    ``fn`` returns a DataFrame or a list of tuples in ``schema`` order. Rows are
+    hash-partitioned by the keys and sorted inside each partition; each task
+    streams its groups and sends results back in large batches, instead of one
+    Arrow exchange per group, which matters when groups are many and small.
+    """
+    keys = list(keys)
+    names = _names(schema)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tuples: list[tuple] = []
+        frames: list[pd.DataFrame] = []
+        buffered = 0
+        for key, rows in iter_groups(batches, keys):
+            out = fn(key, rows)
+            if out is None:
+                continue
+            if isinstance(out, pd.DataFrame):
+                frames.append(out)
+            else:
+                tuples.extend(out)
+            buffered += len(out)
+            if buffered >= flush_rows:
+                yield _frame(tuples, frames, names)
+                tuples, frames, buffered = [], [], 0
+        if buffered:
+            yield _frame(tuples, frames, names)
+
+    return (df.repartition(*[F.col(k) for k in keys])
+            .sortWithinPartitions(*keys, *order)
+            .mapInPandas(run, schema))
+
+
+def _names(schema: T.StructType | str) -> list[str]:
+    if isinstance(schema, T.StructType):
+        return schema.fieldNames()
+    return [part.strip().split(" ")[0] for part in schema.split(",")]
+
+
+def _frame(tuples: list[tuple], frames: list[pd.DataFrame], names: list[str]) -> pd.DataFrame:
+    parts = list(frames)
+    if tuples:
+        parts.append(pd.DataFrame.from_records(tuples, columns=names))
+    return parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+
+
+def iter_group_batches(batches: Iterator[pd.DataFrame], keys: Sequence[str],
+                       min_rows: int = 8192) -> Iterator[pd.DataFrame]:
+    """Re-cut batches of rows sorted by ``keys`` so that no group is split:
+    each yielded frame holds only complete groups (at least ``min_rows`` rows
+    unless it is the last). A group spanning batches is concatenated once.
+    """
+    keys = list(keys)
+    ready: list[pd.DataFrame] = []
+    ready_rows = 0
+    open_chunks: list[pd.DataFrame] = []
+    open_key: tuple | None = None
+    for pdf in batches:
+        n = len(pdf)
+        if n == 0:
+            continue
+        karr = pdf[keys].to_numpy(dtype=object)
+        change = np.ones(n, dtype=bool)
+        if n > 1:
+            change[1:] = (karr[1:] != karr[:-1]).any(axis=1)
+        starts = np.flatnonzero(change)
+        first_key, last_start = tuple(karr[0]), int(starts[-1])
+        if open_chunks and first_key != open_key:
+            ready.extend(open_chunks)
+            ready_rows += sum(len(c) for c in open_chunks)
+            open_chunks = []
+        if len(starts) == 1:
+            open_chunks.append(pdf)
+            open_key = first_key
+        else:
+            head_end = int(starts[1])
+            if open_chunks:
+                open_chunks.append(pdf.iloc[:head_end])
+                ready.extend(open_chunks)
+                ready_rows += sum(len(c) for c in open_chunks)
+                body = pdf.iloc[head_end:last_start]
+            else:
+                body = pdf.iloc[:last_start]
+            if len(body):
+                ready.append(body)
+                ready_rows += len(body)
+            open_chunks = [pdf.iloc[last_start:]]
+            open_key = tuple(karr[last_start])
+        if ready_rows >= min_rows:
+            yield pd.concat(ready, ignore_index=True)
+            ready, ready_rows = [], 0
+    ready.extend(open_chunks)
+    if ready:
+        yield pd.concat(ready, ignore_index=True)
+
+
+def group_batch_map(df: DataFrame, keys: Sequence[str],
+                    fn: Callable[[pd.DataFrame], pd.DataFrame],
+                    schema: T.StructType | str, order: Sequence[str] = ()) -> DataFrame:
+    """``fn(rows)`` on batches that each hold whole groups of ``keys``.
+
+    The vectorised counterpart of :func:`grouped_map` for many small groups:
+    the function sees every row of a group in the same call and computes per
+    group with pandas (``groupby``), paying Python overhead per batch only.
+    """
+    keys = list(keys)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in iter_group_batches(batches, keys):
+            out = fn(rows)
+            if out is not None and len(out):
+                yield out
+
+    return (df.repartition(*[F.col(k) for k in keys])
+            .sortWithinPartitions(*keys, *order)
+            .mapInPandas(run, schema))
+
+
 def map_values(fn: Callable[[pd.Series], pd.Series], return_type: T.DataType | str,
                *cols: str | Column) -> Column:
     """A column computed by ``fn`` on batches of values."""
@@ -115,21 +271,30 @@ def aggregate(df: DataFrame, keys: Sequence[str], fn: AggregateFunction,
 
     out_schema = T.StructType(key_fields + list(result_schema.fields))
 
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = None
-        for blob in pdf["__acc"]:
-            part = pickle.loads(blob)
-            acc = part if acc is None else fn.merge(acc, part)
-        head = [pdf[k].iloc[0] for k in keys]
-        return pd.DataFrame([(*head, *fn.result(acc))], columns=out_schema.fieldNames())
+    names = out_schema.fieldNames()
 
-    return df.mapInPandas(partials, partial_schema).groupBy(*keys).applyInPandas(finish, out_schema)
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        out, cur, acc = [], None, None
+        for rec in zip(*[rows[k] for k in keys], rows["__acc"]):
+            key, part = tuple(rec[:-1]), pickle.loads(rec[-1])
+            if key != cur:
+                if cur is not None:
+                    out.append((*cur, *fn.result(acc)))
+                cur, acc = key, part
+            else:
+                acc = fn.merge(acc, part)
+        if cur is not None:
+            out.append((*cur, *fn.result(acc)))
+        return pd.DataFrame.from_records(out, columns=names)
+
+    return group_batch_map(df.mapInPandas(partials, partial_schema), keys, finish, out_schema)
 
 
 def process_window(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
                    fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame],
                    schema: T.StructType | str, slide: str | int | None = None) -> DataFrame:
-    """``fn(key, start_ms, end_ms, rows)`` once per key and window holding rows."""
+    """``fn(key, start_ms, end_ms, rows)`` once per key and window holding rows;
+    it returns a DataFrame or a list of tuples in ``schema`` order."""
     keys = list(keys)
     w = time_window(ts, parse_duration_ms(size), slide)
     staged = (df.where(F.col(ts).isNotNull())
@@ -137,16 +302,64 @@ def process_window(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
               .withColumns({"__start_ms": F.unix_millis("__w.start"), "__end_ms": F.unix_millis("__w.end")})
               .drop("__w"))
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = tuple(pdf[k].iloc[0] for k in keys)
-        return fn(key, int(pdf["__start_ms"].iloc[0]), int(pdf["__end_ms"].iloc[0]),
-                  pdf.drop(columns=["__start_ms", "__end_ms"]))
+    cols = [c for c in staged.columns if c not in ("__start_ms", "__end_ms")]
+
+    def run(key: tuple, pdf: pd.DataFrame):
+        return fn(key[:-2], int(key[-2]), int(key[-1]), pdf[cols])
 
-    return staged.groupBy(*keys, "__start_ms", "__end_ms").applyInPandas(run, schema)
+    return grouped_map(staged, keys + ["__start_ms", "__end_ms"], run, schema)
 
 
 def cogroup_apply(left: DataFrame, right: DataFrame, keys: Sequence[str],
                   fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
                   schema: T.StructType | str) -> DataFrame:
-    """``fn(left_rows, right_rows)`` once per key present on either side."""
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
+    """``fn(left_rows, right_rows)`` once per key present on either side; it
+    returns a DataFrame or a list of tuples in ``schema`` order.
+
+    Both inputs are tagged and unioned (by column name), hash-partitioned by
+    the keys and sorted, and each group is split back into its two sides.
+    """
+    keys = list(keys)
+    lcols, rcols = left.columns, right.columns
+    both = (left.withColumn("__side", F.lit(0))
+            .unionByName(right.withColumn("__side", F.lit(1)), allowMissingColumns=True))
+
+    def run(key: tuple, rows: pd.DataFrame):
+        # Rows are sorted by side inside a group: left rows come first.
+        split = int(np.searchsorted(rows["__side"].to_numpy(), 1))
+        return fn(rows.iloc[:split][lcols], rows.iloc[split:][rcols])
+
+    return grouped_map(both, keys, run, schema, order=["__side"])
+
+
+def process_windows_batched(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
+                            fn: Callable[[pd.DataFrame], pd.DataFrame],
+                            schema: T.StructType | str, slide: str | int | None = None) -> DataFrame:
+    """Like :func:`process_window`, for many small windows: ``fn(rows)`` gets
+    batches of complete windows, with ``window_start_ms`` and ``window_end_ms``
+    columns beside the keys, and returns the results of all of them."""
+    keys = list(keys)
+    w = time_window(ts, parse_duration_ms(size), slide)
+    staged = (df.where(F.col(ts).isNotNull())
+              .withColumn("__w", w)
+              .withColumns({"window_start_ms": F.unix_millis("__w.start"),
+                            "window_end_ms": F.unix_millis("__w.end")})
+              .drop("__w"))
+    return group_batch_map(staged, keys + ["window_start_ms", "window_end_ms"], fn, schema)
+
+
+def cogroup_batched(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+                    schema: T.StructType | str) -> DataFrame:
+    """Like :func:`cogroup_apply`, for many small groups: ``fn(left_rows,
+    right_rows)`` gets both sides' complete groups for a batch of keys."""
+    keys = list(keys)
+    lcols, rcols = left.columns, right.columns
+    both = (left.withColumn("__side", F.lit(0))
+            .unionByName(right.withColumn("__side", F.lit(1)), allowMissingColumns=True))
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        side = rows["__side"].to_numpy()
+        return fn(rows.loc[side == 0, lcols], rows.loc[side == 1, rcols])
+
+    return group_batch_map(both, keys, run, schema, order=["__side"])

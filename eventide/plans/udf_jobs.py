@@ -98,18 +98,28 @@ def udf_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
     return udfs.aggregate(clicks, ["user_name", "window_start_ms"], MeanTimestamp(), schema)
 
 
+def summarise_windows(rows: pd.DataFrame) -> pd.DataFrame:
+    """A user's window function: clicks and distinct URLs of each window."""
+    keys = ["user_name", "window_start_ms", "window_end_ms"]
+    return (rows.groupby(keys, sort=False)
+            .agg(clicks=("ts", "size"), distinct_urls=("url", "nunique"))
+            .reset_index())
+
+
 def udf_process_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user and 10 s window, clicks and distinct URLs from a function of all its rows."""
     schema = ("user_name string, window_start_ms long, window_end_ms long, "
               "clicks long, distinct_urls long")
+    return udfs.process_windows_batched(_clicks(spark, base_dir).select("user_name", "url", "ts"),
+                                        ["user_name"], "ts", "10 seconds", summarise_windows, schema)
 
-    def summarise(key, start, end, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([(key[0], start, end, len(rows), int(rows["url"].nunique()))],
-                            columns=["user_name", "window_start_ms", "window_end_ms",
-                                     "clicks", "distinct_urls"])
 
-    return udfs.process_window(_clicks(spark, base_dir).select("user_name", "url", "ts"),
-                               ["user_name"], "ts", "10 seconds", summarise, schema)
+def count_both_sides(orders: pd.DataFrame, clicks: pd.DataFrame) -> pd.DataFrame:
+    """A user's co-group function: orders and clicks of each user and window."""
+    keys = ["user_name", "window_start_ms"]
+    o = orders.groupby(keys).size().rename("orders")
+    c = clicks.groupby(keys).size().rename("clicks")
+    return pd.concat([o, c], axis=1).fillna(0).astype("int64").reset_index()
 
 
 def udf_cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,14 +131,8 @@ def udf_cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
               .select("user_name", (F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(10_000)))
                       .alias("window_start_ms"), "seq"))
     schema = "user_name string, window_start_ms long, orders long, clicks long"
-
-    def both(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        src = left if len(left) else right
-        return pd.DataFrame([(src["user_name"].iloc[0], int(src["window_start_ms"].iloc[0]),
-                              len(left), len(right))],
-                            columns=["user_name", "window_start_ms", "orders", "clicks"])
-
-    return udfs.cogroup_apply(orders, clicks, ["user_name", "window_start_ms"], both, schema)
+    return udfs.cogroup_batched(orders, clicks, ["user_name", "window_start_ms"],
+                                count_both_sides, schema)
 
 
 class InactivityAlerts(KeyedProcessor):
