@@ -57,7 +57,7 @@ def running(df: DataFrame,
             tiebreak: Sequence[Column | str] = (),
             inclusive: bool = True,
             bits: int = 16,
-            levels: int = 2,
+            levels: int | None = None,
             _depth: int = 0) -> DataFrame:
     """Add running aggregates to ``df``.
 
@@ -74,11 +74,15 @@ def running(df: DataFrame,
         inclusive: include the current row (``True``) or only earlier rows.
         bits: log2 of the bucket width in ``order`` units.
         levels: how many times the bucket table is bucketed again before the
-            last, unpartitioned (per key) window.
+            last window over it. By default 1 with keys (a key's bucket table
+            is ``2**bits`` times smaller than its rows) and 2 without (the last
+            window then sees ``N / 2**(2*bits)`` rows).
     Returns:
         ``df`` with one new column per entry of ``aggs``.
     """
     keys = list(keys)
+    if levels is None:
+        levels = 1 if keys else 2
     d = _depth
     bucket = f"__scan_b{d}"
     ops = {name: op for name, (op, _) in aggs.items()}

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import epoch_ms, parse_duration_ms
+from ..session import materialize
 from .scan import running
 
 
@@ -152,7 +153,7 @@ def session_rows(df: DataFrame, key: str, ts: str, gap: str | int,
     first = running(timed, "__ms",
                     {"__prev": ("max", F.col("__ms")), "__before": ("sum", F.lit(1))},
                     keys=[key], tiebreak=[order], inclusive=False, bits=bits)
-    first = first.withColumn("__before", F.coalesce("__before", F.lit(0)).cast("long"))
+    first = materialize(first.withColumn("__before", F.coalesce("__before", F.lit(0)).cast("long")))
     is_start = F.col("__prev").isNull() | ((F.col("__ms") - F.col("__prev")) > gap_ms)
     marked = first.withColumn("__mark", F.when(is_start, F.struct(F.col("__ms").alias("s"),
                                                                    F.col("__before").alias("c"))))

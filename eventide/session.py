@@ -69,3 +69,17 @@ def join_path(base: str, *parts: str) -> str:
 
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def materialize(df):
+    """Write ``df`` as a Parquet table under the checkpoint folder and continue
+    from the written copy.
+
+    Used between chained ordered scans, each of which reads its input twice:
+    it cuts the lineage so upstream work runs once, and the copy on shared
+    storage survives the loss of executors. Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
