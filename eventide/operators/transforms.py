@@ -8,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import (code_point_length, or_null_text, render_event,
-                              space_tokens, strip_control)
+from ..functions.text import code_point_length, or_null_text, space_tokens, strip_control
 from ..functions.time import epoch_ms
 
 # Error codes of the click-log parser.
@@ -110,10 +109,6 @@ def event_time_or_arrival(df: DataFrame, ts: str = "ts", arrival: str = "arrival
     })
 
 
-def rendered_clicks(clicks: DataFrame) -> Column:
-    return render_event("user_name", "url", "ts")
-
-
 def hour_bucket(ts: Column | str) -> Column:
     """``yyyy-MM-dd--HH`` of the UTC hour, or ``none`` without a time."""
     c = F.col(ts) if isinstance(ts, str) else ts

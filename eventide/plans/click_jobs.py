@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from ..functions.text import render_event
 from ..operators import lateness, transforms
+from ..operators.running import running_count
 from ..operators.transforms import parse_click_log
-from ..session import new_output_dir, prepare, table_path
+from ..session import new_output_dir, prepare
 from ..sinks import files, services
 from ..sources.tables import CLICK_EVENTS, read_table
 from ..streaming import jobs as stream_jobs
+from .window_jobs import render_url_views_text, user_clicks_tumbling, uv_tumbling
 
 # The two users whose clicks go to the side outputs.
 SIDE_OUTPUT_USERS = {"a": "crawler_q7", "b": "uptime_probe"}
@@ -109,7 +111,6 @@ def topic_relay(spark: SparkSession, base_dir: str) -> DataFrame:
 def labelled_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three results of one click job, rendered as text, each under its own label."""
     clicks = _clicks(spark, base_dir)
-    from .window_jobs import render_url_views_text, user_clicks_tumbling, uv_tumbling
     views = render_url_views_text(spark, base_dir).select(F.col("text").alias("value"))
     users = user_clicks_tumbling(spark, base_dir).select(
         F.concat_ws(",", "user_name", F.unix_millis("window_start").cast("string"),
@@ -138,6 +139,12 @@ def connect_text_and_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return text.unionByName(clicks)
 
 
+def running_click_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user, the number of clicks so far after each click in arrival order."""
+    return running_count(_clicks(spark, base_dir).select("seq", "user_name"), "user_name").select(
+        "seq", "user_name", "n")
+
+
 def watermark_monotonic_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks whose event time is below the largest earlier one, in arrival order."""
     return lateness.monotonic_flags(_clicks(spark, base_dir)).select(
@@ -188,7 +195,3 @@ def processing_time_timers(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each URL's wall-clock timer, 10 s after a click's arrival, fires."""
     clicks = _clicks(spark, base_dir).where(F.col("url").isNotNull())
     return lateness.wall_clock_timers(clicks, "url", "10 seconds")
-
-
-def source_table_path(base_dir: str, name: str) -> str:
-    return table_path(base_dir, name)

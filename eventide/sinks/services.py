@@ -18,7 +18,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import json_single_member, millis_text
+from ..functions.text import json_single_member
 
 
 # Relational table -----------------------------------------------------------
@@ -198,7 +198,3 @@ def relay_topic(spark, source_topic: str, target_topic: str, bootstrap_servers:
             .option("topic", target_topic)
             .option("checkpointLocation", checkpoint)
             .start())
-
-
-def event_time_text(ts: str = "ts"):
-    return millis_text(ts)

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.transforms import parse_click_log, tokens
 from ..operators.windows import url_views, window_counts, with_bounds_ms
 from ..session import prepare
-from ..sources.tables import SCHEMAS, read_table_stream
+from ..sources.tables import read_table_stream
 
 BATCH_COL = "batch_id"
 
@@ -154,7 +154,3 @@ def word_count_stream(spark: SparkSession, landing: str, table: str, checkpoint:
     counts = tokens(lines, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, checkpoint, trigger, outputMode="update",
                   foreachBatch=keyed_upsert_writer(table)).start()
-
-
-def table_schema(name: str) -> T.StructType:
-    return SCHEMAS[name]
