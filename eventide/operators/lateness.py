@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.time import epoch_ms, parse_duration_ms
+from ..session import materialize
 from .scan import first_reaching, running
 
 ON_TIME, ALLOWED, LATE = "on_time", "allowed", "late"
@@ -102,14 +103,17 @@ def window_emissions(df: DataFrame, key: str, size: str | int, delay: str | int,
     Columns: ``key, window_start_ms, window_end_ms, trigger_seq, kind, visit_count``.
     """
     d = parse_duration_ms(delay)
-    timed = df.where(F.col(ts).isNotNull())
-    tagged = late_status(timed, size, delay, lateness, ts, order)
+    timed = df.where(F.col(ts).isNotNull()).select(key, order, ts)
+    # The statuses feed three further steps; write them once.
+    tagged = materialize(late_status(timed, size, delay, lateness, ts, order)
+                         .withColumn("__ms_t", epoch_ms(ts))
+                         .select(key, order, "__ms_t", "window_start_ms", "window_end_ms", "status"))
     keyed = tagged.where(F.col(key).isNotNull())
     on_time = (keyed.where(F.col("status") == ON_TIME)
                .groupBy(key, "window_start_ms", "window_end_ms")
                .agg(F.count(F.lit(1)).alias("__on")))
     thresholds = on_time.withColumn("__reach", F.col("window_end_ms") + d)
-    fired = first_reaching(timed.select(order, epoch_ms(ts).alias("__ms")), "__ms", order,
+    fired = first_reaching(tagged.select(order, F.col("__ms_t").alias("__ms")), "__ms", order,
                            thresholds, "__reach", out="trigger_seq")
     fires = fired.select(key, "window_start_ms", "window_end_ms", "trigger_seq",
                          F.when(F.col("trigger_seq").isNull(), F.lit("final"))

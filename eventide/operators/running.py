@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .scan import running
 
 
@@ -61,7 +62,8 @@ def running_leader(df: DataFrame, key: str, order: str = "seq") -> DataFrame:
     Each row's count within its key is a keyed scan; the leader is then a
     global running maximum of ``(count, order, key)``.
     """
-    counted = running_count(df, key, order, out="__n")
+    # The keyed counts feed a second, global scan; write them once.
+    counted = materialize(running_count(df.select(order, key), key, order, out="__n"))
     cand = F.struct(F.col("__n").alias("n"), F.col(order).alias("o"), F.col(key).alias("k"))
     led = running(counted, order, {"__lead": ("max", cand)})
     return led.withColumns({f"leader_{key}": F.col("__lead.k"),

@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -40,21 +40,26 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _combine(op: str, prefix: Column, within: Column) -> Column:
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+_FRAME_UPTO = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_FRAME_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def _combine_sql(op: str, prefix: str, within: str) -> str:
+    p, w = _q(prefix), _q(within)
     if op == "sum":
-        return (F.when(prefix.isNull(), within)
-                 .when(within.isNull(), prefix)
-                 .otherwise(prefix + within))
-    if op == "max":
-        return F.greatest(prefix, within)
-    return F.least(prefix, within)
+        return f"CASE WHEN {p} IS NULL THEN {w} WHEN {w} IS NULL THEN {p} ELSE {p} + {w} END"
+    return f"{'greatest' if op == 'max' else 'least'}({p}, {w})"
 
 
 def running(df: DataFrame,
             order: str,
             aggs: Mapping[str, tuple[str, Column | str]],
             keys: Sequence[str] = (),
-            tiebreak: Sequence[Column | str] = (),
+            tiebreak: Sequence[str] = (),
             inclusive: bool = True,
             bits: int = 16,
             levels: int | None = None,
@@ -66,11 +71,12 @@ def running(df: DataFrame,
         order: name of a ``long`` column giving the scan order; rows are bucketed
             by its value, so it should be spread (a sequence number, or epoch
             milliseconds when scanning in time order).
-        aggs: ``{output name: (op, expression)}`` with op ``sum``, ``max`` or
-            ``min``. Nulls are ignored; a sum over no non-null value is null.
+        aggs: ``{output name: (op, expression or column name)}`` with op
+            ``sum``, ``max`` or ``min``. Nulls are ignored; a sum over no
+            non-null value is null.
         keys: names of non-null columns; the scan restarts for each key.
-        tiebreak: further ordering columns after ``order``; the full ordering
-            must be unique within a key for a deterministic result.
+        tiebreak: names of further ordering columns after ``order``; the full
+            ordering must be unique within a key for a deterministic result.
         inclusive: include the current row (``True``) or only earlier rows.
         bits: log2 of the bucket width in ``order`` units.
         levels: how many times the bucket table is bucketed again before the
@@ -80,63 +86,53 @@ def running(df: DataFrame,
     Returns:
         ``df`` with one new column per entry of ``aggs``.
     """
-    keys = list(keys)
+    keys, tiebreak = list(keys), list(tiebreak)
     if levels is None:
         levels = 1 if keys else 2
     d = _depth
-    bucket = f"__scan_b{d}"
-    ops = {name: op for name, (op, _) in aggs.items()}
+    names = list(aggs)
+    ops = {n: aggs[n][0] for n in names}
     for op in ops.values():
         if op not in _AGG:
             raise ValueError(f"unsupported running operation: {op}")
-    vcol = {name: f"__scan_v{d}_{i}" for i, name in enumerate(aggs)}
-    icol = {name: f"__scan_i{d}_{i}" for i, name in enumerate(aggs)}
-    ecol = {name: f"__scan_e{d}_{i}" for i, name in enumerate(aggs)}
-    pcol = {name: f"__scan_p{d}_{i}" for i, name in enumerate(aggs)}
+    bucket = f"__scan_b{d}"
+    vcol = {n: f"__scan_v{d}_{i}" for i, n in enumerate(names)}
+    icol = {n: f"__scan_i{d}_{i}" for i, n in enumerate(names)}
+    pcol = {n: f"__scan_p{d}_{i}" for i, n in enumerate(names)}
     kcol = {k: f"__scan_k{d}_{j}" for j, k in enumerate(keys)}
 
-    base = df.withColumn(bucket, F.shiftright(F.col(order), bits))
-    base = base.withColumns({vcol[n]: _as_col(e) for n, (_, e) in aggs.items()})
-
-    ordering = [F.col(order)] + [_as_col(t) for t in tiebreak]
-    spec = Window.partitionBy(*keys, bucket).orderBy(*ordering)
-    upto_here = spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_here = spec.rowsBetween(Window.unboundedPreceding, -1)
-    cols = {icol[n]: _AGG[ops[n]](vcol[n]).over(upto_here) for n in aggs}
-    if not inclusive:
-        cols.update({ecol[n]: _AGG[ops[n]](vcol[n]).over(before_here) for n in aggs})
-    within = base.withColumns(cols)
+    # Statements are built as SQL text so that each step is one call into
+    # Spark, whatever the number of columns.
+    base = df.select("*", F.shiftright(F.col(order), bits).alias(bucket),
+                     *[_as_col(aggs[n][1]).alias(vcol[n]) for n in names])
+    part = ", ".join(_q(c) for c in keys + [bucket])
+    ordering = ", ".join(_q(c) for c in [order] + tiebreak)
+    frame = _FRAME_UPTO if inclusive else _FRAME_BEFORE
+    within = base.selectExpr("*", *[
+        f"{ops[n]}({_q(vcol[n])}) OVER (PARTITION BY {part} ORDER BY {ordering} {frame}) AS {_q(icol[n])}"
+        for n in names])
 
     # Bucket totals come straight from the input with a map-side partial
     # aggregate, so only one row per (keys, bucket) and task is shuffled.
     totals = base.groupBy(*keys, bucket).agg(
-        *[_AGG[ops[n]](vcol[n]).alias(vcol[n]) for n in aggs])
+        *[F.expr(f"{ops[n]}({_q(vcol[n])}) AS {_q(vcol[n])}") for n in names])
 
     if levels > 1:
-        prefix = running(totals, bucket,
-                         {pcol[n]: (ops[n], vcol[n]) for n in aggs},
-                         keys=keys, inclusive=False, bits=bits,
-                         levels=levels - 1, _depth=d + 1)
-        prefix = prefix.select(*keys, bucket, *pcol.values())
+        prefix = running(totals, bucket, {pcol[n]: (ops[n], vcol[n]) for n in names},
+                         keys=keys, inclusive=False, bits=bits, levels=levels - 1, _depth=d + 1)
     else:
-        top = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(
-            Window.unboundedPreceding, -1)
-        prefix = totals.select(*keys, bucket,
-                               *[_AGG[ops[n]](vcol[n]).over(top).alias(pcol[n]) for n in aggs])
-
-    prefix = prefix.select(*[F.col(k).alias(kcol[k]) for k in keys],
-                           F.col(bucket).alias(f"{bucket}_r"), *pcol.values())
-    cond = [F.col(k) == F.col(kcol[k]) for k in keys]
-    cond += [F.col(bucket) == F.col(f"{bucket}_r")]
-    joined = within.join(prefix, on=cond, how="left")
-
-    inner = icol if inclusive else ecol
-    out = joined.withColumns({n: _combine(ops[n], F.col(pcol[n]), F.col(inner[n])) for n in aggs})
-    drop = ([bucket, f"{bucket}_r"] + list(vcol.values()) + list(icol.values())
-            + list(pcol.values()) + list(kcol.values()))
-    if not inclusive:
-        drop += list(ecol.values())
-    return out.drop(*drop)
+        by = f"PARTITION BY {', '.join(_q(k) for k in keys)} " if keys else ""
+        prefix = totals.selectExpr("*", *[
+            f"{ops[n]}({_q(vcol[n])}) OVER ({by}ORDER BY {_q(bucket)} {_FRAME_BEFORE}) AS {_q(pcol[n])}"
+            for n in names])
+    prefix = prefix.selectExpr(*[f"{_q(k)} AS {_q(kcol[k])}" for k in keys],
+                               f"{_q(bucket)} AS {_q(bucket + '_r')}",
+                               *[_q(pcol[n]) for n in names])
+    cond = " AND ".join([f"{_q(k)} = {_q(kcol[k])}" for k in keys]
+                        + [f"{_q(bucket)} = {_q(bucket + '_r')}"])
+    joined = within.join(prefix, F.expr(cond), "left")
+    return joined.selectExpr(*[_q(c) for c in df.columns], *[
+        f"{_combine_sql(ops[n], pcol[n], icol[n])} AS {_q(n)}" for n in names])
 
 
 def first_reaching(events: DataFrame, time_col: str, order_col: str,
@@ -162,8 +158,8 @@ def first_reaching(events: DataFrame, time_col: str, order_col: str,
         "__fr_o": F.lit(None).cast("long"),
     })
     both = th.unionByName(ev, allowMissingColumns=True)
-    both = both.withColumn("__fr_neg", -F.col("__fr_t"))
-    scanned = running(both, "__fr_neg", {out: ("min", F.col("__fr_o"))},
-                      tiebreak=[-F.col("__fr_kind"), F.col("__fr_o")], bits=bits)
+    both = both.withColumns({"__fr_neg": -F.col("__fr_t"), "__fr_ev": -F.col("__fr_kind")})
+    scanned = running(both, "__fr_neg", {out: ("min", "__fr_o")},
+                      tiebreak=["__fr_ev", "__fr_o"], bits=bits)
     return (scanned.where(F.col("__fr_kind") == 0)
-            .drop("__fr_t", "__fr_kind", "__fr_o", "__fr_neg"))
+            .drop("__fr_t", "__fr_kind", "__fr_o", "__fr_neg", "__fr_ev"))

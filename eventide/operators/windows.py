@@ -119,7 +119,7 @@ def cumulative_distinct(df: DataFrame, user: str, ts: str, size: str | int) -> D
     first_seen = (timed.groupBy(F.col(user).alias("__u")).agg(F.min(ts).alias("__first"))
                   .select(epoch_ms(F.window("__first", _ms_duration(size_ms)).start).alias("__start"))
                   .groupBy("__start").agg(F.count(F.lit(1)).alias("__new")))
-    joined = per_window.join(first_seen, "__start", "left")
+    joined = materialize(per_window.join(first_seen, "__start", "left"))
     scanned = running(joined, "__start", {"cumulative_uv": ("sum", F.coalesce("__new", F.lit(0)))},
                       bits=24)
     return scanned.select(F.timestamp_millis("__start").alias("window_start"),
