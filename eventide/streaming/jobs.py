@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.transforms import parse_click_log, tokens
+from ..functions.time import parse_duration_ms
+from ..operators.transforms import parse_click_log, route, tokens
 from ..operators.windows import url_views, window_counts, with_bounds_ms
 from ..session import prepare
 from ..sources.tables import read_table_stream
@@ -154,3 +155,63 @@ def word_count_stream(spark: SparkSession, landing: str, table: str, checkpoint:
     counts = tokens(lines, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, checkpoint, trigger, outputMode="update",
                   foreachBatch=keyed_upsert_writer(table)).start()
+
+
+CLICK_COUNTS = T.StructType([T.StructField("user_name", T.StringType()),
+                             T.StructField("n", T.LongType())])
+
+
+def running_click_count_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                               trigger: dict | None = None,
+                               max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Each user's click count so far, with the counts changed in every
+    micro-batch stored in a keyed table (latest batch wins)."""
+    prepare(spark)
+    clicks = read_table_stream(spark, landing, "click_events", max_files_per_trigger)
+    counts = clicks.groupBy("user_name").agg(F.count(F.lit(1)).alias("n"))
+    return _start(counts, checkpoint, trigger, outputMode="update",
+                  foreachBatch=keyed_upsert_writer(table)).start()
+
+
+def routed_clicks_stream(spark: SparkSession, landing: str, routes: dict[str, str], out: str,
+                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Clicks delivered to one folder per route (``route=<name>``): the named
+    users' routes, and ``main`` for everyone else."""
+    prepare(spark)
+    clicks = read_table_stream(spark, landing, "click_events")
+    routed = route(clicks, "user_name", routes)
+    return _start(routed, checkpoint, trigger, format="parquet", option=("path", out),
+                  partitionBy="route").start()
+
+
+RECONCILED = T.StructType([
+    T.StructField("order_id", T.StringType()), T.StructField("app_seq", T.LongType()),
+    T.StructField("third_seq", T.LongType()), T.StructField("status", T.StringType()),
+])
+
+
+def reconciliation_stream(spark: SparkSession, landing: str, tolerance: str, delay: str,
+                          out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Match the two payment feeds landing in ``landing`` as streams.
+
+    A full outer stream-stream join on the order id within ``tolerance``;
+    watermarks (``delay`` of disorder on each feed) bound the join state, and a
+    payment still unmatched once event time passes ``tolerance`` after it is
+    written as missing its counterpart. Null ids never match.
+    """
+    prepare(spark)
+    tol = parse_duration_ms(tolerance)
+    app = (read_table_stream(spark, landing, "app_payments").withWatermark("ts", delay)
+           .select(F.col("order_id").alias("a_id"), F.col("seq").alias("app_seq"), F.col("ts").alias("a_ts")))
+    third = (read_table_stream(spark, landing, "third_party_payments").withWatermark("ts", delay)
+             .select(F.col("order_id").alias("b_id"), F.col("seq").alias("third_seq"), F.col("ts").alias("b_ts")))
+    cond = F.expr(f"a_id = b_id AND b_ts >= a_ts - INTERVAL {tol} MILLISECONDS "
+                  f"AND b_ts <= a_ts + INTERVAL {tol} MILLISECONDS")
+    joined = app.join(third, cond, "full_outer")
+    status = (F.when(F.col("app_seq").isNotNull() & F.col("third_seq").isNotNull(), F.lit("matched"))
+               .when(F.col("app_seq").isNotNull(), F.lit("missing_third_party"))
+               .otherwise(F.lit("missing_app")))
+    rows = joined.select(F.coalesce("a_id", "b_id").alias("order_id"), "app_seq", "third_seq",
+                         status.alias("status"))
+    return _start(rows, checkpoint, trigger, format="parquet", option=("path", out),
+                  outputMode="append").start()

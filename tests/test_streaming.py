@@ -129,3 +129,53 @@ def test_sliding_url_views_stream_equals_batch(spark, data_root, folders, tmp_pa
     want = windows.url_views(spark.read.parquet(src), "10 seconds", "2 seconds")
     cols = ["url", "visit_count", "window_start_ms", "window_end_ms"]
     assert bag(got, cols) == bag(want, cols)
+
+
+def test_running_click_count_stream_across_restarts(spark, data_root, folders):
+    landing, out, ckpt = folders
+    src = os.path.join(data_root, "odd", "click_events.parquet")
+    for p in land(src, landing, "click_events", 2):
+        publish(p)
+        sj.running_click_count_stream(spark, landing, out, ckpt, DRAIN).awaitTermination()
+    got = sj.read_keyed_table(spark, out, ["user_name"], sj.CLICK_COUNTS)
+    want = spark.read.parquet(src).groupBy("user_name").count()
+    assert bag(got, ["user_name", "n"]) == bag(want, ["user_name", "count"])
+
+
+def test_routed_stream_writes_one_folder_per_route(spark, data_root, folders):
+    landing, out, ckpt = folders
+    src = os.path.join(data_root, "odd", "click_events.parquet")
+    publish(land(src, landing, "click_events", 1)[0])
+    sj.routed_clicks_stream(spark, landing, {"a": "crawler_q7", "b": "uptime_probe"}, out, ckpt,
+                            DRAIN).awaitTermination()
+    clicks = spark.read.parquet(src)
+    for name, cond in [("a", F.col("user_name") == "crawler_q7"), ("b", F.col("user_name") == "uptime_probe")]:
+        assert spark.read.parquet(f"{out}/route={name}").count() == clicks.where(cond).count()
+    assert spark.read.parquet(out).count() == clicks.count()
+
+
+def test_reconciliation_stream_equals_batch(spark, data_root, folders, tmp_path):
+    from eventide.operators.joins import reconcile
+    landing, out, ckpt = folders
+    base = os.path.join(data_root, "sf0.001")
+    for name in ("app_payments", "third_party_payments"):
+        publish(land(os.path.join(base, f"{name}.parquet"), landing, name, 1)[0])
+    # A far-future payment on each feed, in later files, moves both watermarks
+    # past every real payment so the unmatched ones are written.
+    for i, name in enumerate(["app_payments", "third_party_payments"]):
+        cols = ["seq", "order_id", "channel"] + (["status"] if i else []) + ["ts"]
+        far = spark.read.parquet(os.path.join(base, f"{name}.parquet")).limit(1).select(*cols)
+        far = far.withColumn("seq", F.lit(-1).cast("long")).withColumn("order_id", F.lit("__closer__"))
+        far = far.withColumn("ts", F.timestamp_millis(F.lit(4_000_000_000_000)))
+        path = str(tmp_path / f"far_{name}")
+        far.coalesce(1).write.parquet(path)
+        part = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(path, part), os.path.join(landing, f"{name}-far.parquet"))
+    sj.reconciliation_stream(spark, landing, "5 seconds", "10 minutes", out, ckpt, DRAIN).awaitTermination()
+    got = spark.read.schema(sj.RECONCILED).parquet(out).where(
+        F.col("order_id").isNull() | (F.col("order_id") != "__closer__"))
+    app = spark.read.parquet(os.path.join(base, "app_payments.parquet"))
+    third = spark.read.parquet(os.path.join(base, "third_party_payments.parquet"))
+    want = reconcile(app, third, "5 seconds")
+    cols = ["order_id", "app_seq", "third_seq", "status"]
+    assert bag(got, cols) == bag(want, cols)
