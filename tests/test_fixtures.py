@@ -260,3 +260,21 @@ def test_custom_partitioning_and_generated_shards(spark):
 def test_schema_of_generated_columns_is_stable(spark, clicks):
     out = transforms.event_time_or_arrival(clicks.withColumn("arrival_ts", F.col("ts")))
     assert out.schema["event_ts"].dataType == T.TimestampType()
+
+
+def test_strict_parsing_raises_on_a_bad_line(spark):
+    df = spark.createDataFrame([(0, "u /a 1000"), (1, "u /a")], "seq long, line string")
+    assert transforms.parse_click_log(df).where(F.col("error").isNotNull()).count() == 1
+    with pytest.raises(Exception, match="unparseable click log line"):
+        transforms.parse_click_log(df, strict=True).collect()
+
+
+def test_mean_time_does_not_overflow(spark):
+    # 3,000 clicks near the largest representable time: their millisecond sum
+    # is far beyond a 64-bit integer.
+    base = 9_000_000_000_000_000
+    df = spark.createDataFrame([("u", base + (i % 7)) for i in range(3000)], "user_name string, ms long")
+    df = df.withColumn("ts", F.timestamp_millis("ms"))
+    got = windows.mean_time(df, ["user_name"], "ts", "10 milliseconds").select("clicks", "mean_ts_ms").collect()
+    want = sum(base + (i % 7) for i in range(3000)) // 3000
+    assert [(r.clicks, r.mean_ts_ms) for r in got] == [(3000, want)]
