@@ -215,3 +215,99 @@ def reconciliation_stream(spark: SparkSession, landing: str, tolerance: str, del
                          status.alias("status"))
     return _start(rows, checkpoint, trigger, format="parquet", option=("path", out),
                   outputMode="append").start()
+
+
+LATE_ROWS = T.StructType([
+    T.StructField("url", T.StringType()), T.StructField("window_start_ms", T.LongType()),
+    T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampType()),
+])
+
+_TAGGED = T.StructType([
+    T.StructField("url", T.StringType()), T.StructField("window_start_ms", T.LongType()),
+    T.StructField("window_end_ms", T.LongType()), T.StructField("seq", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("status", T.StringType()),
+    T.StructField("visit_count", T.LongType()),
+])
+
+
+def _lateness_tagger(size_ms: int, lateness_ms: int):
+    """State per (url, window): the accepted count. Rows are tagged against the
+    watermark at the start of the micro-batch. Spark drops rows behind the
+    watermark before a step with an event-time timeout sees them, so the step
+    runs without timeouts: a window's state is dropped when a row arrives after
+    the watermark has passed its end - 1 ms plus the allowed lateness."""
+    import pandas as pd
+
+    cols = [f.name for f in _TAGGED.fields]
+
+    def tag(key, batches, state):
+        url, start = key
+        end = int(start) + size_ms
+        wm = state.getCurrentWatermarkMs()
+        wm = None if wm <= 0 else wm  # 0 means no watermark yet
+        expired = wm is not None and wm >= end - 1 + lateness_ms
+        count = state.get[0] if state.exists else 0
+        if wm is None or wm < end - 1:
+            status = "on_time"
+        elif not expired:
+            status = "allowed"
+        else:
+            status = "late"
+        records = []
+        for pdf in batches:
+            records.extend((url, int(start), end, int(q), t, status, None)
+                           for q, t in zip(pdf["seq"], pdf["ts"]))
+        if status != "late":
+            count += len(records)
+            state.update((count,))
+            records.append((url, int(start), end, None, None, "count", count))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame.from_records(records, columns=cols)
+
+    return tag
+
+
+def url_views_lateness_stream(spark: SparkSession, clicks_dir: str, size: str, delay: str,
+                              lateness: str, counts_table: str, late_out: str, checkpoint: str,
+                              trigger: dict | None = None,
+                              max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Views per URL and tumbling window over parsed clicks (the output of
+    :func:`click_log_ingest`), accepting late rows for ``lateness`` and
+    diverting later ones.
+
+    Each row is tagged on time, allowed or late against the watermark
+    (``delay`` of disorder) at the start of its micro-batch; late rows go to
+    ``late_out`` and accepted counts to the keyed table ``counts_table``. A
+    window's count stays in state while the watermark is within ``lateness``
+    of its end, and is dropped at the first row arriving after that. Tags
+    equal the per-row batch form when each micro-batch holds one row; with
+    larger batches the watermark moves per batch.
+    """
+    prepare(spark)
+    size_ms, late_ms = parse_duration_ms(size), parse_duration_ms(lateness)
+    reader = spark.readStream.schema(T.StructType(list(PARSED_CLICKS.fields)
+                                                  + [T.StructField(BATCH_COL, T.LongType())]))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # Spark's watermark is the largest time minus the delay; ours is one
+    # millisecond lower, hence the extra millisecond.
+    clicks = (reader.parquet(clicks_dir)
+              .where(F.col("ts").isNotNull() & F.col("url").isNotNull())
+              .withWatermark("ts", f"{parse_duration_ms(delay) + 1} milliseconds")
+              .withColumn("window_start_ms", F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(size_ms))))
+    tagged = (clicks.select("url", "window_start_ms", "seq", "ts")
+              .groupBy("url", "window_start_ms")
+              .applyInPandasWithState(_lateness_tagger(size_ms, late_ms), _TAGGED,
+                                      "count long", "append", "NoTimeout"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        (batch.where(F.col("status") == "late").select("url", "window_start_ms", "seq", "ts")
+         .write.mode("overwrite").parquet(f"{late_out}/{BATCH_COL}={batch_id}"))
+        (batch.where(F.col("status") == "count")
+         .select("url", "window_start_ms", "window_end_ms", "visit_count")
+         .write.mode("overwrite").parquet(f"{counts_table}/{BATCH_COL}={batch_id}"))
+        batch.unpersist()
+
+    return _start(tagged, checkpoint, trigger, foreachBatch=write).start()

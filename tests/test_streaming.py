@@ -179,3 +179,25 @@ def test_reconciliation_stream_equals_batch(spark, data_root, folders, tmp_path)
     want = reconcile(app, third, "5 seconds")
     cols = ["order_id", "app_seq", "third_seq", "status"]
     assert bag(got, cols) == bag(want, cols)
+
+
+def test_lateness_stream_tags_like_the_batch_form(spark, folders, tmp_path):
+    landing, out, ckpt = folders
+    lines = ["Mary ./home 1000", "Bob ./home 9000", "Mary ./home 12000", "Bob ./home 8000",
+             "Mary ./cart 71999", "Bob ./home 7000", "Mary ./cart 72000", "Bob ./home 6000"]
+    for i, line in enumerate(lines):
+        df = spark.createDataFrame([(i, None, line)], "seq long, arrival_ts timestamp, line string")
+        part = str(tmp_path / f"part{i}")
+        df.coalesce(1).write.parquet(part)
+        name = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(part, name), os.path.join(landing, f"raw_log_lines-{i:03d}.parquet"))
+    clicks_dir, bad_dir = out + "/clicks", out + "/bad"
+    sj.click_log_ingest(spark, landing, clicks_dir, bad_dir, ckpt + "/ingest", DRAIN,
+                        max_files_per_trigger=1).awaitTermination()
+    counts, late = out + "/counts", out + "/late"
+    sj.url_views_lateness_stream(spark, clicks_dir, "10 seconds", "2 seconds", "60 seconds", counts, late,
+                                 ckpt + "/late", DRAIN, max_files_per_trigger=1).awaitTermination()
+    got = sj.read_keyed_table(spark, counts, ["url", "window_start_ms"], sj.URL_COUNTS)
+    assert bag(got, ["url", "window_start_ms", "visit_count"]) == Counter(
+        {("./home", 0, 4): 1, ("./home", 10000, 1): 1, ("./cart", 70000, 2): 1})
+    assert [r.seq for r in sj.read_batches(spark, late, sj.LATE_ROWS).collect()] == [7]
