@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import epoch_ms, parse_duration_ms
@@ -164,27 +164,66 @@ def session_rows(df: DataFrame, key: str, ts: str, gap: str | int,
             .drop("__prev", "__before", "__mark", "__start"))
 
 
+def session_counts(df: DataFrame, key: str, ts: str, gap: str | int,
+                   bits: int | None = None) -> DataFrame:
+    """One row per session: ``key, session_start, session_end, clicks``.
+
+    Spark's session windows run inside each ``(key, time bucket)`` of
+    ``2**bits`` ms, so a key with a large share of the rows is split by time
+    and the rows are shuffled once. Only a partial session that starts within
+    one gap of its bucket's start or ends within one gap of its end can merge
+    with a neighbour; those (at most two per key and active bucket) are
+    stitched per key in time order, the rest are already whole.
+    """
+    gap_ms = parse_duration_ms(gap)
+    if bits is None:
+        bits = max(16, (gap_ms * 8).bit_length())
+    width = 1 << bits
+    timed = df.where(F.col(ts).isNotNull()).select(key, ts, epoch_ms(ts).alias("__ms"))
+    partial = (timed.groupBy(key, F.shiftright("__ms", bits).alias("__b"),
+                             F.session_window(ts, f"{gap_ms} milliseconds").alias("__sw"))
+               .agg(F.count(F.lit(1)).alias("clicks"), F.min("__ms").alias("__s"),
+                    F.max("__ms").alias("__l")))
+    lo = F.col("__b") * width
+    edge = ((F.col("__s") - lo) < gap_ms) | (F.col("__l") >= lo + width - gap_ms)
+    whole = partial.where(~edge).select(key, "__s", "__l", "clicks")
+    order = Window.partitionBy(key).orderBy("__s")
+    starts = F.lag("__l").over(order).isNull() | ((F.col("__s") - F.lag("__l").over(order)) > gap_ms)
+    stitched = (partial.where(edge)
+                .withColumn("__sid", F.sum(starts.cast("int")).over(
+                    order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                .groupBy(key, "__sid")
+                .agg(F.min("__s").alias("__s"), F.max("__l").alias("__l"),
+                     F.sum("clicks").alias("clicks")))
+    return (whole.unionByName(stitched.drop("__sid"))
+            .select(key, F.timestamp_millis("__s").alias("session_start"),
+                    F.timestamp_millis(F.col("__l") + gap_ms).alias("session_end"),
+                    F.col("clicks").cast("long").alias("clicks")))
+
+
 def sessions(df: DataFrame, key: str, ts: str, gap: str | int, order: str = "seq",
              path_col: str | None = None, path_len: int = 20) -> DataFrame:
     """One row per session: ``key, session_start, session_end, clicks`` and,
     with ``path_col``, ``path``: that column for the first ``path_len`` rows in
-    time order (nulls kept). ``session_end`` is the last time plus the gap.
+    time order, then ``order`` (nulls kept). ``session_end`` is the last time
+    plus the gap. Without a path this is :func:`session_counts`; with one, rows
+    are placed in their sessions by ordered scans so each row knows its
+    position, and only the first ``path_len`` of a session are collected.
     """
+    if not path_col:
+        return session_counts(df, key, ts, gap)
     gap_ms = parse_duration_ms(gap)
     rows = session_rows(df, key, ts, gap_ms, order)
-    aggs = [F.count(F.lit(1)).alias("clicks"), F.max("__ms").alias("__last")]
-    if path_col:
-        aggs.append(F.collect_list(F.when(F.col("session_pos") < path_len,
-                                          F.struct(F.col("session_pos").alias("p"),
-                                                   F.col(path_col).alias("v")))).alias("__path"))
+    aggs = [F.count(F.lit(1)).alias("clicks"), F.max("__ms").alias("__last"),
+            F.collect_list(F.when(F.col("session_pos") < path_len,
+                                  F.struct(F.col("session_pos").alias("p"),
+                                           F.col(path_col).alias("v")))).alias("__path")]
     out = rows.groupBy(key, "session_start_ms").agg(*aggs)
-    cols = [key,
-            F.timestamp_millis("session_start_ms").alias("session_start"),
-            F.timestamp_millis(F.col("__last") + gap_ms).alias("session_end"),
-            "clicks"]
-    if path_col:
-        cols.append(F.transform(F.array_sort("__path"), lambda e: e["v"]).alias("path"))
-    return out.select(*cols)
+    return out.select(key,
+                      F.timestamp_millis("session_start_ms").alias("session_start"),
+                      F.timestamp_millis(F.col("__last") + gap_ms).alias("session_end"),
+                      "clicks",
+                      F.transform(F.array_sort("__path"), lambda e: e["v"]).alias("path"))
 
 
 def numbered(df: DataFrame, key: str, order: str = "seq", out: str = "k") -> DataFrame:

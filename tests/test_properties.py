@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators import windows
 from eventide.operators.scan import first_reaching, running
 from eventide.plans import click_jobs, layout_jobs, order_jobs, udf_jobs, window_jobs
 from eventide.sources.tables import read_table
@@ -63,8 +64,8 @@ def test_first_reaching_matches_brute_force(spark):
 def test_approximate_uv_is_within_bounds(spark, small):
     est = {r.window_start_ms: r.uv_estimate for r in window_jobs.uv_sliding_approx(spark, small).collect()}
     exact = {r.window_start_ms: r.uv for r in
-             window_jobs.pv_uv_sliding.__globals__["windows"].pv_uv(
-                 read_table(spark, small, "click_events"), "user_name", "ts", "10 seconds", "2 seconds")
+             windows.pv_uv(read_table(spark, small, "click_events"), "user_name", "ts",
+                           "10 seconds", "2 seconds")
              .select(F.unix_millis("window_start").alias("window_start_ms"), "uv").collect()}
     assert est.keys() == exact.keys()
     errs = [abs(est[k] - exact[k]) / exact[k] for k in exact]
@@ -255,3 +256,26 @@ def test_labelled_outputs_keep_every_result(spark, odd):
     assert out["url_views"] == window_jobs.url_views_tumbling(spark, odd).count()
     assert out["user_clicks"] == window_jobs.user_clicks_tumbling(spark, odd).count()
     assert out["pv_uv"] == window_jobs.uv_tumbling(spark, odd).count()
+
+
+@pytest.mark.parametrize("seed", [11, 12])
+def test_session_stitching_across_tiny_buckets(spark, seed):
+    rnd = random.Random(seed)
+    rows = [(i, rnd.choice(["hot", "hot", "a", "b"]), rnd.randint(0, 3000)) for i in range(600)]
+    df = spark.createDataFrame(rows, "seq long, user_name string, ms long").withColumn(
+        "ts", F.timestamp_millis("ms"))
+    gap = 10
+    want = Counter()
+    for user in {u for _, u, _ in rows}:
+        times = sorted(t for _, u, t in rows if u == user)
+        start, last, n = times[0], times[0], 1
+        for t in times[1:]:
+            if t - last > gap:
+                want[(user, start, last + gap, n)] += 1
+                start, n = t, 0
+            last, n = t, n + 1
+        want[(user, start, last + gap, n)] += 1
+    for bits in (3, 5, 16):
+        got = Counter((r.user_name, ms(r.session_start), ms(r.session_end), r.clicks)
+                      for r in windows.session_counts(df, "user_name", "ts", gap, bits=bits).collect())
+        assert got == want
