@@ -311,3 +311,28 @@ def url_views_lateness_stream(spark: SparkSession, clicks_dir: str, size: str, d
         batch.unpersist()
 
     return _start(tagged, checkpoint, trigger, foreachBatch=write).start()
+
+
+UNION_CLICKS = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("seq", T.LongType()),
+    T.StructField("user_name", T.StringType()), T.StructField("url", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+])
+
+
+def union_click_streams(spark: SparkSession, clicks_landing: str, log_landing: str,
+                        delay: str, out: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """The click table's files and the parsed click log as one stream of
+    clicks tagged by source. Each input has its own watermark; the union's
+    event-time progress is the smaller of the two (Spark's default ``min``
+    policy for several watermarks), so neither input's rows count as late
+    because the other ran ahead."""
+    prepare(spark)
+    table = (read_table_stream(spark, clicks_landing, "click_events").withWatermark("ts", delay)
+             .select(F.lit("click_events").alias("source"), "seq", "user_name", "url", "ts"))
+    log = (parse_click_log(read_table_stream(spark, log_landing, "raw_log_lines"))
+           .where(F.col("error").isNull()).withWatermark("ts", delay)
+           .select(F.lit("raw_log_lines").alias("source"), "seq", "user_name", "url", "ts"))
+    return _start(table.unionByName(log), checkpoint, trigger, format="parquet",
+                  option=("path", out)).start()

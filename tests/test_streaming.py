@@ -201,3 +201,18 @@ def test_lateness_stream_tags_like_the_batch_form(spark, folders, tmp_path):
     assert bag(got, ["url", "window_start_ms", "visit_count"]) == Counter(
         {("./home", 0, 4): 1, ("./home", 10000, 1): 1, ("./cart", 70000, 2): 1})
     assert [r.seq for r in sj.read_batches(spark, late, sj.LATE_ROWS).collect()] == [7]
+
+
+def test_union_of_two_click_streams_keeps_every_row(spark, data_root, tmp_path):
+    from eventide.plans import click_jobs
+    base = os.path.join(data_root, "odd")
+    a, b = tmp_path / "a", tmp_path / "b"
+    a.mkdir(), b.mkdir()
+    publish(land(os.path.join(base, "click_events.parquet"), str(a), "click_events", 1)[0])
+    publish(land(os.path.join(base, "raw_log_lines.parquet"), str(b), "raw_log_lines", 1)[0])
+    out = str(tmp_path / "out")
+    sj.union_click_streams(spark, str(a), str(b), "1 hour", out, str(tmp_path / "ckpt"),
+                           DRAIN).awaitTermination()
+    got = spark.read.schema(sj.UNION_CLICKS).parquet(out)
+    cols = ["source", "seq", "user_name", "url", "ts"]
+    assert bag(got, cols) == bag(click_jobs.union_click_sources(spark, base), cols)
