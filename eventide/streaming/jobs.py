@@ -336,3 +336,57 @@ def union_click_streams(spark: SparkSession, clicks_landing: str, log_landing: s
            .select(F.lit("raw_log_lines").alias("source"), "seq", "user_name", "url", "ts"))
     return _start(table.unionByName(log), checkpoint, trigger, format="parquet",
                   option=("path", out)).start()
+
+
+FIRED_TIMERS = T.StructType([
+    T.StructField("user_name", T.StringType()), T.StructField("timer_ms", T.LongType()),
+    T.StructField("watermark_ms", T.LongType()),
+])
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def event_time_timers_stream(spark: SparkSession, landing: str, delay: str, out: str,
+                             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Each click sets an event-time timer ``delay`` after its time for its
+    user (one per user and time); every timer is written with the watermark
+    at which it fired. The watermark is the largest time so far minus 1 ms.
+
+    Runs ``transformWithStateInPandas``, which needs the RocksDB state store;
+    the session is switched to it. Rows behind the watermark when they arrive
+    set no timer.
+    """
+    import pandas as pd
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+    prepare(spark)
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != _ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    delay_ms = parse_duration_ms(delay)
+
+    class Timers(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.handle = handle
+
+        def handleInputRows(self, key, rows, timerValues):
+            for pdf in rows:
+                for t in pdf["ts_ms"].unique():
+                    self.handle.registerTimer(int(t) + delay_ms)
+            return iter([])
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+            yield pd.DataFrame({"user_name": [key[0]],
+                                "timer_ms": [expiredTimerInfo.getExpiryTimeInMs()],
+                                "watermark_ms": [timerValues.getCurrentWatermarkInMs()]})
+
+        def close(self) -> None:
+            pass
+
+    clicks = (read_table_stream(spark, landing, "click_events")
+              .where(F.col("ts").isNotNull())
+              .withWatermark("ts", "1 millisecond")
+              .select("user_name", "ts", F.unix_millis("ts").alias("ts_ms")))
+    fired = clicks.groupBy("user_name").transformWithStateInPandas(
+        statefulProcessor=Timers(), outputStructType=FIRED_TIMERS,
+        outputMode="Append", timeMode="EventTime")
+    return _start(fired, checkpoint, trigger, format="parquet", option=("path", out)).start()

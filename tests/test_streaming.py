@@ -216,3 +216,28 @@ def test_union_of_two_click_streams_keeps_every_row(spark, data_root, tmp_path):
     got = spark.read.schema(sj.UNION_CLICKS).parquet(out)
     cols = ["source", "seq", "user_name", "url", "ts"]
     assert bag(got, cols) == bag(click_jobs.union_click_sources(spark, base), cols)
+
+
+def test_event_time_timers_stream_fires_every_timer(spark, data_root, tmp_path):
+    from eventide.operators import lateness
+    base = os.path.join(data_root, "sf0.001")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    publish(land(os.path.join(base, "click_events.parquet"), str(landing), "click_events", 1)[0])
+    # Two far-future clicks in later files move the watermark past every timer.
+    far = spark.createDataFrame([(10**9 + i, "closer", "/end", None, None) for i in range(2)], CLICK_EVENTS)
+    far = far.withColumn("ts", F.timestamp_millis(F.lit(4_000_000_000_000))).withColumn("arrival_ts", F.col("ts"))
+    for i in range(2):
+        path = str(tmp_path / f"far{i}")
+        far.where(F.col("seq") == 10**9 + i).coalesce(1).write.parquet(path)
+        part = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(path, part), os.path.join(str(landing), f"click_events-far{i}.parquet"))
+    out = str(tmp_path / "out")
+    sj.event_time_timers_stream(spark, str(landing), "10 seconds", out, str(tmp_path / "ckpt"),
+                                DRAIN).awaitTermination()
+    got = spark.read.schema(sj.FIRED_TIMERS).parquet(out).where(F.col("user_name") != "closer")
+    assert all(r.watermark_ms >= r.timer_ms for r in got.collect())
+    want = lateness.event_time_timers(spark.read.parquet(os.path.join(base, "click_events.parquet")),
+                                      "user_name", "10 seconds")
+    assert bag(got, ["user_name", "timer_ms"]) == Counter(
+        (r.user_name, round(r.timer_ts.timestamp() * 1000)) for r in want.collect())
