@@ -50,10 +50,10 @@ def test_space_tokens_follow_java_split(spark):
 
 
 def test_word_counts_on_the_word_file(spark):
-    lines = spark.createDataFrame([(0, "hello world"), (1, "hello Scala"), (2, "Flink SQL")],
+    lines = spark.createDataFrame([(0, "hello world"), (1, "hello Scala"), (2, "Spark SQL")],
                                   "line_id long, value string")
     assert dict(transforms.word_count(lines).collect()) == {
-        "hello": 2, "world": 1, "Scala": 1, "Flink": 1, "SQL": 1}
+        "hello": 2, "world": 1, "Scala": 1, "Spark": 1, "SQL": 1}
     toks = transforms.tokens(lines)
     counted = running(toks, "line_id", {"n": ("sum", F.lit(1))}, keys=["word"], tiebreak=["pos"])
     assert [r.n for r in counted.orderBy("line_id", "pos").collect()] == [1, 1, 2, 1, 1, 1]

@@ -12,9 +12,9 @@ from eventide.sources.text import from_collection, read_line_stream, read_text_l
 
 def test_text_lines_and_line_stream(spark, tmp_path):
     path = tmp_path / "word.txt"
-    path.write_text("hello world\nhello Scala\nFlink SQL", encoding="utf-8")
+    path.write_text("hello world\nhello Scala\nSpark SQL", encoding="utf-8")
     assert [r.value for r in read_text_lines(spark, str(path)).collect()] == [
-        "hello world", "hello Scala", "Flink SQL"]
+        "hello world", "hello Scala", "Spark SQL"]
     folder = tmp_path / "landing"
     folder.mkdir()
     (folder / "a.txt").write_text("x y\n\nz\n", encoding="utf-8")
