@@ -390,3 +390,35 @@ def event_time_timers_stream(spark: SparkSession, landing: str, delay: str, out:
         statefulProcessor=Timers(), outputStructType=FIRED_TIMERS,
         outputMode="Append", timeMode="EventTime")
     return _start(fired, checkpoint, trigger, format="parquet", option=("path", out)).start()
+
+
+ORDER_CLICK_PAIRS = T.StructType([
+    T.StructField("order_seq", T.LongType()), T.StructField("click_seq", T.LongType()),
+    T.StructField("user_name", T.StringType()), T.StructField("order_id", T.StringType()),
+    T.StructField("url", T.StringType()), T.StructField("order_ts", T.TimestampType()),
+    T.StructField("click_ts", T.TimestampType()),
+])
+
+
+def order_click_interval_join_stream(spark: SparkSession, landing: str, lower: str, upper: str,
+                                     delay: str, out: str, checkpoint: str,
+                                     trigger: dict | None = None) -> StreamingQuery:
+    """Each order with its user's clicks from ``lower`` to ``upper`` around the
+    order time (both ends included), as a stream-stream join of the two feeds
+    landing in ``landing``. Watermarks (``delay`` of disorder on each feed) and
+    the time range let Spark drop join state once no later row can match."""
+    prepare(spark)
+    lo, hi = parse_duration_ms(lower), parse_duration_ms(upper)
+    orders = (read_table_stream(spark, landing, "web_orders").withWatermark("ts", delay)
+              .select(F.col("seq").alias("order_seq"), "order_id",
+                      F.col("user_name").alias("o_user"), F.col("ts").alias("order_ts")))
+    clicks = (read_table_stream(spark, landing, "click_events").where(F.col("ts").isNotNull())
+              .withWatermark("ts", delay)
+              .select(F.col("seq").alias("click_seq"), F.col("user_name").alias("c_user"), "url",
+                      F.col("ts").alias("click_ts")))
+    cond = F.expr(f"o_user = c_user AND click_ts >= order_ts + INTERVAL {lo} MILLISECONDS "
+                  f"AND click_ts <= order_ts + INTERVAL {hi} MILLISECONDS")
+    pairs = orders.join(clicks, cond, "inner").select(
+        "order_seq", "click_seq", F.col("o_user").alias("user_name"), "order_id", "url",
+        "order_ts", "click_ts")
+    return _start(pairs, checkpoint, trigger, format="parquet", option=("path", out)).start()

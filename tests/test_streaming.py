@@ -241,3 +241,19 @@ def test_event_time_timers_stream_fires_every_timer(spark, data_root, tmp_path):
                                       "user_name", "10 seconds")
     assert bag(got, ["user_name", "timer_ms"]) == Counter(
         (r.user_name, round(r.timer_ts.timestamp() * 1000)) for r in want.collect())
+
+
+def test_interval_join_stream_equals_batch(spark, data_root, tmp_path):
+    from eventide.plans import order_jobs
+    base = os.path.join(data_root, "sf0.01")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("web_orders", "click_events"):
+        for p in land(os.path.join(base, f"{name}.parquet"), str(landing), name, 2):
+            publish(p)
+    out = str(tmp_path / "out")
+    sj.order_click_interval_join_stream(spark, str(landing), "-5 seconds", "10 seconds", "2 hours",
+                                        out, str(tmp_path / "ckpt"), DRAIN).awaitTermination()
+    got = spark.read.schema(sj.ORDER_CLICK_PAIRS).parquet(out)
+    cols = [f.name for f in sj.ORDER_CLICK_PAIRS.fields]
+    assert bag(got, cols) == bag(order_jobs.order_click_interval_join(spark, base), cols)
