@@ -422,3 +422,33 @@ def order_click_interval_join_stream(spark: SparkSession, landing: str, lower: s
         "order_seq", "click_seq", F.col("o_user").alias("user_name"), "order_id", "url",
         "order_ts", "click_ts")
     return _start(pairs, checkpoint, trigger, format="parquet", option=("path", out)).start()
+
+
+COGROUPED = T.StructType([
+    T.StructField("user_name", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("order_ids", T.ArrayType(T.StringType())),
+    T.StructField("click_seqs", T.ArrayType(T.LongType())),
+])
+
+
+def order_click_cogroup_stream(spark: SparkSession, landing: str, size: str, delay: str,
+                               out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per user and tumbling window, the order ids and click seqs of both feeds
+    side by side, written once the watermark of the slower feed closes the
+    window. A tagged union and one windowed aggregation: nothing is paired."""
+    prepare(spark)
+    size_ms = parse_duration_ms(size)
+    orders = (read_table_stream(spark, landing, "web_orders").withWatermark("ts", delay)
+              .select("user_name", "ts", F.col("order_id").alias("__o"),
+                      F.lit(None).cast("long").alias("__c")))
+    clicks = (read_table_stream(spark, landing, "click_events").where(F.col("ts").isNotNull())
+              .withWatermark("ts", delay)
+              .select("user_name", "ts", F.lit(None).cast("string").alias("__o"),
+                      F.col("seq").alias("__c")))
+    grouped = (orders.unionByName(clicks)
+               .groupBy("user_name", F.window("ts", f"{size_ms} milliseconds").alias("w"))
+               .agg(F.array_sort(F.collect_list("__o")).alias("order_ids"),
+                    F.array_sort(F.collect_list("__c")).alias("click_seqs"))
+               .select("user_name", F.col("w.start").alias("window_start"), "order_ids", "click_seqs"))
+    return _start(grouped, checkpoint, trigger, format="parquet", option=("path", out),
+                  outputMode="append").start()

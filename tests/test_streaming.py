@@ -257,3 +257,29 @@ def test_interval_join_stream_equals_batch(spark, data_root, tmp_path):
     got = spark.read.schema(sj.ORDER_CLICK_PAIRS).parquet(out)
     cols = [f.name for f in sj.ORDER_CLICK_PAIRS.fields]
     assert bag(got, cols) == bag(order_jobs.order_click_interval_join(spark, base), cols)
+
+
+def test_cogroup_stream_equals_batch(spark, data_root, tmp_path):
+    from eventide.plans import order_jobs
+    base = os.path.join(data_root, "sf0.001")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("web_orders", "click_events"):
+        publish(land(os.path.join(base, f"{name}.parquet"), str(landing), name, 1)[0])
+    # A far-future row on each feed, in later files, closes every real window.
+    for name, cols in (("web_orders", ["seq", "order_id", "user_name", "ts"]),
+                       ("click_events", ["seq", "user_name", "url", "ts", "arrival_ts"])):
+        far = spark.read.parquet(os.path.join(base, f"{name}.parquet")).limit(1).select(*cols)
+        far = (far.withColumn("user_name", F.lit("closer"))
+               .withColumn("ts", F.timestamp_millis(F.lit(4_000_000_000_000))))
+        path = str(tmp_path / f"far_{name}")
+        far.coalesce(1).write.parquet(path)
+        part = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(path, part), os.path.join(str(landing), f"{name}-far.parquet"))
+    out = str(tmp_path / "out")
+    sj.order_click_cogroup_stream(spark, str(landing), "10 seconds", "1 hour", out,
+                                  str(tmp_path / "ckpt"), DRAIN).awaitTermination()
+    got = spark.read.schema(sj.COGROUPED).parquet(out).where(F.col("user_name") != "closer")
+    cols = ["user_name", "window_start", "order_ids", "click_seqs"]
+    norm = lambda df: Counter((r[0], r[1], tuple(r[2]), tuple(r[3])) for r in df.select(*cols).collect())
+    assert norm(got) == norm(order_jobs.order_click_cogroup(spark, base))
