@@ -452,3 +452,51 @@ def order_click_cogroup_stream(spark: SparkSession, landing: str, size: str, del
                .select("user_name", F.col("w.start").alias("window_start"), "order_ids", "click_seqs"))
     return _start(grouped, checkpoint, trigger, format="parquet", option=("path", out),
                   outputMode="append").start()
+
+
+LEADER = T.StructType([T.StructField("leader_id", T.LongType()),
+                       T.StructField("leader_count", T.LongType()),
+                       T.StructField("leader_seq", T.LongType())])
+
+
+def running_leader_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
+                          trigger: dict | None = None,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """The id with the most student records so far (the newer winning ties),
+    after every micro-batch.
+
+    State keeps each id's count and last seq; a batch's changed ids are the
+    only candidates to overtake, so the stored leader is merged with their best
+    and written to the batch's own folder (a replayed batch rewrites it).
+    """
+    prepare(spark)
+    students = read_table_stream(spark, landing, "student_records", max_files_per_trigger)
+    per_id = students.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("last_seq"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        cand = batch.select(F.struct(F.col("n").alias("c"), F.col("last_seq").alias("s"),
+                                     F.col("id").alias("i")).alias("b"))
+        try:
+            stored = (session.read.schema(T.StructType(list(LEADER.fields)
+                                                       + [T.StructField(BATCH_COL, T.LongType())]))
+                      .parquet(out).where(F.col(BATCH_COL) < batch_id)
+                      .select(F.struct(F.col("leader_count").alias("c"), F.col("leader_seq").alias("s"),
+                                       F.col("leader_id").alias("i")).alias("b")))
+            cand = cand.unionByName(stored)
+        except Exception as exc:  # nothing stored yet
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        best = cand.agg(F.max("b").alias("b")).where(F.col("b").isNotNull())
+        (best.select(F.col("b.i").alias("leader_id"), F.col("b.c").alias("leader_count"),
+                     F.col("b.s").alias("leader_seq"))
+         .write.mode("overwrite").parquet(f"{out}/{BATCH_COL}={batch_id}"))
+
+    return _start(per_id, checkpoint, trigger, outputMode="update", foreachBatch=write).start()
+
+
+def read_leader(spark: SparkSession, out: str) -> DataFrame:
+    """The leader after the latest written micro-batch."""
+    rows = spark.read.schema(T.StructType(list(LEADER.fields)
+                                          + [T.StructField(BATCH_COL, T.LongType())])).parquet(out)
+    return rows.orderBy(F.desc(BATCH_COL)).limit(1).drop(BATCH_COL)

@@ -283,3 +283,15 @@ def test_cogroup_stream_equals_batch(spark, data_root, tmp_path):
     cols = ["user_name", "window_start", "order_ids", "click_seqs"]
     norm = lambda df: Counter((r[0], r[1], tuple(r[2]), tuple(r[3])) for r in df.select(*cols).collect())
     assert norm(got) == norm(order_jobs.order_click_cogroup(spark, base))
+
+
+def test_running_leader_stream_matches_batch_end(spark, data_root, folders):
+    from eventide.plans import text_jobs
+    landing, out, ckpt = folders
+    base = os.path.join(data_root, "odd")
+    for p in land(os.path.join(base, "student_records.parquet"), landing, "student_records", 3):
+        publish(p)
+        sj.running_leader_stream(spark, landing, out, ckpt, DRAIN).awaitTermination()
+    got = sj.read_leader(spark, out).collect()[0]
+    last = text_jobs.running_leader(spark, base).orderBy(F.desc("seq")).limit(1).collect()[0]
+    assert (got.leader_id, got.leader_count) == (last.leader_id, last.leader_count)
