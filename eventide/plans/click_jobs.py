@@ -109,7 +109,8 @@ def topic_relay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def labelled_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Three results of one click job, rendered as text, each under its own label."""
+    """Four results of one click job (clicks, URL views, user clicks, PV/UV),
+    rendered as text, each under its own label."""
     clicks = _clicks(spark, base_dir)
     views = render_url_views_text(spark, base_dir).select(F.col("text").alias("value"))
     users = user_clicks_tumbling(spark, base_dir).select(
