@@ -125,3 +125,25 @@ def render_url_views_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return v.select("url", "window_start_ms",
                     render_url_view("url", "visit_count", "window_start_ms",
                                     "window_end_ms").alias("text"))
+
+
+def session_bounce_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC hour of session start (30 minute gap), the sessions, the
+    single-click sessions (bounces) and their share."""
+    s = windows.session_counts(_clicks(spark, base_dir), "user_name", "ts", "30 minutes")
+    return (s.groupBy(F.date_trunc("hour", "session_start").alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count(F.when(F.col("clicks") == 1, 1)).alias("bounces"))
+            .withColumn("bounce_rate", F.col("bounces").cast("double") / F.col("sessions").cast("double")))
+
+
+def late_click_share_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per user, clicks with an event time and how many of them arrived more
+    than 2 s, 60 s and 30 minutes after their event time."""
+    c = _clicks(spark, base_dir).where(F.col("ts").isNotNull())
+    lag = F.unix_millis("arrival_ts") - F.unix_millis("ts")
+    return (c.groupBy("user_name")
+            .agg(F.count(F.lit(1)).alias("clicks"),
+                 F.count(F.when(lag > 2_000, 1)).alias("late_2s"),
+                 F.count(F.when(lag > 60_000, 1)).alias("late_60s"),
+                 F.count(F.when(lag > 1_800_000, 1)).alias("late_30min")))
