@@ -83,3 +83,22 @@ def payment_reconciliation_as_written(spark: SparkSession, base_dir: str) -> Dat
     """Reconciliation as a per-order state machine with a 5 s event-time timer."""
     app, third = _payments(spark, base_dir)
     return reconcile_as_written(app, third, "5 seconds")
+
+
+def order_conversion_by_url(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and URL: orders attributed to that URL (the buyer's last
+    click in the 5 s up to the order), the URL's views that day, and the
+    conversion rate. The day is that of the attributed click."""
+    clicks = _clicks(spark, base_dir)
+    att = joins.last_before(_orders(spark, base_dir), clicks, "user_name", "5 seconds", "order_seq",
+                            ["click_seq", "url", "click_ts"], left_ts="order_ts", right_ts="click_ts",
+                            right_order="click_seq")
+    orders = (att.where(F.col("url").isNotNull())
+              .groupBy(F.to_date("click_ts").alias("day"), "url")
+              .agg(F.count(F.lit(1)).alias("orders")))
+    views = (clicks.where(F.col("click_ts").isNotNull() & F.col("url").isNotNull())
+             .groupBy(F.to_date("click_ts").alias("day"), "url")
+             .agg(F.count(F.lit(1)).alias("views")))
+    return (orders.join(views, ["day", "url"])
+            .withColumn("conversion_rate", F.col("orders").cast("double") / F.col("views").cast("double"))
+            .select("day", "url", "orders", "views", "conversion_rate"))
