@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _WEIGHTS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
+_LETTER = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -49,14 +51,15 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The lower-case words (runs of non-blank characters) of a list of texts.
+    """The lower-case words of a list of texts: runs of non-blank characters, or
+    with ``plain`` runs of letters and digits (any non-ASCII character counts as a letter).
 
     ``first[i]:first[i + 1]`` are the words of text ``i``. A word's hash is a
     polynomial over its UTF-8 bytes taken from one running sum, so hashing is a
     few vector operations for the whole list.
     """
 
-    def __init__(self, texts: list[str | None]) -> None:
+    def __init__(self, texts: list[str | None], plain: bool = False) -> None:
         parts = [(t or "").lower().encode("utf-8", "replace") for t in texts]
         data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
         lengths = np.fromiter(map(len, parts), np.int64, len(parts))
@@ -64,7 +67,7 @@ class Words:
         up, self._down = _power_table(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=self._sums[1:])
-        inside = np.concatenate([[False], data > 32, [False]])
+        inside = np.concatenate([[False], _LETTER[data] if plain else data > 32, [False]])
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.start, self.end = edges[::2], edges[1::2]
         self.first = np.searchsorted(self.start, self.text_start)
@@ -98,7 +101,7 @@ class Words:
 def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``SLICE_CHARS`` characters, one row at least."""
     column = batch.column(text)
-    sizes = np.array([0 if n is None else n for n in pa.compute.binary_length(column).to_pylist()], np.int64)
+    sizes = np.array([0 if n is None else n for n in pc.binary_length(column).to_pylist()], np.int64)
     group = np.cumsum(sizes) // SLICE_CHARS
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
     for a, b in zip(cuts, cuts[1:]):

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import materialize, prepare
+from eventide.session import materialize, prepare, table_path
 
-from . import exact_dedup, packing, sharding
+from . import exact_dedup, packing, pii, quality, sharding, toxicity
 from .common import read_documents
 
 
@@ -37,3 +37,23 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are copies of each other and which row of each group stays."""
     prepare(spark)
     return exact_dedup.exact_groups(read_documents(spark, base_dir))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected severity of toxicity for every document."""
+    prepare(spark)
+    docs = read_documents(spark, base_dir)
+    return toxicity.score(docs, toxicity.fit(docs, spark.read.parquet(table_path(base_dir, "labels"))))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the labels outside the held-out quarter."""
+    prepare(spark)
+    features = materialize(quality.text_features(read_documents(spark, base_dir)))
+    return quality.score(features, quality.fit(features, spark.read.parquet(table_path(base_dir, "labels"))))
+
+
+def private_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data and credentials in every document."""
+    prepare(spark)
+    return pii.find_private_data(read_documents(spark, base_dir))
