@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from eventide.session import materialize, table_path
@@ -117,6 +118,42 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
+def text_key() -> F.Column:
+    """A hash of the text as it stands, which tells apart rows that share an id."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` named by ``kept`` (unique pairs of ``doc_id`` and ``text_key``), one for each pair."""
+    names = kept.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    first = F.row_number().over(W.partitionBy("_id", "_key").orderBy("_key"))
+    return (docs.withColumn("_text_key", text_key())
+            .join(names, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
+            .withColumn("_first", first).where("_first = 1").select(*docs.columns))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup batches that are sorted by ``key`` so that no group is cut.
+
+    Yields tables with the places where their groups start, closed by the length.
+    """
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        keys = table.column(key).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if last:
+            yield table.slice(0, last), _group_starts(keys[:last])
+        rest = table.slice(last)
+    if rest is not None and rest.num_rows:
+        yield rest, _group_starts(rest.column(key).to_numpy())
+
+
+def _group_starts(keys: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+
+
 def components(edges: DataFrame, max_rounds: int = 40) -> DataFrame:
     """Connected components of undirected ``edges`` (``a``, ``b``: long).
 

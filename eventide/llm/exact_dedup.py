@@ -15,11 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from eventide.session import materialize
 
+from .common import keep_rows, text_key
+
 BLANKS = b" \t\n\x0b\x0c\r"
 CELL = 4
 MAX_KICKS = 200
@@ -146,7 +147,7 @@ def digest_rows(docs: DataFrame) -> DataFrame:
     names = ["doc_id", "chars", "text_key", "digest"]
     text = F.coalesce("text", F.lit(""))
     return (docs.select(F.col("doc_id").cast("long"), F.length(text).cast("long").alias("chars"),
-                        F.xxhash64(text).alias("text_key"), text.cast("binary").alias("raw"))
+                        text_key().alias("text_key"), text.cast("binary").alias("raw"))
             .mapInArrow(digest, "doc_id long, chars long, text_key long, digest binary"))
 
 
@@ -242,9 +243,6 @@ def drop_copies(docs: DataFrame) -> DataFrame:
 
     Of repeated rows (same id, same text) one stays as well.
     """
-    kept = (exact_groups(docs).where("kept").groupBy("text_sha256", F.col("doc_id").alias("_id"))
-            .agg(F.min("text_key").alias("_key")).select("_id", "_key"))
-    keyed = docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    first = F.row_number().over(W.partitionBy("_id", "_key").orderBy("_key"))
-    return (keyed.join(kept, (F.col("doc_id") == F.col("_id")) & (F.col("_text_key") == F.col("_key")))
-            .withColumn("_first", first).where("_first = 1").select(*docs.columns))
+    kept = (exact_groups(docs).where("kept").groupBy("text_sha256", "doc_id")
+            .agg(F.min("text_key").alias("text_key")))
+    return keep_rows(docs, kept)

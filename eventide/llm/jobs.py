@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.session import materialize, prepare, table_path
 
-from . import exact_dedup, packing, pii, quality, sharding, toxicity
+from . import exact_dedup, ngram_join, packing, pii, quality, sharding, toxicity
 from .common import read_documents
 
 
@@ -57,3 +57,9 @@ def private_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data and credentials in every document."""
     prepare(spark)
     return pii.find_private_data(read_documents(spark, base_dir))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near duplicates of every document and how many others it is linked to."""
+    prepare(spark)
+    return ngram_join.near_duplicates(read_documents(spark, base_dir)).drop("text_key")

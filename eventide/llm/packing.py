@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ CAPACITY = 4096
 END_OF_TEXT = 1
 #: Pieces packed together in one task.
 BLOCK_PIECES = 8192
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 
 
 class WordTokenizer:
@@ -78,6 +79,12 @@ class WordTokenizer:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def _worker_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that later tasks find its words cached."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_TEXT,
                  with_ids: bool = False) -> DataFrame:
     """Cut each document's ids, closed by ``end``, into pieces of at most ``capacity`` tokens.
@@ -89,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
     closing = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(tokenizer)
+        encode = _worker_tokenizer(tokenizer)
         for batch in batches:
             for part in slices(batch):
                 rows = []
