@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.session import materialize, prepare, table_path
 
-from . import exact_dedup, ngram_join, packing, pii, quality, sharding, toxicity
+from . import decontamination, exact_dedup, ngram_join, packing, pii, quality, sharding, toxicity
 from .common import read_documents
 
 
@@ -63,3 +63,9 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of near duplicates of every document and how many others it is linked to."""
     prepare(spark)
     return ngram_join.near_duplicates(read_documents(spark, base_dir)).drop("text_key")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    prepare(spark)
+    return decontamination.find_leaks(read_documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "benchmark"))).drop("text_key")

@@ -23,6 +23,8 @@ PREFIX_BYTES = (6, 8)
 SAMPLE_ROWS = 20_000
 MAX_FEATURES = 768
 GRADES = 3
+#: Chance of any toxicity from which a text counts as toxic.
+TOXIC_FROM = 0.4
 
 
 @dataclass
@@ -158,32 +160,53 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, penalty: float =
     return params[:width], params[width] + np.concatenate([[0], np.cumsum(np.exp(params[width + 1:]))])
 
 
-def score(docs: DataFrame, model: OrdinalModel, threshold: float = 0.4) -> DataFrame:
+class _Rater:
+    """Scores lists of texts inside a task."""
+
+    def __init__(self, model: OrdinalModel) -> None:
+        self.model = model
+        self.maybe = np.zeros(1 << 16, bool)  # quickly rules out most features by their lowest bits
+        self.maybe[(model.features & np.uint64(0xFFFF)).astype(np.int64)] = True
+
+    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        features, total = self.model.features, np.zeros(len(texts))
+        if len(features):
+            hashes, owner = _features(Words(texts, plain=True))
+            hit = np.flatnonzero(self.maybe[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
+            at = np.searchsorted(features, hashes[hit]).clip(max=len(features) - 1)
+            true = features[at] == hashes[hit]
+            cells, counts = np.unique(owner[hit][true] * len(features) + at[true], return_counts=True)
+            np.add.at(total, cells // len(features), np.log1p(counts) * self.model.weights[cells % len(features)])
+        return self.model.severity(total)
+
+
+def score(docs: DataFrame, model: OrdinalModel, threshold: float = TOXIC_FROM) -> DataFrame:
     """``doc_id``, ``severity`` (expected grade), ``toxic_chance`` and ``toxic`` for every whole text.
 
     ``toxic`` says whether ``toxic_chance`` reaches ``threshold``. Null and empty
     texts score as texts without any known word.
     """
-    features, weights = model.features, model.weights
-    maybe = np.zeros(1 << 16, bool)
-    maybe[(features & np.uint64(0xFFFF)).astype(np.int64)] = True
+    rate = _Rater(model)
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                total = np.zeros(part.num_rows)
-                if len(features):
-                    hashes, owner = _features(Words(part.column("text").to_pylist(), plain=True))
-                    hit = np.flatnonzero(maybe[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
-                    at = np.searchsorted(features, hashes[hit]).clip(max=len(features) - 1)
-                    true = features[at] == hashes[hit]
-                    cell = owner[hit][true] * len(features) + at[true]
-                    cells, counts = np.unique(cell, return_counts=True)
-                    np.add.at(total, cells // len(features), np.log1p(counts) * weights[cells % len(features)])
-                severity, chance = model.severity(total)
+                severity, chance = rate(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(severity), pa.array(chance), pa.array(chance >= threshold)],
                     ["doc_id", "severity", "toxic_chance", "toxic"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        rate, "doc_id long, severity double, toxic_chance double, toxic boolean")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        rated, "doc_id long, severity double, toxic_chance double, toxic boolean")
+
+
+def drop_toxic(docs: DataFrame, model: OrdinalModel, threshold: float = TOXIC_FROM) -> DataFrame:
+    """``docs`` without the rows whose text ``score`` would call toxic, columns unchanged."""
+    rate = _Rater(model)
+
+    def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(rate(part.column("text").to_pylist())[1] < threshold))
+
+    return docs.mapInArrow(passed, docs.schema)
