@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.session import materialize, prepare, table_path
 
-from . import decontamination, exact_dedup, ngram_join, packing, pii, quality, sharding, toxicity
+from . import decontamination, exact_dedup, ngram_join, packing, pii, quality, sharding, substring, toxicity
 from .common import read_documents
 
 
@@ -69,3 +69,9 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     prepare(spark)
     return decontamination.find_leaks(read_documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "benchmark"))).drop("text_key")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    prepare(spark)
+    return substring.repeated_passages(read_documents(spark, base_dir))
