@@ -125,7 +125,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: i
     bad = np.array([row["label"] > 0 for row in rows])
     density = x.sum(axis=1)
     grade = np.where(bad, 1 + np.searchsorted(np.quantile(density[bad], [1 / 3, 2 / 3]), density), 0)
-    weights, cuts = fit_ordinal(x, grade, GRADES)
+    weights, cuts = fit_ordinal(x, grade, GRADES, penalty=max(3e-4, 1 / len(x)))  # few rows: trust them less
     return OrdinalModel(features, weights, cuts)
 
 
