@@ -28,8 +28,13 @@ def window_join(left: DataFrame, right: DataFrame, key: str, size: str | int,
     Rows with a null time never pair (a left or full join keeps them unpaired).
     """
     size_ms = parse_duration_ms(size)
-    lw = left.withColumn("__lw", time_window(left_ts, size_ms).start)
-    rw = right.withColumn("__rw", time_window(right_ts, size_ms).start)
+
+    def window_start(ts: str):
+        ms = F.unix_millis(ts)
+        return F.timestamp_millis(ms - F.pmod(ms, F.lit(size_ms).cast("long")))
+
+    lw = left.withColumn("__lw", window_start(left_ts))
+    rw = right.withColumn("__rw", window_start(right_ts))
     cond = (lw[key] == rw[key]) & (lw["__lw"] == rw["__rw"])
     joined = lw.join(rw, cond, how)
     return (joined.withColumn("window_start", F.coalesce(lw["__lw"], rw["__rw"]))

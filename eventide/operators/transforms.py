@@ -39,7 +39,7 @@ def parse_click_log(lines: DataFrame, line_col: str = "line",
     f3 = strip_control(F.get(fields, 2))
     digits = f3.rlike("^[+-]?[0-9]+$")
     millis = F.when(digits, f3.try_cast("decimal(38,0)"))
-    fits = millis.between(-_MAX_TS_MILLIS - 1, _MAX_TS_MILLIS)
+    fits = millis.between(-_MAX_TS_MILLIS, _MAX_TS_MILLIS)
     n = F.size(fields)
     error = (F.when(n < 3, F.lit(TOO_FEW_FIELDS))
               .when(millis.isNull() | ~fits, F.lit(BAD_MILLIS)))

@@ -3,6 +3,8 @@ watermarks, late data and timers."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,9 +80,19 @@ def parquet_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def checkpointed_click_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Copy the click table, read as a stream, into a file table; return that table."""
+    """Copy the click table, read as a stream, into a file table; return that table.
+
+    The copy is stopped after its first progress and started again from its
+    checkpoint, as a long-running ingest would be by a deployment.
+    """
     prepare(spark)
     out = new_output_dir(spark, "click_copy")
+    first = stream_jobs.checkpointed_copy(spark, base_dir, "click_events", f"{out}/table",
+                                          f"{out}/checkpoint", trigger={"processingTime": "0 seconds"},
+                                          max_files_per_trigger=1)
+    while first.isActive and not first.recentProgress:
+        time.sleep(0.05)
+    first.stop()
     query = stream_jobs.checkpointed_copy(spark, base_dir, "click_events", f"{out}/table",
                                           f"{out}/checkpoint", trigger={"availableNow": True})
     query.awaitTermination()

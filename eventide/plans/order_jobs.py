@@ -88,9 +88,12 @@ def payment_reconciliation_as_written(spark: SparkSession, base_dir: str) -> Dat
 def order_conversion_by_url(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day and URL: orders attributed to that URL (the buyer's last
     click in the 5 s up to the order), the URL's views that day, and the
-    conversion rate. The day is that of the attributed click."""
+    conversion rate. The day is that of the attributed click. An order that was
+    sent several times counts once."""
     clicks = _clicks(spark, base_dir)
-    att = joins.last_before(_orders(spark, base_dir), clicks, "user_name", "5 seconds", "order_seq",
+    once = (_orders(spark, base_dir).groupBy("order_id", "user_name", "order_ts")
+            .agg(F.min("order_seq").alias("order_seq")))
+    att = joins.last_before(once, clicks, "user_name", "5 seconds", "order_seq",
                             ["click_seq", "url", "click_ts"], left_ts="order_ts", right_ts="click_ts",
                             right_order="click_seq")
     orders = (att.where(F.col("url").isNotNull())

@@ -1,4 +1,4 @@
-WITH o AS (SELECT seq AS order_seq, user_name, epoch_ms(ts) AS oms FROM web_orders),
+WITH o AS (SELECT min(seq) AS order_seq, user_name, epoch_ms(ts) AS oms FROM web_orders GROUP BY order_id, user_name, ts),
      c AS (SELECT seq AS click_seq, user_name, url, ts, epoch_ms(ts) AS cms FROM click_events WHERE ts IS NOT NULL),
      a AS (SELECT b.url, b.ts FROM o
            JOIN LATERAL (SELECT url, ts FROM c WHERE c.user_name = o.user_name AND cms BETWEEN oms - 5000 AND oms

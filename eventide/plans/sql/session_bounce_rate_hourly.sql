@@ -1,4 +1,4 @@
-WITH t AS (SELECT user_name, seq, epoch_ms(ts) AS ms FROM click_events WHERE ts IS NOT NULL),
+WITH t AS (SELECT user_name, min(seq) AS seq, epoch_ms(ts) AS ms FROM click_events WHERE ts IS NOT NULL GROUP BY user_name, url, ts),
      m AS (SELECT *, CASE WHEN lag(ms) OVER (PARTITION BY user_name ORDER BY ms, seq) IS NULL
                             OR ms - lag(ms) OVER (PARTITION BY user_name ORDER BY ms, seq) > 1800000
                           THEN 1 ELSE 0 END AS st FROM t),

@@ -116,7 +116,7 @@ def hourly_url_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def uv_sliding_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct visitors (HyperLogLog++) per 10 s window sliding by 2 s."""
     return windows.approx_distinct(_clicks(spark, base_dir), "user_name", "ts",
-                                   "10 seconds", "2 seconds")
+                                   "10 seconds", "2 seconds", rsd=0.02)
 
 
 def render_url_views_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,8 +129,10 @@ def render_url_views_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def session_bounce_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC hour of session start (30 minute gap), the sessions, the
-    single-click sessions (bounces) and their share."""
-    s = windows.session_counts(_clicks(spark, base_dir), "user_name", "ts", "30 minutes")
+    single-click sessions (bounces) and their share. A click that was delivered
+    several times counts once."""
+    once = _clicks(spark, base_dir).dropDuplicates(["user_name", "url", "ts"])
+    s = windows.session_counts(once, "user_name", "ts", "30 minutes")
     return (s.groupBy(F.date_trunc("hour", "session_start").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.count(F.when(F.col("clicks") == 1, 1)).alias("bounces"))
@@ -139,11 +141,13 @@ def session_bounce_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_click_share_by_user(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, clicks with an event time and how many of them arrived more
-    than 2 s, 60 s and 30 minutes after their event time."""
+    than 2 s, 60 s and 30 minutes after their event time; ``late_share`` is the
+    share of those over 2 s."""
     c = _clicks(spark, base_dir).where(F.col("ts").isNotNull())
     lag = F.unix_millis("arrival_ts") - F.unix_millis("ts")
     return (c.groupBy("user_name")
             .agg(F.count(F.lit(1)).alias("clicks"),
                  F.count(F.when(lag > 2_000, 1)).alias("late_2s"),
                  F.count(F.when(lag > 60_000, 1)).alias("late_60s"),
-                 F.count(F.when(lag > 1_800_000, 1)).alias("late_30min")))
+                 F.count(F.when(lag > 1_800_000, 1)).alias("late_30min"))
+            .withColumn("late_share", F.col("late_2s") / F.col("clicks")))

@@ -33,9 +33,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage; it is read from the session. Only
-    when the session names none (a laptop or a unit test) a fresh local folder is
-    taken and registered, so later calls agree.
+    It must be shared storage, so a session on a cluster that names none is an
+    error. In local mode (a laptop or a unit test) a fresh local folder is taken and
+    registered, so later calls agree.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master.split("[")[0] != "local":
+            raise ValueError("spark.checkpoint.dir is not set: name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="eventide-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

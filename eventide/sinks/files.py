@@ -44,10 +44,10 @@ def write_rolling_text(rows: DataFrame, path: str, max_records_per_file: int = 1
                        mode: str = "overwrite") -> None:
     """UTF-8 text files, one line per row, in one folder per bucket.
 
-    Rows are sorted by ``seq`` within each bucket so reruns give the same
-    folder contents; files roll every ``max_records_per_file`` rows.
+    Large buckets are written by several tasks. Rows are sorted by ``seq`` within
+    each file; files roll every ``max_records_per_file`` rows.
     """
-    (rows.repartition("bucket").sortWithinPartitions("bucket", "seq")
+    (rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "seq")
      .select("bucket", "line")
      .write.mode(mode).option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("bucket").text(path))
@@ -66,8 +66,8 @@ def with_event_date(clicks: DataFrame, ts: str = "ts") -> DataFrame:
 
 
 def write_parquet_by_date(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Columnar files in one folder per ``event_date``."""
-    df.repartition("event_date").write.mode(mode).partitionBy("event_date").parquet(path)
+    """Columnar files in one folder per ``event_date``; large dates are written by several tasks."""
+    df.hint("rebalance", "event_date").write.mode(mode).partitionBy("event_date").parquet(path)
 
 
 def read_parquet_by_date(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -84,12 +84,11 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the Parquet files of one table in ``folder`` as a stream.
 
-    Files are matched by the table's name (``name.parquet`` or ``name-*.parquet``),
-    so one landing folder can hold several tables.
+    A table may be a single file or a folder of part files, named ``name.parquet``
+    or ``name-*.parquet``, so one landing folder can hold several tables.
     """
     prepare(spark)
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")

@@ -6,6 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from eventide.operators.transforms import parse_click_log
+from eventide.plans.click_jobs import checkpointed_click_ingest
 from eventide.sources import generators
 from eventide.sources.text import from_collection, read_line_stream, read_text_lines
 
@@ -43,3 +45,19 @@ def test_generators_are_seeded_and_uniform(spark):
     shards = generators.generate_sharded_range(spark, 8, 2)
     got = {sh: sorted(r.value for r in shards.where(F.col("shard") == sh).collect()) for sh in (0, 1)}
     assert got == {0: [2, 4, 6, 8], 1: [1, 3, 5, 7]}
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root, scratch):
+    """A table written by Spark is a folder of part files; a landing folder may hold both kinds."""
+    source = spark.read.parquet(f"{data_root}/sf0.001/click_events.parquet")
+    source.where("seq % 2 = 0").repartition(3).write.parquet(f"{scratch}/click_events.parquet")
+    source.where("seq % 2 = 1").coalesce(1).write.parquet(f"{scratch}/click_events-2.parquet")
+    copy = checkpointed_click_ingest(spark, scratch)
+    assert copy.count() == source.count()
+    assert copy.exceptAll(source.select(*copy.columns)).count() == 0
+
+
+def test_log_times_at_the_limits_of_a_timestamp(spark):
+    limit = 9_223_372_036_854_775
+    lines = spark.createDataFrame([(i, f"u /a {ms}") for i, ms in enumerate((limit, limit + 1, -limit, -limit - 1))], "seq long, line string")
+    assert [r.error for r in parse_click_log(lines).orderBy("seq").selectExpr("error", "unix_millis(ts)").collect()] == [None, "bad_millis", None, "bad_millis"]
