@@ -12,10 +12,13 @@ is left to Catalyst and adaptive execution, which also splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import epoch_ms, parse_duration_ms
+from ..session import materialize
 from .windows import time_window
 
 
@@ -117,6 +120,37 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, size: str | int,
             .withColumnRenamed("__k", key))
 
 
+def matched_payments(app: DataFrame, third: DataFrame, tolerance: str | int = 5000,
+                     key: str = "order_id") -> DataFrame:
+    """Pairs of equal non-null ids at most ``tolerance`` apart: ``order_id, app_seq,
+    third_seq, app_ts, third_ts, provider`` (the third party's channel)."""
+    tol = parse_duration_ms(tolerance)
+    a = (app.where(F.col(key).isNotNull() & F.col("ts").isNotNull())
+         .select(key, F.col("seq").alias("app_seq"), F.col("ts").alias("app_ts"), epoch_ms("ts").alias("__ams"))
+         .withColumn("__b", F.explode(_bucket_range(F.col("__ams") - tol, F.col("__ams") + tol, max(tol, 1)))))
+    b = (third.where(F.col(key).isNotNull() & F.col("ts").isNotNull())
+         .select(key, F.col("seq").alias("third_seq"), F.col("ts").alias("third_ts"),
+                 F.col("channel").alias("provider"), epoch_ms("ts").alias("__bms"))
+         .withColumn("__b", F.floor(F.col("__bms") / F.lit(max(tol, 1))).cast("long")))
+    return (a.join(b, [key, "__b"]).where(F.abs(F.col("__bms") - F.col("__ams")) <= tol)
+            .select(key, "app_seq", "third_seq", "app_ts", "third_ts", "provider"))
+
+
+def delay_percentiles(pairs: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Per provider and UTC hour of the app payment, the number of ``pairs`` and, for
+    each percentage, the smallest delay that covers it (third-party minus app time)."""
+    group = ["provider", "hour_start"]
+    delays = (pairs.groupBy("provider", F.date_trunc("hour", "app_ts").alias("hour_start"),
+                            (epoch_ms("third_ts") - epoch_ms("app_ts")).alias("delay"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    by_delay = Window.partitionBy(*group).orderBy("delay")
+    counted = delays.withColumns({"upto": F.sum("n").over(by_delay),
+                                  "all": F.sum("n").over(Window.partitionBy(*group))})
+    covered = [F.min(F.when(F.col("upto") * 100 >= F.col("all") * p, F.col("delay"))).alias(f"p{p}_ms")
+               for p in percents]
+    return counted.groupBy(*group).agg(F.sum("n").alias("pairs"), *covered)
+
+
 def reconcile(app: DataFrame, third: DataFrame, tolerance: str | int = 5000,
               key: str = "order_id") -> DataFrame:
     """Match two payment feeds by order id within ``tolerance`` (inclusive).
@@ -127,37 +161,20 @@ def reconcile(app: DataFrame, third: DataFrame, tolerance: str | int = 5000,
     nothing and one ``missing_app`` row per third-party payment that matched
     nothing. Null ids never match.
 
-    Pairs come from a bucketed equi-join; the unmatched rows from anti-joins
-    on the unique ``seq``, so no key can concentrate the work.
+    Pairs come from a bucketed equi-join, written once; the unmatched rows from
+    anti-joins with it on the unique ``seq``, so no key can concentrate the work.
     """
-    tol = parse_duration_ms(tolerance)
-    a = app.select(F.col(key).alias("__ak"), F.col("seq").alias("app_seq"),
-                   F.col("ts").alias("app_ts"))
-    b = third.select(F.col(key).alias("__bk"), F.col("seq").alias("third_seq"),
-                     F.col("ts").alias("third_ts"))
-    ab = (a.where(F.col("__ak").isNotNull() & F.col("app_ts").isNotNull())
-          .withColumn("__ams", epoch_ms("app_ts"))
-          .withColumn("__b", F.explode(_bucket_range(F.col("__ams") - tol, F.col("__ams") + tol, max(tol, 1)))))
-    bb = (b.where(F.col("__bk").isNotNull() & F.col("third_ts").isNotNull())
-          .withColumn("__bms", epoch_ms("third_ts"))
-          .withColumn("__bb", F.floor(F.col("__bms") / F.lit(max(tol, 1))).cast("long")))
-    cond = ((ab["__ak"] == bb["__bk"]) & (ab["__b"] == bb["__bb"])
-            & (F.abs(bb["__bms"] - ab["__ams"]) <= tol))
-    matched = (ab.join(bb, cond, "inner")
-               .select(F.col("__ak").alias(key), "app_seq", "third_seq",
-                       F.lit("matched").alias("status"), "app_ts", "third_ts"))
-    matched_a = matched.select(F.col("app_seq").alias("__m"))
-    matched_b = matched.select(F.col("third_seq").alias("__m"))
-    missing_third = (a.join(matched_a, a["app_seq"] == matched_a["__m"], "left_anti")
-                     .select(F.col("__ak").alias(key), "app_seq",
-                             F.lit(None).cast("long").alias("third_seq"),
-                             F.lit("missing_third_party").alias("status"),
-                             "app_ts", F.lit(None).cast("timestamp").alias("third_ts")))
-    missing_app = (b.join(matched_b, b["third_seq"] == matched_b["__m"], "left_anti")
-                   .select(F.col("__bk").alias(key), F.lit(None).cast("long").alias("app_seq"),
-                           "third_seq", F.lit("missing_app").alias("status"),
-                           F.lit(None).cast("timestamp").alias("app_ts"), "third_ts"))
-    return matched.unionByName(missing_third).unionByName(missing_app)
+    matched = materialize(matched_payments(app, third, tolerance, key).drop("provider"))
+
+    def unmatched(feed: DataFrame, side: str, status: str) -> DataFrame:
+        rows = feed.select(key, F.col("seq").alias(f"{side}_seq"), F.col("ts").alias(f"{side}_ts"))
+        return (rows.join(matched.select(f"{side}_seq"), f"{side}_seq", "left_anti")
+                .withColumn("status", F.lit(status)))
+
+    return (matched.withColumn("status", F.lit("matched"))
+            .unionByName(unmatched(app, "app", "missing_third_party"), allowMissingColumns=True)
+            .unionByName(unmatched(third, "third", "missing_app"), allowMissingColumns=True)
+            .select(key, "app_seq", "third_seq", "status", "app_ts", "third_ts"))
 
 
 def reconciliation_by_hour(rows: DataFrame) -> DataFrame:
