@@ -19,16 +19,6 @@ def epoch_ms(ts: Column | str) -> Column:
     return F.unix_millis(_col(ts))
 
 
-def from_epoch_ms(ms: Column | str) -> Column:
-    return F.timestamp_millis(_col(ms))
-
-
-def tumbling_start_ms(ms: Column | str, size_ms: int) -> Column:
-    """Start of the epoch-aligned window of ``size_ms`` that holds ``ms``."""
-    m = _col(ms)
-    return m - F.pmod(m, F.lit(size_ms))
-
-
 def parse_duration_ms(duration: str | int) -> int:
     """``"10 seconds"``, ``"2 s"``, ``"500 ms"``, ``"30 minutes"`` or an int (ms)."""
     if isinstance(duration, int):

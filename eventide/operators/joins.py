@@ -121,26 +121,27 @@ def cogroup_lists(left: DataFrame, right: DataFrame, key: str, size: str | int,
 
 
 def matched_payments(app: DataFrame, third: DataFrame, tolerance: str | int = 5000,
-                     key: str = "order_id") -> DataFrame:
+                     key: str = "order_id", carry: Sequence[str] = ()) -> DataFrame:
     """Pairs of equal non-null ids at most ``tolerance`` apart: ``order_id, app_seq,
-    third_seq, app_ts, third_ts, provider`` (the third party's channel)."""
+    third_seq, app_ts, third_ts`` and the columns ``carry`` of the third party."""
     tol = parse_duration_ms(tolerance)
     a = (app.where(F.col(key).isNotNull() & F.col("ts").isNotNull())
          .select(key, F.col("seq").alias("app_seq"), F.col("ts").alias("app_ts"), epoch_ms("ts").alias("__ams"))
          .withColumn("__b", F.explode(_bucket_range(F.col("__ams") - tol, F.col("__ams") + tol, max(tol, 1)))))
     b = (third.where(F.col(key).isNotNull() & F.col("ts").isNotNull())
          .select(key, F.col("seq").alias("third_seq"), F.col("ts").alias("third_ts"),
-                 F.col("channel").alias("provider"), epoch_ms("ts").alias("__bms"))
+                 epoch_ms("ts").alias("__bms"), *carry)
          .withColumn("__b", F.floor(F.col("__bms") / F.lit(max(tol, 1))).cast("long")))
     return (a.join(b, [key, "__b"]).where(F.abs(F.col("__bms") - F.col("__ams")) <= tol)
-            .select(key, "app_seq", "third_seq", "app_ts", "third_ts", "provider"))
+            .select(key, "app_seq", "third_seq", "app_ts", "third_ts", *carry))
 
 
 def delay_percentiles(pairs: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per provider and UTC hour of the app payment, the number of ``pairs`` and, for
-    each percentage, the smallest delay that covers it (third-party minus app time)."""
+    """Per provider (the third party's channel) and UTC hour of the app payment, the
+    number of ``pairs`` and, for each percentage, the smallest delay (third-party minus
+    app time) that covers it."""
     group = ["provider", "hour_start"]
-    delays = (pairs.groupBy("provider", F.date_trunc("hour", "app_ts").alias("hour_start"),
+    delays = (pairs.groupBy(F.col("channel").alias("provider"), F.date_trunc("hour", "app_ts").alias("hour_start"),
                             (epoch_ms("third_ts") - epoch_ms("app_ts")).alias("delay"))
               .agg(F.count(F.lit(1)).alias("n")))
     by_delay = Window.partitionBy(*group).orderBy("delay")
@@ -164,7 +165,7 @@ def reconcile(app: DataFrame, third: DataFrame, tolerance: str | int = 5000,
     Pairs come from a bucketed equi-join, written once; the unmatched rows from
     anti-joins with it on the unique ``seq``, so no key can concentrate the work.
     """
-    matched = materialize(matched_payments(app, third, tolerance, key).drop("provider"))
+    matched = materialize(matched_payments(app, third, tolerance, key))
 
     def unmatched(feed: DataFrame, side: str, status: str) -> DataFrame:
         rows = feed.select(key, F.col("seq").alias(f"{side}_seq"), F.col("ts").alias(f"{side}_ts"))

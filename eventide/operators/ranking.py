@@ -1,11 +1,7 @@
-"""Top-k per group.
+"""Top-k per group, ranked with ``row_number`` over a window partitioned by the group.
 
-Two plans with identical results. :func:`top_k_keyed` ranks with
-``row_number`` over a window partitioned by the group; Spark plans it as a
-``WindowGroupLimit`` that keeps only ``k`` rows per group in each task before the
-shuffle, so it holds for very many items per group. :func:`top_k_all_at_once`
-reduces every group's items in one aggregate per rank (a minimum of
-``(-count, item)``), holding one candidate per group and task.
+Spark plans it as a ``WindowGroupLimit`` that keeps only ``k`` rows per group in each
+task before the shuffle, so it holds for very many items per group.
 """
 
 from __future__ import annotations
@@ -22,26 +18,3 @@ def top_k_keyed(df: DataFrame, group: Sequence[str], item: str, score: str, k: i
     w = Window.partitionBy(*group).orderBy(F.desc(score), F.asc(item))
     return (df.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= k))
-
-
-def top_k_all_at_once(df: DataFrame, group: Sequence[str], item: str, score: str, k: int,
-                      rank_col: str = "rank") -> DataFrame:
-    """Same result as :func:`top_k_keyed`, found by ``k`` rounds of a group-wise
-    minimum of ``(-score, item)`` that each exclude the winners so far."""
-    group = list(group)
-    remaining = df
-    picked: list[DataFrame] = []
-    for r in range(1, k + 1):
-        best = (remaining.groupBy(*group)
-                .agg(F.min(F.struct((-F.col(score)).alias("neg"), F.col(item).alias("it"))).alias("__b"))
-                .select(*group, F.lit(r).alias(rank_col),
-                        F.col("__b.it").alias(item), (-F.col("__b.neg")).alias(score)))
-        picked.append(best)
-        if r < k:
-            remaining = remaining.join(best.select(*group, F.col(item).alias("__won")),
-                                       on=group, how="left")
-            remaining = remaining.where(F.col("__won").isNull() | (F.col(item) != F.col("__won"))).drop("__won")
-    out = picked[0]
-    for p in picked[1:]:
-        out = out.unionByName(p)
-    return out

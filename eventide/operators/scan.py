@@ -61,7 +61,7 @@ def running(df: DataFrame,
             keys: Sequence[str] = (),
             tiebreak: Sequence[str] = (),
             inclusive: bool = True,
-            bits: int = 16,
+            bits: int | None = None,
             levels: int | None = None,
             _depth: int = 0) -> DataFrame:
     """Add running aggregates to ``df``.
@@ -78,7 +78,9 @@ def running(df: DataFrame,
         tiebreak: names of further ordering columns after ``order``; the full
             ordering must be unique within a key for a deterministic result.
         inclusive: include the current row (``True``) or only earlier rows.
-        bits: log2 of the bucket width in ``order`` units.
+        bits: log2 of the bucket width in ``order`` units. By default 16, and 22 with
+            keys: a key has only a part of a bucket's rows, and wide buckets keep the
+            bucket table far smaller than the input even with very many keys.
         levels: how many times the bucket table is bucketed again before the
             last window over it. By default 1 with keys (a key's bucket table
             is ``2**bits`` times smaller than its rows) and 2 without (the last
@@ -87,6 +89,8 @@ def running(df: DataFrame,
         ``df`` with one new column per entry of ``aggs``.
     """
     keys, tiebreak = list(keys), list(tiebreak)
+    if bits is None:
+        bits = 22 if keys else 16
     if levels is None:
         levels = 1 if keys else 2
     d = _depth

@@ -113,7 +113,3 @@ def hour_bucket(ts: Column | str) -> Column:
     """``yyyy-MM-dd--HH`` of the UTC hour, or ``none`` without a time."""
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.coalesce(F.date_format(c, "yyyy-MM-dd--HH"), F.lit("none"))
-
-
-def with_epoch_ms(df: DataFrame, ts: str = "ts", out: str = "ts_ms") -> DataFrame:
-    return df.withColumn(out, epoch_ms(ts))

@@ -1,15 +1,15 @@
 """Hooks for a user's own Python logic, all Arrow-batched.
 
-* :func:`map_values`, :func:`keep_where`, :func:`key_by` - a user's scalar map,
-  predicate or key function as a vectorised ``pandas_udf``.
+* :func:`keep_where`, :func:`key_by` - a user's predicate or key function as a
+  vectorised ``pandas_udf``.
 * :func:`flat_map` - any number of output rows per input row.
 * :func:`rich_map` - a map with set-up and tear-down once per task and access
   to the task's partition and attempt.
 * :func:`aggregate` - a user aggregate with ``create``, ``add``, ``merge`` and
   ``result``: partial accumulators per task and key, shuffled, merged per key.
-* :func:`process_window` - a function of the key, the window bounds and all the
-  window's rows.
-* :func:`cogroup_apply` - a function of the two inputs' groups of a key.
+* :func:`process_windows_batched` - a function of whole windows with their keys,
+  bounds and rows.
+* :func:`cogroup_batched` - a function of the two inputs' groups of a key.
 """
 
 from __future__ import annotations
@@ -29,89 +29,6 @@ from ..functions.time import parse_duration_ms
 from .windows import time_window
 
 
-def iter_groups(batches: Iterator[pd.DataFrame], keys: Sequence[str]
-                ) -> Iterator[tuple[tuple, pd.DataFrame]]:
-    """Consecutive groups of rows sorted by ``keys``, across Arrow batches.
-
-    Each group is yielded once, whole, after its last row has been seen; a
-    group spanning batches is concatenated once, not per batch.
-    """
-    keys = list(keys)
-    pending: list[pd.DataFrame] = []
-    pending_key: tuple | None = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        karr = pdf[keys].to_numpy(dtype=object)
-        n = len(pdf)
-        change = np.ones(n, dtype=bool)
-        if n > 1:
-            change[1:] = (karr[1:] != karr[:-1]).any(axis=1)
-        starts = np.flatnonzero(change)
-        ends = np.append(starts[1:], n)
-        for s, e in zip(starts, ends):
-            key = tuple(karr[s])
-            if pending and key != pending_key:
-                yield pending_key, (pending[0] if len(pending) == 1
-                                    else pd.concat(pending, ignore_index=True))
-                pending = []
-            pending.append(pdf.iloc[s:e])
-            pending_key = key
-    if pending:
-        yield pending_key, (pending[0] if len(pending) == 1 else pd.concat(pending, ignore_index=True))
-
-
-def grouped_map(df: DataFrame, keys: Sequence[str],
-                fn: Callable[[tuple, pd.DataFrame], pd.DataFrame | list[tuple] | None],
-                schema: T.StructType | str, order: Sequence[str] = (),
-                flush_rows: int = 20_000) -> DataFrame:
-    """``fn(key, rows)`` per group, like ``groupBy(keys).applyInPandas``.
-
-    ``fn`` returns a DataFrame or a list of tuples in ``schema`` order. Rows are
-    hash-partitioned by the keys and sorted inside each partition; each task
-    streams its groups and sends results back in large batches, instead of one
-    Arrow exchange per group, which matters when groups are many and small.
-    """
-    keys = list(keys)
-    names = _names(schema)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tuples: list[tuple] = []
-        frames: list[pd.DataFrame] = []
-        buffered = 0
-        for key, rows in iter_groups(batches, keys):
-            out = fn(key, rows)
-            if out is None:
-                continue
-            if isinstance(out, pd.DataFrame):
-                frames.append(out)
-            else:
-                tuples.extend(out)
-            buffered += len(out)
-            if buffered >= flush_rows:
-                yield _frame(tuples, frames, names)
-                tuples, frames, buffered = [], [], 0
-        if buffered:
-            yield _frame(tuples, frames, names)
-
-    return (df.repartition(*[F.col(k) for k in keys])
-            .sortWithinPartitions(*keys, *order)
-            .mapInPandas(run, schema))
-
-
-def _names(schema: T.StructType | str) -> list[str]:
-    if isinstance(schema, T.StructType):
-        return schema.fieldNames()
-    return [part.strip().split(" ")[0] for part in schema.split(",")]
-
-
-def _frame(tuples: list[tuple], frames: list[pd.DataFrame], names: list[str]) -> pd.DataFrame:
-    parts = list(frames)
-    if tuples:
-        parts.append(pd.DataFrame.from_records(tuples, columns=names))
-    return parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-
-
 def iter_group_batches(batches: Iterator[pd.DataFrame], keys: Sequence[str],
                        min_rows: int = 8192) -> Iterator[pd.DataFrame]:
     """Re-cut batches of rows sorted by ``keys`` so that no group is split:
@@ -167,9 +84,8 @@ def group_batch_map(df: DataFrame, keys: Sequence[str],
                     schema: T.StructType | str, order: Sequence[str] = ()) -> DataFrame:
     """``fn(rows)`` on batches that each hold whole groups of ``keys``.
 
-    The vectorised counterpart of :func:`grouped_map` for many small groups:
-    the function sees every row of a group in the same call and computes per
-    group with pandas (``groupby``), paying Python overhead per batch only.
+    The function sees every row of a group in the same call and computes per
+    group with pandas (``groupby``), paying Python overhead per batch, not per group.
     """
     keys = list(keys)
 
@@ -184,12 +100,6 @@ def group_batch_map(df: DataFrame, keys: Sequence[str],
             .mapInPandas(run, schema))
 
 
-def map_values(fn: Callable[[pd.Series], pd.Series], return_type: T.DataType | str,
-               *cols: str | Column) -> Column:
-    """A column computed by ``fn`` on batches of values."""
-    return F.pandas_udf(fn, return_type)(*cols)
-
-
 def keep_where(df: DataFrame, predicate: Callable[..., pd.Series], *cols: str) -> DataFrame:
     """Rows for which the user predicate (on batches) is true."""
     return df.where(F.pandas_udf(predicate, T.BooleanType())(*cols))
@@ -247,18 +157,24 @@ class AggregateFunction(Protocol):
 
 
 def aggregate(df: DataFrame, keys: Sequence[str], fn: AggregateFunction,
-              result_schema: T.StructType) -> DataFrame:
+              result_schema: T.StructType, held_keys: int = 50_000) -> DataFrame:
     """Aggregate each key's rows with the user's accumulator functions.
 
     Each task folds its rows into one accumulator per key (``create``,
     ``add``); only those partial accumulators are shuffled, and each key's
     partials are merged (``merge``) and finished (``result``). A hot key
-    therefore sends one small value per task, not its rows.
+    therefore sends a few small values per task, not its rows. A task that holds
+    ``held_keys`` accumulators sends them on and starts afresh, which bounds its
+    memory; how often that happens does not change the result.
     """
     keys = list(keys)
     key_fields = [df.schema[k] for k in keys]
     partial_schema = T.StructType(key_fields + [T.StructField("__acc", T.BinaryType())])
 
+    def packed(accs: dict[tuple, Any]) -> pd.DataFrame:
+        return pd.DataFrame.from_records([(*k, pickle.dumps(acc)) for k, acc in accs.items()],
+                                         columns=keys + ["__acc"])
+
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
         for pdf in batches:
@@ -266,8 +182,10 @@ def aggregate(df: DataFrame, keys: Sequence[str], fn: AggregateFunction,
                 k = tuple(rec[c] for c in keys)
                 acc = accs.get(k)
                 accs[k] = fn.add(fn.create() if acc is None else acc, rec)
-        rows = [(*k, pickle.dumps(acc)) for k, acc in accs.items()]
-        yield pd.DataFrame.from_records(rows, columns=keys + ["__acc"])
+                if len(accs) >= held_keys:
+                    yield packed(accs)
+                    accs = {}
+        yield packed(accs)
 
     out_schema = T.StructType(key_fields + list(result_schema.fields))
 
@@ -290,54 +208,11 @@ def aggregate(df: DataFrame, keys: Sequence[str], fn: AggregateFunction,
     return group_batch_map(df.mapInPandas(partials, partial_schema), keys, finish, out_schema)
 
 
-def process_window(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
-                   fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame],
-                   schema: T.StructType | str, slide: str | int | None = None) -> DataFrame:
-    """``fn(key, start_ms, end_ms, rows)`` once per key and window holding rows;
-    it returns a DataFrame or a list of tuples in ``schema`` order."""
-    keys = list(keys)
-    w = time_window(ts, parse_duration_ms(size), slide)
-    staged = (df.where(F.col(ts).isNotNull())
-              .withColumn("__w", w)
-              .withColumns({"__start_ms": F.unix_millis("__w.start"), "__end_ms": F.unix_millis("__w.end")})
-              .drop("__w"))
-
-    cols = [c for c in staged.columns if c not in ("__start_ms", "__end_ms")]
-
-    def run(key: tuple, pdf: pd.DataFrame):
-        return fn(key[:-2], int(key[-2]), int(key[-1]), pdf[cols])
-
-    return grouped_map(staged, keys + ["__start_ms", "__end_ms"], run, schema)
-
-
-def cogroup_apply(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                  fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-                  schema: T.StructType | str) -> DataFrame:
-    """``fn(left_rows, right_rows)`` once per key present on either side; it
-    returns a DataFrame or a list of tuples in ``schema`` order.
-
-    Both inputs are tagged and unioned (by column name), hash-partitioned by
-    the keys and sorted, and each group is split back into its two sides.
-    """
-    keys = list(keys)
-    lcols, rcols = left.columns, right.columns
-    both = (left.withColumn("__side", F.lit(0))
-            .unionByName(right.withColumn("__side", F.lit(1)), allowMissingColumns=True))
-
-    def run(key: tuple, rows: pd.DataFrame):
-        # Rows are sorted by side inside a group: left rows come first.
-        split = int(np.searchsorted(rows["__side"].to_numpy(), 1))
-        return fn(rows.iloc[:split][lcols], rows.iloc[split:][rcols])
-
-    return grouped_map(both, keys, run, schema, order=["__side"])
-
-
 def process_windows_batched(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
                             fn: Callable[[pd.DataFrame], pd.DataFrame],
                             schema: T.StructType | str, slide: str | int | None = None) -> DataFrame:
-    """Like :func:`process_window`, for many small windows: ``fn(rows)`` gets
-    batches of complete windows, with ``window_start_ms`` and ``window_end_ms``
-    columns beside the keys, and returns the results of all of them."""
+    """``fn(rows)`` on batches of complete windows, with ``window_start_ms`` and
+    ``window_end_ms`` columns beside the keys; it returns the results of all of them."""
     keys = list(keys)
     w = time_window(ts, parse_duration_ms(size), slide)
     staged = (df.where(F.col(ts).isNotNull())
@@ -351,8 +226,8 @@ def process_windows_batched(df: DataFrame, keys: Sequence[str], ts: str, size: s
 def cogroup_batched(left: DataFrame, right: DataFrame, keys: Sequence[str],
                     fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
                     schema: T.StructType | str) -> DataFrame:
-    """Like :func:`cogroup_apply`, for many small groups: ``fn(left_rows,
-    right_rows)`` gets both sides' complete groups for a batch of keys."""
+    """``fn(left_rows, right_rows)`` gets both sides' complete groups for a batch of
+    keys present on either side."""
     keys = list(keys)
     lcols, rcols = left.columns, right.columns
     both = (left.withColumn("__side", F.lit(0))

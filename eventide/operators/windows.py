@@ -3,9 +3,9 @@
 Time windows use Spark's ``window`` function: epoch-aligned, half-open
 ``[start, end)``; a sliding window expands each row into ``ceil(size/slide)``
 candidate windows inside generated code, and the map-side partial aggregate
-shrinks them before the one shuffle. Sessions and count windows are built on
-the skew-safe ordered scan (:mod:`eventide.operators.scan`), so a user holding a
-large share of all clicks is still spread over many tasks.
+shrinks them before the one shuffle. Count windows are built on the
+skew-safe ordered scan (:mod:`eventide.operators.scan`) and sessions on panes, so a
+user holding a large share of all clicks is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -138,67 +138,40 @@ def approx_distinct(df: DataFrame, user: str, ts: str, size: str | int,
                     epoch_ms("w.end").alias("window_end_ms"), "uv_estimate"))
 
 
-def session_rows(df: DataFrame, key: str, ts: str, gap: str | int,
-                 order: str = "seq", bits: int = 16) -> DataFrame:
-    """Tag each timed row with its session: ``__ms``, ``session_start_ms`` and
-    ``session_pos`` (0-based position in the session by time, then ``order``).
-
-    Consecutive rows of a key at most ``gap`` apart share a session. Two ordered
-    scans per key in time order (bucketed by time, so a hot key is split): the
-    first finds each row's predecessor time and count, the second carries the
-    latest session start forward.
-    """
-    gap_ms = parse_duration_ms(gap)
-    timed = df.where(F.col(ts).isNotNull()).withColumn("__ms", epoch_ms(ts))
-    first = running(timed, "__ms",
-                    {"__prev": ("max", F.col("__ms")), "__before": ("sum", F.lit(1))},
-                    keys=[key], tiebreak=[order], inclusive=False, bits=bits)
-    first = materialize(first.withColumn("__before", F.coalesce("__before", F.lit(0)).cast("long")))
-    is_start = F.col("__prev").isNull() | ((F.col("__ms") - F.col("__prev")) > gap_ms)
-    marked = first.withColumn("__mark", F.when(is_start, F.struct(F.col("__ms").alias("s"),
-                                                                   F.col("__before").alias("c"))))
-    second = running(marked, "__ms", {"__start": ("max", F.col("__mark"))},
-                     keys=[key], tiebreak=[order], inclusive=True, bits=bits)
-    return (second.withColumns({"session_start_ms": F.col("__start.s"),
-                                "session_pos": F.col("__before") - F.col("__start.c")})
-            .drop("__prev", "__before", "__mark", "__start"))
-
-
-def session_counts(df: DataFrame, key: str, ts: str, gap: str | int,
-                   bits: int | None = None) -> DataFrame:
+def session_counts(df: DataFrame, key: str, ts: str, gap: str | int, bits: int = 12) -> DataFrame:
     """One row per session: ``key, session_start, session_end, clicks``.
 
-    Spark's session windows run inside each ``(key, time bucket)`` of
-    ``2**bits`` ms, so a key with a large share of the rows is split by time
-    and the rows are shuffled once. Only a partial session that starts within
-    one gap of its bucket's start or ends within one gap of its end can merge
-    with a neighbour; those (at most two per key and active bucket) are
-    stitched per key in time order, the rest are already whole.
+    Rows are first counted per key and pane of one gap's width: rows of one pane
+    always share a session, so raw rows are never sorted. Panes are then joined to
+    sessions inside buckets of ``2**bits`` panes, which splits a key with very many
+    panes. Only a session that starts within one gap of its bucket's start or ends
+    within one gap of its end can go on in a neighbouring bucket; those (at most two
+    per key and active bucket) are joined per key in time order.
     """
     gap_ms = parse_duration_ms(gap)
-    if bits is None:
-        bits = max(16, (gap_ms * 8).bit_length())
-    width = 1 << bits
-    timed = df.where(F.col(ts).isNotNull()).select(key, ts, epoch_ms(ts).alias("__ms"))
-    partial = (timed.groupBy(key, F.shiftright("__ms", bits).alias("__b"),
-                             F.session_window(ts, f"{gap_ms} milliseconds").alias("__sw"))
-               .agg(F.count(F.lit(1)).alias("clicks"), F.min("__ms").alias("__s"),
-                    F.max("__ms").alias("__l")))
-    lo = F.col("__b") * width
-    edge = ((F.col("__s") - lo) < gap_ms) | (F.col("__l") >= lo + width - gap_ms)
-    whole = partial.where(~edge).select(key, "__s", "__l", "clicks")
-    order = Window.partitionBy(key).orderBy("__s")
-    starts = F.lag("__l").over(order).isNull() | ((F.col("__s") - F.lag("__l").over(order)) > gap_ms)
-    stitched = (partial.where(edge)
-                .withColumn("__sid", F.sum(starts.cast("int")).over(
-                    order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-                .groupBy(key, "__sid")
-                .agg(F.min("__s").alias("__s"), F.max("__l").alias("__l"),
-                     F.sum("clicks").alias("clicks")))
-    return (whole.unionByName(stitched.drop("__sid"))
+    ms = epoch_ms(ts)
+    panes = (df.where(F.col(ts).isNotNull())
+             .groupBy(key, F.floor(ms / gap_ms).alias("__pane"))
+             .agg(F.min(ms).alias("__s"), F.max(ms).alias("__l"), F.count(F.lit(1)).alias("clicks"))
+             .withColumn("__b", F.shiftright("__pane", bits)))
+
+    def joined(parts: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("__s")
+        before = F.lag("__l").over(order)
+        return (parts.withColumn("__new", (before.isNull() | (F.col("__s") - before > gap_ms)).cast("int"))
+                .withColumn("__sid", F.sum("__new").over(order))
+                .groupBy(*keys, "__sid")
+                .agg(F.min("__s").alias("__s"), F.max("__l").alias("__l"), F.sum("clicks").alias("clicks")))
+
+    partial = joined(panes, key, "__b")
+    width = gap_ms << bits
+    start = F.col("__b") * width
+    edge = (F.col("__s") - start < gap_ms) | (F.col("__l") >= start + width - gap_ms)
+    columns = [key, "__s", "__l", "clicks"]
+    return (partial.where(~edge).select(columns)
+            .unionByName(joined(partial.where(edge), key).select(columns))
             .select(key, F.timestamp_millis("__s").alias("session_start"),
-                    F.timestamp_millis(F.col("__l") + gap_ms).alias("session_end"),
-                    F.col("clicks").cast("long").alias("clicks")))
+                    F.timestamp_millis(F.col("__l") + gap_ms).alias("session_end"), "clicks"))
 
 
 def sessions(df: DataFrame, key: str, ts: str, gap: str | int, order: str = "seq",

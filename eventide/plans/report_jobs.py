@@ -66,7 +66,8 @@ def payment_delay_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     come from counts per delay, a bounded number of rows per group.
     """
     third = read_table(spark, base_dir, "third_party_payments")
-    pairs = joins.matched_payments(read_table(spark, base_dir, "app_payments"), third, "5 seconds")
+    pairs = joins.matched_payments(read_table(spark, base_dir, "app_payments"), third, "5 seconds",
+                                   carry=["channel"])
     return joins.delay_percentiles(pairs, (50, 90, 99))
 
 

@@ -88,11 +88,8 @@ def _sliding_url_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_urls_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The two most viewed URLs per sliding window, by group-wise minima."""
-    top = ranking.top_k_all_at_once(_sliding_url_counts(spark, base_dir),
-                                    ["window_start_ms", "window_end_ms"], "url", "visit_count", 2)
-    return top.select("window_start_ms", "window_end_ms", F.col("rank").cast("int"),
-                      "url", "visit_count")
+    """The two most viewed URLs per sliding window, ranked among all URLs of the window."""
+    return top_urls_keyed(spark, base_dir)
 
 
 def top_urls_keyed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -56,21 +56,21 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can list a local folder."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def table_path(base_dir: str, name: str) -> str:
+    return os.path.join(base_dir, f"{name}.parquet")
 
 
-def join_path(base: str, *parts: str) -> str:
-    return "/".join([base.rstrip("/")] + [p.strip("/") for p in parts])
+_stages: list[str] = []
 
 
-def table_path(base_dir: str, name: str) -> str:
-    return os.path.join(base_dir, f"{name}.parquet")
+def remove_stages(spark: SparkSession) -> int:
+    """Delete the stages that :func:`materialize` wrote in this process, and return how
+    many there were. Results that still read them must have been written before."""
+    count = len(_stages)
+    while _stages:
+        path = spark._jvm.org.apache.hadoop.fs.Path(_stages.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return count
 
 
 def materialize(df):
@@ -79,9 +79,11 @@ def materialize(df):
 
     Used between chained ordered scans, each of which reads its input twice:
     it cuts the lineage so upstream work runs once, and the copy on shared
-    storage survives the loss of executors. Each call writes a new folder.
+    storage survives the loss of executors. Each call writes a new folder;
+    :func:`remove_stages` deletes them.
     """
     spark = df.sparkSession
     path = new_output_dir(spark, "stage")
     df.write.mode("errorifexists").parquet(path)
+    _stages.append(path)
     return spark.read.schema(df.schema).parquet(path)

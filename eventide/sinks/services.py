@@ -6,8 +6,9 @@ store will hold, as a DataFrame (checked in tests). A writer sends them: for
 stores Spark speaks natively (JDBC, Kafka) it uses Spark's own writer; for the
 others it calls a user-supplied client from ``foreachPartition`` in batches, so
 no row passes through the Spark driver. Connection settings are arguments with
-no defaults. Delivery is at least once; payloads that carry an id (search
-documents, hash fields, cells) make a retried write replace, not duplicate.
+no defaults. The stream writer of relational tables delivers each batch exactly once.
+The others deliver at least once; payloads that carry an id (search documents, hash
+fields, cells) make a retried write replace, not duplicate.
 """
 
 from __future__ import annotations
@@ -33,25 +34,23 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str])
     df.write.jdbc(url=url, table=table, mode="append", properties=properties)
 
 
-def jdbc_batch_writer(url: str, table: str, properties: dict[str, str],
-                      progress_table: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that appends each micro-batch once.
+def jdbc_batch_writer(url: str, table: str, properties: dict[str, str], progress_table: str,
+                      transaction: Callable[[list[str]], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends each micro-batch exactly once.
 
-    The batch id is recorded in ``progress_table`` after the rows; a replayed
-    batch whose id is already recorded is skipped.
+    Rows are loaded into ``<table>_staging`` first. ``transaction`` then runs two
+    statements as one transaction of the same database: they move the rows and record
+    the batch id in ``progress_table`` (a table with a ``batch_id`` column), both only
+    if that id is not recorded yet. A batch may so be repeated after a stop at any
+    point. Database errors are raised, and the stream repeats the batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            done = (spark.read.jdbc(url=url, table=progress_table, properties=properties)
-                    .where(F.col("batch_id") == batch_id).limit(1).count() > 0)
-        except Exception:
-            done = False
-        if done:
-            return
-        batch.write.jdbc(url=url, table=table, mode="append", properties=properties)
-        (spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.jdbc(url=url, table=progress_table, mode="append", properties=properties))
+        staging = f"{table}_staging"
+        batch.write.jdbc(url=url, table=staging, mode="overwrite", properties=properties)
+        new = f"NOT EXISTS (SELECT 1 FROM {progress_table} WHERE batch_id = {batch_id})"
+        columns = ", ".join(batch.columns)
+        transaction([f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging} WHERE {new}",
+                     f"INSERT INTO {progress_table} (batch_id) SELECT {batch_id} WHERE {new}"])
     return write
 
 

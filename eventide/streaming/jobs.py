@@ -477,16 +477,11 @@ def running_leader_stream(spark: SparkSession, landing: str, out: str, checkpoin
         session = batch.sparkSession
         cand = batch.select(F.struct(F.col("n").alias("c"), F.col("last_seq").alias("s"),
                                      F.col("id").alias("i")).alias("b"))
-        try:
-            stored = (session.read.schema(T.StructType(list(LEADER.fields)
-                                                       + [T.StructField(BATCH_COL, T.LongType())]))
-                      .parquet(out).where(F.col(BATCH_COL) < batch_id)
-                      .select(F.struct(F.col("leader_count").alias("c"), F.col("leader_seq").alias("s"),
-                                       F.col("leader_id").alias("i")).alias("b")))
-            cand = cand.unionByName(stored)
-        except Exception as exc:  # nothing stored yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        if batch_id:
+            cand = cand.unionByName(
+                session.read.schema(LEADER).parquet(f"{out}/{BATCH_COL}={batch_id - 1}")
+                .select(F.struct(F.col("leader_count").alias("c"), F.col("leader_seq").alias("s"),
+                                 F.col("leader_id").alias("i")).alias("b")))
         best = cand.agg(F.max("b").alias("b")).where(F.col("b").isNotNull())
         (best.select(F.col("b.i").alias("leader_id"), F.col("b.c").alias("leader_count"),
                      F.col("b.s").alias("leader_seq"))

@@ -141,9 +141,7 @@ def test_top_two_per_window_with_tie_rule(spark, clicks):
     from eventide.operators import ranking
     counts = windows.url_views(clicks, "10 seconds")
     a = ranking.top_k_keyed(counts, ["window_start_ms"], "url", "visit_count", 2)
-    b = ranking.top_k_all_at_once(counts, ["window_start_ms"], "url", "visit_count", 2)
     assert rows(a, "rank", "url", "visit_count") == [(1, "./home", 2), (2, "./cart", 1)]
-    assert rows(a, "rank", "url") == rows(b, "rank", "url")
 
 
 def test_window_join_and_interval_join(spark):
