@@ -40,25 +40,19 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **writer_opts):
 
 def click_log_ingest(spark: SparkSession, landing: str, clicks_out: str, quarantine_out: str,
                      checkpoint: str, trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
     """Parse click-log files landing in ``landing`` (``raw_log_lines*.parquet``).
 
-    Parsed rows go to ``clicks_out``, rows with an error to ``quarantine_out``,
-    each micro-batch in its own ``batch_id=<n>`` folder.
+    Parsed rows go to ``clicks_out``, rows with an error to ``quarantine_out``, by one
+    query each. Both are written through Spark's file sink, whose log of finished files
+    keeps a repeated batch from being read twice by the streams that follow.
     """
     prepare(spark)
     lines = read_table_stream(spark, landing, "raw_log_lines", max_files_per_trigger)
     parsed = parse_click_log(lines, keep=("seq", "arrival_ts"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        ok = batch.where(F.col("error").isNull()).drop("error")
-        bad = batch.where(F.col("error").isNotNull())
-        ok.write.mode("overwrite").parquet(f"{clicks_out}/{BATCH_COL}={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_out}/{BATCH_COL}={batch_id}")
-        batch.unpersist()
-
-    return _start(parsed, checkpoint, trigger, foreachBatch=write).start()
+    good, bad = parsed.where(F.col("error").isNull()).drop("error"), parsed.where(F.col("error").isNotNull())
+    return [_start(rows, f"{checkpoint}/{name}", trigger, format="parquet", option=("path", out)).start()
+            for name, rows, out in (("clicks", good, clicks_out), ("quarantine", bad, quarantine_out))]
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -232,10 +226,9 @@ _TAGGED = T.StructType([
 
 def _lateness_tagger(size_ms: int, lateness_ms: int):
     """State per (url, window): the accepted count. Rows are tagged against the
-    watermark at the start of the micro-batch. Spark drops rows behind the
-    watermark before a step with an event-time timeout sees them, so the step
-    runs without timeouts: a window's state is dropped when a row arrives after
-    the watermark has passed its end - 1 ms plus the allowed lateness."""
+    watermark at the start of the micro-batch. Spark drops rows behind the watermark
+    before a step with an event-time timeout sees them, so the step wakes up by the
+    wall clock: every second it drops windows whose lateness has passed."""
     import pandas as pd
 
     cols = [f.name for f in _TAGGED.fields]
@@ -243,26 +236,22 @@ def _lateness_tagger(size_ms: int, lateness_ms: int):
     def tag(key, batches, state):
         url, start = key
         end = int(start) + size_ms
-        wm = state.getCurrentWatermarkMs()
-        wm = None if wm <= 0 else wm  # 0 means no watermark yet
-        expired = wm is not None and wm >= end - 1 + lateness_ms
-        count = state.get[0] if state.exists else 0
-        if wm is None or wm < end - 1:
-            status = "on_time"
-        elif not expired:
-            status = "allowed"
+        wm = state.getCurrentWatermarkMs()  # 0 means no watermark yet
+        expired = wm > 0 and wm >= end - 1 + lateness_ms
+        if state.hasTimedOut:
+            records = []
         else:
-            status = "late"
-        records = []
-        for pdf in batches:
-            records.extend((url, int(start), end, int(q), t, status, None)
-                           for q, t in zip(pdf["seq"], pdf["ts"]))
-        if status != "late":
-            count += len(records)
-            state.update((count,))
-            records.append((url, int(start), end, None, None, "count", count))
-        elif state.exists:
+            status = "late" if expired else "allowed" if wm > 0 and wm >= end - 1 else "on_time"
+            records = [(url, int(start), end, int(q), t, status, None)
+                       for pdf in batches for q, t in zip(pdf["seq"], pdf["ts"])]
+            if not expired:
+                count = (state.get[0] if state.exists else 0) + len(records)
+                state.update((count,))
+                records.append((url, int(start), end, None, None, "count", count))
+        if expired and state.exists:
             state.remove()
+        elif state.exists:
+            state.setTimeoutDuration(1000)
         yield pd.DataFrame.from_records(records, columns=cols)
 
     return tag
@@ -279,15 +268,14 @@ def url_views_lateness_stream(spark: SparkSession, clicks_dir: str, size: str, d
     Each row is tagged on time, allowed or late against the watermark
     (``delay`` of disorder) at the start of its micro-batch; late rows go to
     ``late_out`` and accepted counts to the keyed table ``counts_table``. A
-    window's count stays in state while the watermark is within ``lateness``
-    of its end, and is dropped at the first row arriving after that. Tags
-    equal the per-row batch form when each micro-batch holds one row; with
-    larger batches the watermark moves per batch.
+    window's count is dropped from state once the watermark is ``lateness`` past
+    its end. Tags equal the per-row batch form when each micro-batch holds one
+    row; with larger batches the watermark moves per batch. The query runs until
+    it is stopped, whatever the trigger.
     """
     prepare(spark)
     size_ms, late_ms = parse_duration_ms(size), parse_duration_ms(lateness)
-    reader = spark.readStream.schema(T.StructType(list(PARSED_CLICKS.fields)
-                                                  + [T.StructField(BATCH_COL, T.LongType())]))
+    reader = spark.readStream.schema(PARSED_CLICKS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # Spark's watermark is the largest time minus the delay; ours is one
@@ -299,7 +287,7 @@ def url_views_lateness_stream(spark: SparkSession, clicks_dir: str, size: str, d
     tagged = (clicks.select("url", "window_start_ms", "seq", "ts")
               .groupBy("url", "window_start_ms")
               .applyInPandasWithState(_lateness_tagger(size_ms, late_ms), _TAGGED,
-                                      "count long", "append", "NoTimeout"))
+                                      "count long", "append", "ProcessingTimeTimeout"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -343,52 +331,47 @@ FIRED_TIMERS = T.StructType([
     T.StructField("watermark_ms", T.LongType()),
 ])
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def event_time_timers_stream(spark: SparkSession, landing: str, delay: str, out: str,
-                             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                             checkpoint: str, trigger: dict | None = None,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Each click sets an event-time timer ``delay`` after its time for its
     user (one per user and time); every timer is written with the watermark
     at which it fired. The watermark is the largest time so far minus 1 ms.
 
-    Runs ``transformWithStateInPandas``, which needs the RocksDB state store;
-    the session is switched to it. Rows behind the watermark when they arrive
-    set no timer.
+    Pending timers are kept per user and minute, so no user's timers gather in one
+    state. The step wakes up by the wall clock, since Spark keeps clicks behind the
+    watermark from steps with event-time timeouts: their timers fire too, at once if
+    they are due. The query runs until it is stopped, whatever the trigger.
     """
     import pandas as pd
-    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
     prepare(spark)
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != _ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
     delay_ms = parse_duration_ms(delay)
+    cols = [f.name for f in FIRED_TIMERS.fields]
 
-    class Timers(StatefulProcessor):
-        def init(self, handle) -> None:
-            self.handle = handle
-
-        def handleInputRows(self, key, rows, timerValues):
-            for pdf in rows:
-                for t in pdf["ts_ms"].unique():
-                    self.handle.registerTimer(int(t) + delay_ms)
-            return iter([])
-
-        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-            yield pd.DataFrame({"user_name": [key[0]],
-                                "timer_ms": [expiredTimerInfo.getExpiryTimeInMs()],
-                                "watermark_ms": [timerValues.getCurrentWatermarkInMs()]})
-
-        def close(self) -> None:
-            pass
+    def fire(key, batches, state):
+        pending = set(state.get[0]) if state.exists else set()
+        if not state.hasTimedOut:
+            for pdf in batches:
+                pending.update(int(t) + delay_ms for t in pdf["ts_ms"].unique())
+        wm = state.getCurrentWatermarkMs()
+        due = sorted(t for t in pending if t <= wm)
+        pending.difference_update(due)
+        if pending:
+            state.update((sorted(pending),))
+            state.setTimeoutDuration(1000)
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame([(key[0], t, wm) for t in due], columns=cols)
 
-    clicks = (read_table_stream(spark, landing, "click_events")
+    clicks = (read_table_stream(spark, landing, "click_events", max_files_per_trigger)
               .where(F.col("ts").isNotNull())
               .withWatermark("ts", "1 millisecond")
-              .select("user_name", "ts", F.unix_millis("ts").alias("ts_ms")))
-    fired = clicks.groupBy("user_name").transformWithStateInPandas(
-        statefulProcessor=Timers(), outputStructType=FIRED_TIMERS,
-        outputMode="Append", timeMode="EventTime")
+              .select("user_name", "ts", F.unix_millis("ts").alias("ts_ms"),
+                      F.floor(F.unix_millis("ts") / 60_000).alias("minute")))
+    fired = clicks.groupBy("user_name", "minute").applyInPandasWithState(
+        fire, FIRED_TIMERS, "pending array<long>", "append", "ProcessingTimeTimeout")
     return _start(fired, checkpoint, trigger, format="parquet", option=("path", out)).start()
 
 

@@ -8,6 +8,7 @@ started again from the same checkpoint.
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -37,6 +38,21 @@ def publish(path: str) -> None:
     os.rename(path + ".tmp", path)
 
 
+def drain(queries) -> None:
+    for query in queries:
+        query.awaitTermination()
+
+
+def run_until(query, done, seconds: int = 120) -> None:
+    """Let a query that never ends by itself run until ``done()``, then stop it."""
+    end = time.monotonic() + seconds
+    while query.isActive and not done() and time.monotonic() < end:
+        time.sleep(0.5)
+    error = query.exception()
+    query.stop()
+    assert error is None, error
+
+
 def bag(df, cols):
     return Counter(tuple(r) for r in df.select(*cols).collect())
 
@@ -73,12 +89,11 @@ def test_click_log_ingest_stream_quarantines(spark, data_root, folders):
     clicks_out, bad_out = out + "/clicks", out + "/quarantine"
     for p in paths:
         publish(p)
-        sj.click_log_ingest(spark, landing, clicks_out, bad_out, ckpt, DRAIN,
-                            max_files_per_trigger=1).awaitTermination()
+        drain(sj.click_log_ingest(spark, landing, clicks_out, bad_out, ckpt, DRAIN, max_files_per_trigger=1))
     batch = transforms.parse_click_log(read_table(spark, os.path.join(data_root, "odd"), "raw_log_lines"),
                                        keep=("seq", "arrival_ts"))
-    good = sj.read_batches(spark, clicks_out, sj.PARSED_CLICKS)
-    bad = sj.read_batches(spark, bad_out, sj.QUARANTINED)
+    good = spark.read.schema(sj.PARSED_CLICKS).parquet(clicks_out)
+    bad = spark.read.schema(sj.QUARANTINED).parquet(bad_out)
     cols = ["seq", "user_name", "url", "ts"]
     assert bag(good, cols) == bag(batch.where(F.col("error").isNull()), cols)
     assert bag(bad, ["seq", "error"]) == bag(batch.where(F.col("error").isNotNull()), ["seq", "error"])
@@ -192,11 +207,20 @@ def test_lateness_stream_tags_like_the_batch_form(spark, folders, tmp_path):
         name = [f for f in os.listdir(part) if f.endswith(".parquet")][0]
         os.rename(os.path.join(part, name), os.path.join(landing, f"raw_log_lines-{i:03d}.parquet"))
     clicks_dir, bad_dir = out + "/clicks", out + "/bad"
-    sj.click_log_ingest(spark, landing, clicks_dir, bad_dir, ckpt + "/ingest", DRAIN,
-                        max_files_per_trigger=1).awaitTermination()
+    drain(sj.click_log_ingest(spark, landing, clicks_dir, bad_dir, ckpt + "/ingest", DRAIN,
+                              max_files_per_trigger=1))
     counts, late = out + "/counts", out + "/late"
-    sj.url_views_lateness_stream(spark, clicks_dir, "10 seconds", "2 seconds", "60 seconds", counts, late,
-                                 ckpt + "/late", DRAIN, max_files_per_trigger=1).awaitTermination()
+    query = sj.url_views_lateness_stream(spark, clicks_dir, "10 seconds", "2 seconds", "60 seconds", counts, late,
+                                         ckpt + "/late", {"processingTime": "0 seconds"}, max_files_per_trigger=1)
+
+    def windows_kept() -> int | None:
+        progress = query.lastProgress
+        read = sum(p.numInputRows for p in query.recentProgress)
+        return progress.stateOperators[0].numRowsTotal if read == len(lines) else None
+
+    # The window of the first clicks leaves the state, though its late row came before that.
+    run_until(query, lambda: windows_kept() == 2)
+    assert windows_kept() == 2
     got = sj.read_keyed_table(spark, counts, ["url", "window_start_ms"], sj.URL_COUNTS)
     assert bag(got, ["url", "window_start_ms", "visit_count"]) == Counter(
         {("./home", 0, 4): 1, ("./home", 10000, 1): 1, ("./cart", 70000, 2): 1})
@@ -223,7 +247,8 @@ def test_event_time_timers_stream_fires_every_timer(spark, data_root, tmp_path):
     base = os.path.join(data_root, "sf0.001")
     landing = tmp_path / "landing"
     landing.mkdir()
-    publish(land(os.path.join(base, "click_events.parquet"), str(landing), "click_events", 1)[0])
+    for path in land(os.path.join(base, "click_events.parquet"), str(landing), "click_events", 3):
+        publish(path)
     # Two far-future clicks in later files move the watermark past every timer.
     far = spark.createDataFrame([(10**9 + i, "closer", "/end", None, None) for i in range(2)], CLICK_EVENTS)
     far = far.withColumn("ts", F.timestamp_millis(F.lit(4_000_000_000_000))).withColumn("arrival_ts", F.col("ts"))
@@ -233,14 +258,18 @@ def test_event_time_timers_stream_fires_every_timer(spark, data_root, tmp_path):
         part = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
         os.rename(os.path.join(path, part), os.path.join(str(landing), f"click_events-far{i}.parquet"))
     out = str(tmp_path / "out")
-    sj.event_time_timers_stream(spark, str(landing), "10 seconds", out, str(tmp_path / "ckpt"),
-                                DRAIN).awaitTermination()
-    got = spark.read.schema(sj.FIRED_TIMERS).parquet(out).where(F.col("user_name") != "closer")
-    assert all(r.watermark_ms >= r.timer_ms for r in got.collect())
     want = lateness.event_time_timers(spark.read.parquet(os.path.join(base, "click_events.parquet")),
                                       "user_name", "10 seconds")
-    assert bag(got, ["user_name", "timer_ms"]) == Counter(
-        (r.user_name, round(r.timer_ts.timestamp() * 1000)) for r in want.collect())
+    timers = Counter((r.user_name, round(r.timer_ts.timestamp() * 1000)) for r in want.collect())
+    query = sj.event_time_timers_stream(spark, str(landing), "10 seconds", out, str(tmp_path / "ckpt"),
+                                        {"processingTime": "0 seconds"}, max_files_per_trigger=1)
+
+    def fired():
+        return spark.read.schema(sj.FIRED_TIMERS).parquet(out).where(F.col("user_name") != "closer")
+
+    run_until(query, lambda: os.path.exists(out + "/_spark_metadata/0") and fired().count() >= len(timers))
+    assert all(r.watermark_ms >= r.timer_ms for r in fired().collect())
+    assert bag(fired(), ["user_name", "timer_ms"]) == timers
 
 
 def test_interval_join_stream_equals_batch(spark, data_root, tmp_path):
