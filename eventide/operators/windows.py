@@ -175,44 +175,39 @@ def session_counts(df: DataFrame, key: str, ts: str, gap: str | int, bits: int =
 
 
 def sessions(df: DataFrame, key: str, ts: str, gap: str | int, order: str = "seq",
-             path_col: str | None = None, path_len: int = 20, bits: int = 16) -> DataFrame:
+             path_col: str | None = None, path_len: int = 20) -> DataFrame:
     """One row per session: ``key, session_start, session_end, clicks`` and,
     with ``path_col``, ``path``: that column for the first ``path_len`` rows in
     time order, then ``order`` (nulls kept). ``session_end`` is the last time
     plus the gap.
 
-    Session bounds come from :func:`session_counts`. For a path, each row is
-    placed in its session by an equi-join on ``(key, time bucket of 2**bits
-    ms)`` (sessions are expanded over the buckets they span and never overlap),
-    and ``row_number`` keeps the first rows of each session; Spark applies that
-    limit in every task before the shuffle, so a long session is never
-    gathered whole.
+    Session bounds come from :func:`session_counts`. For a path, each pane of one
+    gap's width gives its first ``path_len`` rows only, which Spark cuts in every task
+    before the shuffle. A pane lies in one session, so rows find theirs by an
+    equi-join on key and pane, and a long session is never gathered whole.
     """
     gap_ms = parse_duration_ms(gap)
     bounds = session_counts(df, key, ts, gap_ms)
     if not path_col:
         return bounds
-    spans = bounds.select(
-        F.col(key).alias("__k"), epoch_ms("session_start").alias("__s"),
-        (epoch_ms("session_end") - gap_ms).alias("__l"))
-    spans = spans.withColumn("__b", F.explode(F.sequence(F.shiftright("__s", bits),
-                                                         F.shiftright("__l", bits))))
+    found = [key, "session_start", "session_end", "clicks"]
+
+    def pane(ms: Column) -> Column:
+        return F.floor(ms / gap_ms)
+
+    spans = bounds.withColumn("__pane", F.explode(F.sequence(
+        pane(epoch_ms("session_start")), pane(epoch_ms("session_end") - gap_ms))))
+    in_pane = Window.partitionBy(key, "__pane").orderBy("__ms", order)
+    in_session = Window.partitionBy(*found).orderBy("__ms", order)
     rows = (df.where(F.col(ts).isNotNull())
-            .select(key, order, path_col, epoch_ms(ts).alias("__ms"))
-            .withColumn("__b", F.shiftright("__ms", bits)))
-    placed = rows.join(spans, (rows[key] == spans["__k"]) & (rows["__b"] == spans["__b"])
-                       & (rows["__ms"] >= spans["__s"]) & (rows["__ms"] <= spans["__l"]))
-    first = Window.partitionBy(key, "__s").orderBy("__ms", order)
-    head = (placed.select(key, "__s", "__ms", order, path_col)
-            .withColumn("__p", F.row_number().over(first))
-            .where(F.col("__p") <= path_len)
-            .groupBy(key, "__s")
-            .agg(F.array_sort(F.collect_list(F.struct("__p", F.col(path_col).alias("__v")))).alias("__path"))
-            .select(F.col(key).alias("__pk"), "__s",
-                    F.transform("__path", lambda e: e["__v"]).alias("path")))
-    out = bounds.join(head, (bounds[key] == head["__pk"])
-                      & (epoch_ms(bounds["session_start"]) == head["__s"]), "left")
-    return out.select(key, "session_start", "session_end", "clicks", "path")
+            .select(key, F.col(order), F.col(path_col).alias("__v"), epoch_ms(ts).alias("__ms"))
+            .withColumn("__pane", pane(F.col("__ms")))
+            .withColumn("__p", F.row_number().over(in_pane)).where(F.col("__p") <= path_len))
+    return (rows.join(spans, [key, "__pane"])
+            .withColumn("__p", F.row_number().over(in_session)).where(F.col("__p") <= path_len)
+            .groupBy(*found)
+            .agg(F.transform(F.array_sort(F.collect_list(F.struct("__p", "__v"))),
+                             lambda e: e["__v"]).alias("path")))
 
 
 def numbered(df: DataFrame, key: str, order: str = "seq", out: str = "k") -> DataFrame:
