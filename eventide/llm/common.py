@@ -123,13 +123,25 @@ def text_key() -> F.Column:
     return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
+def row_key() -> F.Column:
+    """What names a row of documents: its id and its text's hash in one struct.
+
+    Structs are equal when their fields are, nulls included, so rows without an id
+    can be grouped and joined like all others.
+    """
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"))
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Whole rows as ``row`` beside their ``key``, so that no column of theirs can clash with another name."""
+    return docs.select(F.struct("*").alias("row"), row_key().alias("key"))
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` named by ``kept`` (unique pairs of ``doc_id`` and ``text_key``), one for each pair."""
-    names = kept.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    first = F.row_number().over(W.partitionBy("_id", "_key").orderBy("_key"))
-    return (docs.withColumn("_text_key", text_key())
-            .join(names, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")))
-            .withColumn("_first", first).where("_first = 1").select(*docs.columns))
+    first = F.row_number().over(W.partitionBy("key").orderBy("key"))
+    return (keyed_rows(docs).join(kept.select(F.struct("doc_id", "text_key").alias("key")), "key")
+            .withColumn("first", first).where("first = 1").select("row.*"))
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:

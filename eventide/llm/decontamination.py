@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventide.session import materialize
 
-from .common import SHINGLE_WORDS, small_side, text_key
+from .common import SHINGLE_WORDS, keyed_rows, row_key, small_side
 
 SIMILARITY = 0.8
 BLOCKS = 8
@@ -70,19 +70,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     weights = items.groupBy("shingle").agg((F.log1p(F.lit(float(n_items)) / F.count_distinct("item_id"))).alias("weight"))
     rare = F.lit(1.0) * F.log1p(F.lit(float(n_items)))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key().alias("text_key"),
-                        plain_words(F.coalesce("text", F.lit(""))).alias("words"))
+    texts = docs.select(row_key().alias("key"), plain_words(F.coalesce("text", F.lit(""))).alias("words"))
     places = small_side(items.select("shingle", "place", "n_words").distinct())
-    spotted = texts.select("doc_id", "text_key", F.size("words").alias("size"),
+    spotted = texts.select("key", F.size("words").alias("size"),
                            F.posexplode(word_shingles(F.col("words"))).alias("at", "shingle")).join(places, "shingle")
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("size") - F.col("n_words")))
-    windows = materialize(spotted.select("doc_id", "text_key", start.alias("start_word"), "n_words").distinct())
+    windows = materialize(spotted.select("key", start.alias("start_word"), "n_words").distinct())
 
-    window = ["doc_id", "text_key", "start_word", "n_words"]
-    by_text = windows.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start_word", "n_words")).alias("windows"))
-    inside = (texts.join(small_side(by_text), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
-              .select("doc_id", "text_key", word_shingles(F.col("words")).alias("all"), F.explode("windows").alias("w"))
-              .select("doc_id", "text_key", "w.*", F.explode(F.slice("all", F.col("w.start_word") + 1, F.col("w.n_words") - SHINGLE_WORDS + 1)).alias("shingle"))
+    window = ["key", "start_word", "n_words"]
+    by_text = windows.groupBy("key").agg(F.collect_set(F.struct("start_word", "n_words")).alias("windows"))
+    inside = (texts.join(small_side(by_text), "key").dropDuplicates(["key"])
+              .select("key", word_shingles(F.col("words")).alias("all"), F.explode("windows").alias("w"))
+              .select("key", "w.*", F.explode(F.slice("all", F.col("w.start_word") + 1, F.col("w.n_words") - SHINGLE_WORDS + 1)).alias("shingle"))
               .groupBy(*window, "shingle").count().join(small_side(weights), "shingle", "left")
               .withColumn("weight", F.coalesce("weight", rare)).withColumn("mass", F.col("count") * F.col("weight")))
     inside = materialize(inside)
@@ -107,12 +106,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     ratio = F.col("common") / (F.col("total") + F.col("item_total") - F.col("common"))
     best = F.max_by(F.struct("start_word", "n_words", "distance", "similarity"), F.struct("similarity", -F.col("start_word"))).alias("best")
     return (shared.withColumn("similarity", ratio).where(F.col("similarity") >= similarity - 1e-9)
-            .groupBy("doc_id", "item_id", "text_key").agg(best).select("doc_id", "item_id", "best.*", "text_key"))
+            .groupBy("key", "item_id").agg(best).select("key.doc_id", "item_id", "best.*", "key.text_key"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item, columns unchanged."""
-    leaks = find_leaks(docs, benchmark, similarity).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return (docs.withColumn("_text_key", text_key())
-            .join(small_side(materialize(leaks)), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_anti")
-            .select(*docs.columns))
+    leaks = find_leaks(docs, benchmark, similarity).select(F.struct("doc_id", "text_key").alias("key")).distinct()
+    return keyed_rows(docs).join(small_side(materialize(leaks)), "key", "left_anti").select("row.*")

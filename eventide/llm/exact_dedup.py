@@ -30,6 +30,10 @@ INDEX_SCHEMA = ("bucket int, fingerprints binary, slots binary, digests array<bi
                 "copies array<long>, best_id array<long>, best_chars array<long>")
 
 
+def _rank(doc_id: int | None, chars: int) -> tuple[int, bool, int]:
+    return -chars, doc_id is None, doc_id or 0
+
+
 class CuckooIndex:
     """A cuckoo filter over digests whose slots also name the stored digest."""
 
@@ -78,13 +82,13 @@ class CuckooIndex:
                     return True
         return False
 
-    def insert(self, digest: bytes, copies: int, doc_id: int, chars: int) -> None:
-        """Count copies of a digest and keep its best row: most characters, then smallest id."""
+    def insert(self, digest: bytes, copies: int, doc_id: int | None, chars: int) -> None:
+        """Count copies of a digest and keep its best row: most characters, then smallest id, null last."""
         slot = self.find(digest)
         if slot >= 0:
             value = self.values[self.slots[slot]]
             value[0] += copies
-            if (-chars, doc_id) < (-value[2], value[1]):
+            if _rank(doc_id, chars) < _rank(*value[1:]):
                 value[1:] = [doc_id, chars]
             return
         self.digests.append(digest)
@@ -228,13 +232,13 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
     Rows are copies when their texts are equal without ASCII blanks (null counts
     as empty). The row with most characters, then the smallest id, stays; of
-    repeated rows with that id all are marked as kept.
+    repeated rows with that id all are marked as kept. Rows without an id come last.
     """
     rows = materialize(digest_rows(docs))
     groups = contents(materialize(insert(rows)))
     return rows.join(groups, "digest").select(
         "doc_id", F.col("best_id").alias("keep_id"), F.col("copies").alias("group_size"),
-        ((F.col("doc_id") == F.col("best_id")) & (F.col("chars") == F.col("best_chars"))).alias("kept"),
+        (F.col("doc_id").eqNullSafe(F.col("best_id")) & (F.col("chars") == F.col("best_chars"))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"), "text_key")
 
 

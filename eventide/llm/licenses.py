@@ -78,11 +78,11 @@ def file_licences(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     several licence files takes the most similar, then the first by name. Files
     without a path cannot inherit; null and empty texts have no notice.
     """
-    rows = files.select(F.col("doc_id").cast("long").alias("doc_id"), "path", "text")
+    rows = files.select(F.col("doc_id").cast("long").alias("doc_id"), "path", "text", F.xxhash64("doc_id", "path", "text").alias("key"))
     lines = rows.where(F.lower("text").rlike(NOTICE_WORDS)).select(
-        F.xxhash64("doc_id", "path").alias("key"), F.explode(F.split("text", r"[\r\n]+")).alias("line")).where(F.lower("line").rlike(NOTICE_WORDS))
+        "key", F.explode(F.split("text", r"[\r\n]+")).alias("line")).where(F.lower("line").rlike(NOTICE_WORDS))
     own = materialize(notice_licences(lines, similarity))
-    placed = materialize(rows.select("doc_id", "path", F.xxhash64("doc_id", "path").alias("key"), _directory(F.col("path")).alias("directory"))
+    placed = materialize(rows.select("doc_id", "path", "key", _directory(F.col("path")).alias("directory"))
                          .join(small_side(own), "key", "left"))
     name = F.regexp_extract("path", "[^/]*$", 0)
     granting = (placed.where(F.col("licence").isNotNull() & name.rlike(LICENCE_FILE)).groupBy(F.col("directory").alias("from_directory"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventide.session import materialize
 
-from .common import Words, components, keep_rows, mix, slices, small_side, text_key, whole_groups
+from .common import Words, components, keep_rows, mix, row_key, slices, small_side, text_key, whole_groups
 
 SIMILARITY = 0.8
 TREES = 12
@@ -114,7 +114,7 @@ def _label_table(column: pa.ChunkedArray) -> np.ndarray:
 def similar_sets(docs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Verified links between shingle sets: ``set_id``, ``links`` (documents) and ``root``, one row per group with links.
 
-    ``sets`` has ``set_id``, ``copies``, ``labels`` and the ``doc_id`` and ``text_key`` of one document for each set.
+    ``sets`` has ``set_id``, ``copies``, ``labels`` and the ``key`` (see ``row_key``) of one document for each set.
     """
     levels = prefix_levels(similarity)
     label = F.conv(F.hex(F.substring("labels", F.col("tree") * 8 + 1, F.lit(8))), 16, 10).cast("long")
@@ -142,7 +142,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, similarity: float = SIMILARIT
                 .mapInArrow(promising, "set_id long, tree int, block int, cell long")
                 .groupBy("set_id").agg(F.collect_list(F.struct("cell", "tree", "block")).alias("meetings")))
     wanted = materialize(meetings.join(sets, "set_id"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), text_key().alias("text_key"))
+    texts = docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +151,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, similarity: float = SIMILARIT
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names[:-1]), pa.array(packed, pa.binary())], names)
 
     names = ["set_id", "copies", "labels", "meetings", "shingles"]
-    members = (texts.join(small_side(wanted), ["doc_id", "text_key"])
+    members = (texts.join(small_side(wanted), "key")
                .select("set_id", "copies", "labels", "meetings", "text")
                .mapInArrow(shingled, "set_id long, copies long, labels binary, "
                                      "meetings array<struct<cell:long,tree:int,block:int>>, shingles binary")
@@ -212,14 +212,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     to a row, copies included. A class is a connected set of links, named by its
     smallest ``doc_id``. Texts under five words have one shingle made of all their
     words; null, empty and blank texts have no links and are classes of their own.
+    A class in which no row has an id has a null ``class_id``.
     """
     labelled = materialize(forest_labels(docs))
     sets = materialize(labelled.where("set_id is not null").groupBy("set_id").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "labels")).alias("one")).select("set_id", "copies", "one.*"))
+        F.count("*").alias("copies"), F.min(F.struct(F.col("doc_id").isNull(), F.struct("doc_id", "text_key").alias("key"), "labels")).alias("one"))
+        .select("set_id", "copies", "one.key", "one.labels"))
     found = materialize(similar_sets(docs, sets, similarity))
     roots = components(found.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-    classed = (sets.select("set_id", "copies", F.col("doc_id").alias("first_id")).join(links, "set_id", "left")
+    classed = (sets.select("set_id", "copies", F.col("key.doc_id").alias("first_id")).join(links, "set_id", "left")
                .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("root", F.coalesce("root", "set_id")))
     named = classed.groupBy("root").agg(F.min("first_id").alias("class_id"))
@@ -229,6 +231,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one row of each class of near duplicates (its smallest id), columns unchanged."""
-    first = F.min(F.struct("doc_id", "text_key")).alias("first")
-    return keep_rows(docs, near_duplicates(docs, similarity).groupBy("class_id").agg(first).select("first.*"))
+    """``docs`` with one row of each class of near duplicates (its smallest id), columns unchanged.
+
+    Of rows in classes without any id, only those with the same text are dropped.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    unnamed = F.when(F.col("class_id").isNull(), F.col("text_key")).alias("unnamed")
+    return keep_rows(docs, near_duplicates(docs, similarity).groupBy("class_id", unnamed).agg(first).select("first.doc_id", "first.text_key"))

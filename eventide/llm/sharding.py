@@ -75,15 +75,16 @@ def histogram_sort(rows: DataFrame, shards: int, key: str, weight: str, run_by:
     shard consists of runs sorted by ``key``, each small enough for one task;
     ``run_by`` (an id) deals a shard's rows to its runs. Equal keys are never
     split. Empty tables give no rows. ``rows`` is read several times, so pass a
-    written table where it is dear to compute. Columns named ``shard``, ``run``
-    or ``slot`` are replaced.
+    written table where it is dear to compute. Columns named ``shard`` or ``slot``
+    are replaced.
     """
     splitters = find_splitters(rows, shards, key, weight, tolerance)
     runs = 1 + rows.count() // (shards * run_rows)
     shard = sum((F.when(F.col(key) >= s, 1).otherwise(0) for s in splitters), F.lit(0)).cast("int")
-    placed = rows.withColumn("shard", shard).withColumn("run", F.pmod(F.hash(run_by), F.lit(runs)))
+    others = F.struct(*(c for c in rows.columns if c not in ("shard", "slot"))).alias("row")
+    placed = rows.select(others, shard.alias("shard"), F.pmod(F.hash(run_by), F.lit(runs)).alias("run"))
     before = (placed.groupBy("shard", "run").agg(F.count("*").alias("n"))
               .select("shard", "run", (F.sum("n").over(W.partitionBy("shard").orderBy("run")) - F.col("n")).alias("before")))
-    rank = F.row_number().over(W.partitionBy("shard", "run").orderBy(key, run_by))
+    rank = F.row_number().over(W.partitionBy("shard", "run").orderBy(F.col("row")[key], F.col("row")[run_by]))
     return (placed.withColumn("rank", rank).join(before, ["shard", "run"])
-            .withColumn("slot", F.col("before") + F.col("rank") - 1).drop("before", "rank", "run"))
+            .select("row.*", "shard", (F.col("before") + F.col("rank") - 1).alias("slot")))

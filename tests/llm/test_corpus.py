@@ -47,6 +47,31 @@ def empty(spark):
     return table(spark, [])
 
 
+@pytest.fixture(scope="module")
+def unnamed(spark):
+    """Rows without an id, and columns named like those that the operators make."""
+    text = " ".join(prose(1, 120))
+    texts = [(None, text), (None, text + " end"), (3, text + " other"), (None, None), (5, None), (6, ""), (None, text), (8, text)]
+    return spark.createDataFrame([(i, t, "r", 1, 2, 3, "b", 4) for i, t in texts],
+                                 "doc_id long, text string, row string, key int, first int, text_key int, before string, rank int").cache()
+
+
+def test_rows_without_an_id_are_compared_like_others(unnamed):
+    groups = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_groups(unnamed).collect()}
+    assert groups == {(8, 8, 3, True), (None, 8, 3, False), (None, None, 1, True), (3, 3, 1, True),
+                      (5, 5, 3, True), (6, 5, 3, False), (None, 5, 3, False)}
+    near = {(r.doc_id, r.class_id, r.n_links) for r in ngram_join.near_duplicates(unnamed).collect()}
+    assert near == {(None, 3, 4), (3, 3, 4), (8, 3, 4), (None, None, 0), (5, 5, 0), (6, 6, 0)}
+    benchmark = unnamed.sparkSession.createDataFrame([(1, " ".join(prose(1, 120)[10:60]))], "item_id long, text string")
+    for kept, ids in ((exact_dedup.drop_copies(unnamed), [None, 3, 5, 8]), (ngram_join.drop_near_duplicates(unnamed), [None, 3, 5, 6]),
+                      (decontamination.drop_leaks(unnamed, benchmark), [None, 5, 6])):
+        assert kept.columns == unnamed.columns and {tuple(r)[2:] for r in kept.collect()} == {("r", 1, 2, 3, "b", 4)}
+        assert sorted((r.doc_id for r in kept.collect()), key=lambda i: i or 0) == ids
+    keyed = unnamed.withColumn("order_key", sharding.copy_order_key(unnamed.text, unnamed.doc_id))
+    placed = sharding.histogram_sort(keyed, 2, "order_key", "rank", "doc_id")
+    assert placed.columns == [*keyed.columns, "shard", "slot"] and placed.count() == 8
+
+
 def test_exact_groups_match_a_dictionary(odd, empty):
     rows = [(r.doc_id, r.text or "") for r in odd.collect()]
     groups = {}
@@ -217,8 +242,10 @@ def test_repeated_passages(spark, odd, empty):
 
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License.\nmore"), (2, "a/b/c/x.py", None), (3, "a/b/COPYING", "GNU General Public License Version 3, 29 June 2007"),
-             (4, "a/b/c/y.py", "# LICENSED under CC BY-NC 4.0!"), (5, "z.py", "a permission slip for the licence plate"), (6, None, ""), (7, "a/x.py", "x")]
+             (4, "a/b/c/y.py", "# LICENSED under CC BY-NC 4.0!"), (5, "z.py", "a permission slip for the licence plate"), (6, None, ""), (7, "a/x.py", "x"),
+             (None, None, "Released under the MIT License."), (None, None, "no notice")]
     found = licenses.file_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()
-    assert {r.doc_id: (r.licence, r.origin, r.from_directory) for r in found} == {
+    assert sorted(r.origin for r in found if r.doc_id is None) == ["none", "own"]
+    assert {r.doc_id: (r.licence, r.origin, r.from_directory) for r in found if r.doc_id} == {
         1: ("MIT", "own", None), 2: ("GPL-3.0", "inherited", "a/b"), 3: ("GPL-3.0", "own", None), 4: ("CC-BY-NC-4.0", "own", None),
         5: (None, "none", None), 6: (None, "none", None), 7: ("MIT", "inherited", "a")}
