@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -249,3 +250,30 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     assert {r.doc_id: (r.licence, r.origin, r.from_directory) for r in found if r.doc_id} == {
         1: ("MIT", "own", None), 2: ("GPL-3.0", "inherited", "a/b"), 3: ("GPL-3.0", "own", None), 4: ("CC-BY-NC-4.0", "own", None),
         5: (None, "none", None), 6: (None, "none", None), 7: ("MIT", "inherited", "a")}
+
+
+def test_licence_texts_and_headers_are_compared_as_a_whole(spark):
+    full = {p.stem: p.read_text() for p in (Path(licenses.__file__).parent / "licence_texts").glob("*.txt")}
+    owner = "Copyright 2020 Doe. All rights reserved.\n\n"  # a made-up owner
+    gnu = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU General Public License for more details.
+"""
+    mozilla = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */
+"""
+    code = "\n" + " ".join(prose(5, 400))
+    cases = [(name, text) for name, text in full.items()] + [
+        ("BSD-3-Clause", owner + full["BSD-3-Clause"]), ("MIT", code + owner + " ".join(full["MIT"].split()) + code),
+        ("GPL-3.0", gnu + code), ("GPL-2.0", gnu.replace("version 3", "version 2") + code), ("MPL-2.0", mozilla + code),
+        ("GPL-3.0", full["GPL-3.0"][:3000]), ("Proprietary", owner + code), (None, "permission to copy the license plate" + code)]
+    rows = spark.createDataFrame([(i, f"{i}/x", text) for i, (_, text) in enumerate(cases)], "doc_id long, path string, text string")
+    found = {r.doc_id: r.licence for r in licenses.file_licences(rows).collect()}
+    assert [(name, found[i]) for i, (name, _) in enumerate(cases)] == [(name, name) for name, _ in cases]
