@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -85,12 +85,11 @@ def _worker_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_TEXT,
-                 with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
     """Cut each document's ids, closed by ``end``, into pieces of at most ``capacity`` tokens.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids_crc32``, and the
-    ids themselves if asked for. A null text counts as empty and has the closing
+    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``, the ids as
+    little-endian 32-bit bytes. A null text counts as empty and has the closing
     token only. Only documents longer than ``capacity`` are cut.
     """
     closing = np.array([end], "<u4").tobytes()
@@ -104,15 +103,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
                     ids = encode(text) + closing
                     for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                         piece = ids[at:at + 4 * capacity]
-                        rows.append((doc_id, k, at // 4, len(piece) // 4, zlib.crc32(piece),
-                                     *([np.frombuffer(piece, "<i4")] if with_ids else [])))
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+                        rows.append((doc_id, k, at // 4, len(piece) // 4, piece))
+                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
                 columns = [pa.array(list(c), kind) for c, kind in zip(zip(*rows), kinds)]
-                yield pa.RecordBatch.from_arrays(columns, names[:len(columns)])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(cut, schema)
+    return (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+            .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary"))
 
 
 def fullest(pool: dict[int, int], room: int) -> dict[int, int]:
@@ -165,31 +162,47 @@ def minimum_slack_bins(lengths: list[int], capacity: int = CAPACITY) -> list[lis
     return bins
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, block_pieces: int = BLOCK_PIECES) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` (gapless from 0) to pieces of 1 to ``capacity`` tokens."""
+def fill_sequences(pieces: DataFrame, capacity: int = CAPACITY, block_pieces: int = BLOCK_PIECES) -> DataFrame:
+    """Join pieces of 1 to ``capacity`` tokens into sequences of at most ``capacity``.
+
+    Returns ``sequence_id``, ``ids`` (as bytes, like those of the pieces) and ``pieces``, an
+    array with ``doc_id``, ``piece``, ``start``, ``length`` and ``offset`` (gapless from 0) in order.
+    """
     blocks = 1 + pieces.count() // block_pieces
 
     def pack(key: tuple, block: pa.Table) -> pa.Table:
-        lengths = block.column("length").to_numpy()
-        sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-        for b, members in enumerate(minimum_slack_bins(lengths.tolist(), capacity)):
-            sequence[members] = (key[0].as_py() << 32) + b
-            offset[members] = np.cumsum(lengths[members]) - lengths[members]
-        return block.drop_columns(["block"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        names = ["doc_id", "piece", "start", "length"]
+        ids, rows = block.column("ids").to_pylist(), list(zip(*(block.column(name).to_pylist() for name in names)))
+        sequences, parts = [], []
+        for members in minimum_slack_bins(block.column("length").to_pylist(), capacity):
+            sequences.append(b"".join(ids[i] for i in members))
+            offsets = accumulate((rows[i][3] for i in members), initial=0)
+            parts.append([dict(zip([*names, "offset"], (*rows[i], at))) for i, at in zip(members, offsets)])
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+        return pa.table({"sequence_id": pa.array((key[0].as_py() << 32) + np.arange(len(parts))), "ids": pa.array(sequences, pa.binary()),
+                         "pieces": pa.array(parts, pa.list_(pa.struct(list(zip([*names, "offset"], kinds)))))})
 
-    kinds = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    return (pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks)))
-            .groupBy("block").applyInArrow(pack, f"{kinds}, sequence_id long, offset long"))
+    return (pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks))).groupBy("block").applyInArrow(
+        pack, "sequence_id long, ids binary, pieces array<struct<doc_id: long, piece: int, start: long, length: long, offset: long>>"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
-    """Where each piece of each document lies in the training sequences. An empty table gives no rows."""
-    return place_pieces(materialize(token_pieces(docs, tokenizer, capacity, end)), capacity)
+    """Where each piece of each document lies in the training sequences, with the checksum of
+    the ids found there. An empty table gives no rows."""
+    sequences = fill_sequences(materialize(token_pieces(docs, tokenizer, capacity, end)), capacity)
+    found = F.col("ids").substr((4 * F.col("p.offset") + 1).cast("int"), (4 * F.col("p.length")).cast("int"))
+    return sequences.select("sequence_id", "ids", F.explode("pieces").alias("p")).select(
+        "p.doc_id", "p.piece", "p.start", "p.length", F.crc32(found).alias("ids_crc32"), "sequence_id", "p.offset")
 
 
 def training_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
-    """The sequences themselves: ``sequence_id``, ``ids`` and the ``doc_ids`` they hold, in order."""
-    placed = place_pieces(materialize(token_pieces(docs, tokenizer, capacity, end, with_ids=True)), capacity)
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return placed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.doc_id").alias("doc_ids"))
+    """The sequences themselves: ``sequence_id``, ``ids``, and the ``doc_ids`` they hold with the ``lengths`` of their pieces, in order."""
+    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.array([np.frombuffer(b, "<i4") for b in batch.column("ids").to_pylist()], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("sequence_id"), ids, batch.column("doc_ids"), batch.column("lengths")],
+                                             ["sequence_id", "ids", "doc_ids", "lengths"])
+
+    sequences = fill_sequences(materialize(token_pieces(docs, tokenizer, capacity, end)), capacity)
+    return (sequences.select("sequence_id", "ids", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths"))
+            .mapInArrow(numbers, "sequence_id long, ids array<int>, doc_ids array<long>, lengths array<long>"))

@@ -17,6 +17,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from eventide.llm import decontamination, exact_dedup, licenses, ngram_join, packing, pii, quality, sharding, substring, toxicity
 from eventide.llm.common import components
 
@@ -125,6 +126,21 @@ def test_pieces_are_the_tokenizers_ids(odd):
     assert sum(len(r.ids) for r in whole) == sum(r.length for r in placed)
 
 
+def test_the_pipeline_ends_with_the_tokens_of_every_document(spark, odd):
+    sequences = dict(corpus_pipeline.STAGES)["packing"](spark, odd, "").collect()
+    encode = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = []
+    for r in sequences:
+        ends = np.cumsum(r.lengths).tolist()
+        assert ends[-1] == len(r.ids) <= 4096
+        pieces += [(doc_id, r.ids[end - n:end]) for doc_id, n, end in zip(r.doc_ids, r.lengths, ends)]
+    expected = []
+    for r in odd.collect():
+        ids = [*encode.encode(r.text or "", add_special_tokens=False).ids, 1]
+        expected += [(r.doc_id, ids[at:at + 4096]) for at in range(0, len(ids), 4096)]
+    assert sorted(pieces) == sorted(expected)
+
+
 def test_fullest_combination_is_the_best_of_all():
     rng = random.Random(4)
     for _ in range(200):
