@@ -23,14 +23,10 @@ def packed_sequences(spark: SparkSession, base_dir: str, tokenizer: str | None =
 def document_shards(spark: SparkSession, base_dir: str, shards: int = 24) -> DataFrame:
     """Deal all documents to shards of near-equal bytes: one row per document."""
     prepare(spark)
-    text = F.col("text")
-    rows = read_documents(spark, base_dir).select(
-        "doc_id", (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
-        sharding.copy_order_key(text, F.col("doc_id")).alias("order_key"))
-    placed = sharding.histogram_sort(materialize(rows), shards, "order_key", "size", "doc_id")
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
-                         F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
+    placed = sharding.shard_documents(read_documents(spark, base_dir), shards)
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return placed.select("doc_id", sharding.text_size(F.col("text")).alias("size"), checksum.alias("text_crc32"), F.lit("bytes").alias("law"),
+                         "shard", F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from eventide.session import materialize
+
 KEY_BITS = 63
 #: Each round splits every interval that still holds a splitter into 2**PROBE_BITS parts.
 PROBE_BITS = 10
 #: Rows of one sorted run of a shard; a shard of more rows has several runs.
 RUN_ROWS = 250_000
+#: The same for rows that carry texts of a few kilobytes.
+TEXT_RUN_ROWS = 40_000
 
 
 def copy_order_key(text: Column, tie: Column) -> Column:
@@ -68,23 +72,43 @@ def find_splitters(rows: DataFrame, shards: int, key: str, weight: str, toleranc
 
 
 def histogram_sort(rows: DataFrame, shards: int, key: str, weight: str, run_by: str,
-                   tolerance: float = 0.002, run_rows: int = RUN_ROWS) -> DataFrame:
+                   tolerance: float = 0.002, run_rows: int = RUN_ROWS, measured: DataFrame | None = None) -> DataFrame:
     """Add ``shard`` and ``slot`` to ``rows``: shards of near-equal ``weight``, slots gapless from 0.
 
     ``key`` is a non-null, non-negative long, ``weight`` a non-null number. A
     shard consists of runs sorted by ``key``, each small enough for one task;
     ``run_by`` (an id) deals a shard's rows to its runs. Equal keys are never
-    split. Empty tables give no rows. ``rows`` is read several times, so pass a
-    written table where it is dear to compute. Columns named ``shard`` or ``slot``
+    split. Empty tables give no rows. ``measured`` is a written table with these three
+    columns of the same rows; all counting reads it, and wide ``rows`` are read once,
+    for the exchange. Without it ``rows`` is read several times. Columns named ``shard`` or ``slot``
     are replaced.
     """
-    splitters = find_splitters(rows, shards, key, weight, tolerance)
-    runs = 1 + rows.count() // (shards * run_rows)
+    counted = rows if measured is None else measured
+    splitters = find_splitters(counted, shards, key, weight, tolerance)
+    runs = 1 + counted.count() // (shards * run_rows)
     shard = sum((F.when(F.col(key) >= s, 1).otherwise(0) for s in splitters), F.lit(0)).cast("int")
     others = F.struct(*(c for c in rows.columns if c not in ("shard", "slot"))).alias("row")
-    placed = rows.select(others, shard.alias("shard"), F.pmod(F.hash(run_by), F.lit(runs)).alias("run"))
-    before = (placed.groupBy("shard", "run").agg(F.count("*").alias("n"))
+    place = [shard.alias("shard"), F.pmod(F.hash(run_by), F.lit(runs)).alias("run")]
+    placed = rows.select(others, *place)
+    before = (counted.select(*place).groupBy("shard", "run").agg(F.count("*").alias("n"))
               .select("shard", "run", (F.sum("n").over(W.partitionBy("shard").orderBy("run")) - F.col("n")).alias("before")))
     rank = F.row_number().over(W.partitionBy("shard", "run").orderBy(F.col("row")[key], F.col("row")[run_by]))
     return (placed.withColumn("rank", rank).join(before, ["shard", "run"])
             .select("row.*", "shard", (F.col("before") + F.col("rank") - 1).alias("slot")))
+
+
+def text_size(text: Column) -> Column:
+    """Bytes that a text takes in a shard, with its length field."""
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long")
+
+
+def shard_documents(docs: DataFrame, shards: int, run_rows: int = TEXT_RUN_ROWS) -> DataFrame:
+    """The whole rows of ``docs``, texts included, with their ``shard`` and ``slot``: shards of near-equal bytes.
+
+    Splitters are found on keys and sizes alone; the texts move once.
+    """
+    document = F.struct(*(c for c in docs.columns if c not in ("shard", "slot"))).alias("document")
+    rows = docs.select(document, F.col("doc_id").alias("id"), copy_order_key(F.col("text"), F.col("doc_id")).alias("order_key"))
+    measured = materialize(rows.select("id", "order_key", text_size(F.col("document.text")).alias("size")))
+    return (histogram_sort(rows, shards, "order_key", "size", "id", run_rows=run_rows, measured=measured)
+            .select("document.*", "shard", "slot"))

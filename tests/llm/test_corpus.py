@@ -160,6 +160,15 @@ def test_shards_have_equal_weight_despite_a_large_group_of_copies(spark, empty):
     assert sharding.histogram_sort(keyed.limit(0), 7, "order_key", "size", "doc_id").count() == 0
 
 
+def test_whole_documents_reach_their_shards(odd, empty):
+    placed = sharding.shard_documents(odd, 3, run_rows=2)
+    assert placed.columns == [*odd.columns, "shard", "slot"]
+    assert sorted(map(str, placed.drop("shard", "slot").collect())) == sorted(map(str, odd.collect()))
+    slots = placed.toPandas().groupby("shard")["slot"]
+    assert all(sorted(g) == list(range(len(g))) for _, g in slots)
+    assert sharding.shard_documents(empty, 3).count() == 0
+
+
 def test_toxicity_on_unseen_rows(spark, odd, empty):
     insults = ["zorblax", "quixnod", "vrumpet"]
     texts = [(i, " ".join(prose(i, 60) + (random.Random(i).choices(insults, k=3) if i % 5 == 0 else []))) for i in range(400)]
