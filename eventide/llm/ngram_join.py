@@ -1,8 +1,8 @@
-"""Similarity join on word shingles with an LSH forest and exact verification.
+"""Similarity join on word shingles with min-hash bands and exact verification.
 
 Every text gets one label per tree, a row of min-hashes. Texts whose labels share a
-prefix meet in a bucket of that tree's sorted prefix trie; the prefix is shortened
-step by step until pairs at the wanted similarity meet often enough. Pairs that meet
+prefix meet in a bucket of that tree; the prefix has one length for all, the longest with
+which pairs at the wanted similarity meet often enough. Pairs that meet
 are compared on their whole labels first and then exactly on their shingle sets.
 
 Large buckets are cut into blocks, and every pair of blocks is a group of its own, so
