@@ -3,6 +3,7 @@ checked broadcasts and connected components."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,6 +111,16 @@ def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch
             yield batch.slice(a, b - a)
 
 
+def release_memory() -> None:
+    """Hand free memory back to the system. Spark reuses Python workers, and without this an
+    idle one keeps what its largest task took."""
+    _powers.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if a count shows that it has at most ``limit`` rows.
 

@@ -7,17 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import materialize, prepare, table_path
+from eventide.session import materialize, new_output_dir, prepare, table_path
 
-from . import decontamination, exact_dedup, ngram_join, packing, pii, quality, sharding, substring, toxicity
+from . import centroids, decontamination, exact_dedup, ngram_join, packing, pii, quality, sharding, substring, token_files, toxicity
 from .common import read_documents
 
 
+def _tokenizer(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Place every document in sequences of 4096 tokens: one row per piece."""
     prepare(spark)
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(read_documents(spark, base_dir), path)
+    return packing.pack_documents(read_documents(spark, base_dir), _tokenizer(tokenizer))
 
 
 def document_shards(spark: SparkSession, base_dir: str, shards: int = 24) -> DataFrame:
@@ -71,3 +74,17 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     prepare(spark)
     return substring.repeated_passages(read_documents(spark, base_dir))
+
+
+def stored_tokens(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as compressed token files, read them back and list what they hold."""
+    path = new_output_dir(prepare(spark), "token_files")
+    token_files.write_token_files(read_documents(spark, base_dir), path, _tokenizer(tokenizer))
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every embedding, of 16 after three rounds."""
+    prepare(spark)
+    return centroids.cluster_report(spark.read.parquet(table_path(base_dir, "embeddings")))
