@@ -302,3 +302,19 @@ def test_licence_texts_and_headers_are_compared_as_a_whole(spark):
     rows = spark.createDataFrame([(i, f"{i}/x", text) for i, (_, text) in enumerate(cases)], "doc_id long, path string, text string")
     found = {r.doc_id: r.licence for r in licenses.file_licences(rows).collect()}
     assert [(name, found[i]) for i, (name, _) in enumerate(cases)] == [(name, name) for name, _ in cases]
+
+
+@pytest.mark.parametrize("length, others", [(50, 0), (50, 40), (60, 40), (50, 200)])
+def test_passages_are_found_among_documents_with_a_part_of_them(spark, length, others):
+    """Every pair shares a passage of which 40 words also stand in other documents."""
+    texts = []
+    for pair in range(60):
+        shared, a = prose(9000 + pair, length), random.Random(pair).randrange(length - 39)
+        for k in range(2 + others):
+            seed = 10_000 + 1000 * pair + k
+            texts.append((len(texts), " ".join(prose(seed, 30) + (shared if k < 2 else shared[a:a + 40]) + prose(-seed, 30))))
+    ids = list(range(len(texts)))
+    random.Random(length + others).shuffle(ids)
+    found = {frozenset((r.doc_id, r.other_id)) for r in substring.repeated_passages(table(spark, [(ids[i], t) for i, t in texts])).collect()}
+    wanted = {frozenset((ids[i], ids[i + 1])) for i in range(0, len(texts), 2 + others)}
+    assert len(wanted & found) == 60
