@@ -27,8 +27,11 @@ from ..operators.transforms import parse_click_log, route, tokens
 from ..operators.windows import url_views, window_counts, with_bounds_ms
 from ..session import prepare
 from ..sources.tables import read_table_stream
+from . import keyed_state
 
 BATCH_COL = "batch_id"
+#: A token's place in the stream is its line's number times two to this, plus its position in the line.
+LINE_BITS = 20
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, **writer_opts):
@@ -478,3 +481,48 @@ def read_leader(spark: SparkSession, out: str) -> DataFrame:
     rows = spark.read.schema(T.StructType(list(LEADER.fields)
                                           + [T.StructField(BATCH_COL, T.LongType())])).parquet(out)
     return rows.orderBy(F.desc(BATCH_COL)).limit(1).drop(BATCH_COL)
+
+
+def _append(rows: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    return _start(rows, checkpoint, trigger, format="parquet", option=("path", out), outputMode="append").start()
+
+
+def record_trace_stream(spark: SparkSession, landing: str, disorder: int, out: str, checkpoint: str,
+                        trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """After every student record, its id's previous age, sums, extremes and whether the age was sent
+    before (:class:`.keyed_state.RecordTrace`). Records may land up to ``disorder`` positions late."""
+    students = read_table_stream(spark, landing, "student_records", max_files_per_trigger)
+    return _append(keyed_state.in_order(students, "id", keyed_state.RecordTrace(), disorder), out, checkpoint, trigger)
+
+
+def word_trace_stream(spark: SparkSession, landing: str, disorder: int, out: str, checkpoint: str,
+                      trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """After every token, how often its word has occurred so far. Lines may land up to ``disorder`` lines late."""
+    lines = read_table_stream(spark, landing, "text_lines", max_files_per_trigger)
+    placed = tokens(lines, keep=("line_id",)).withColumn("seq", F.shiftleft("line_id", LINE_BITS) + F.col("pos"))
+    return _append(keyed_state.in_order(placed, "word", keyed_state.Occurrences(), disorder << LINE_BITS), out, checkpoint, trigger)
+
+
+def count_windows_stream(spark: SparkSession, landing: str, size: int, slide: int, disorder: int, out: str, checkpoint: str,
+                         trigger: dict | None = None, whole: bool = False, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """After every ``slide``-th click of a user, a result over the last ``size`` (:class:`.keyed_state.CountWindows`)."""
+    clicks = read_table_stream(spark, landing, "click_events", max_files_per_trigger)
+    return _append(keyed_state.in_order(clicks, "user_name", keyed_state.CountWindows(size, slide, whole), disorder), out, checkpoint, trigger)
+
+
+def user_sessions_stream(spark: SparkSession, landing: str, gap: str, delay: str, out: str, checkpoint: str,
+                         trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """One row per user session, written when the watermark (``delay`` of disorder) has passed its end.
+
+    Open sessions are kept as intervals in Spark's state, which joins two of them when a late
+    click closes the gap. Clicks exactly ``gap`` apart share a session, so Spark's gap, at which
+    sessions part, is a microsecond longer.
+    """
+    gap_us = parse_duration_ms(gap) * 1000
+    clicks = (read_table_stream(spark, landing, "click_events", max_files_per_trigger)
+              .where(F.col("ts").isNotNull()).withWatermark("ts", delay))
+    sessions = (clicks.groupBy("user_name", F.session_window("ts", f"{gap_us + 1} microseconds").alias("s"))
+                .agg(F.count(F.lit(1)).alias("clicks"))
+                .select("user_name", F.col("s.start").alias("session_start"),
+                        (F.col("s.end") - F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "clicks"))
+    return _append(sessions, out, checkpoint, trigger)
