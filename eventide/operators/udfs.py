@@ -124,6 +124,20 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]],
     return df.mapInPandas(run, schema)
 
 
+@F.udtf(returnType="pos int, value string")
+class FieldRows:
+    """A table function: one row per argument, with its place and its text (``null`` for null)."""
+
+    def eval(self, *fields: object) -> Iterator[tuple[int, str]]:
+        for i, field in enumerate(fields):
+            yield i, "null" if field is None else str(field)
+
+
+def register_table_functions(spark: SparkSession) -> None:
+    """Make ``field_rows(a, b, ...)`` callable in SQL, as in ``FROM t, LATERAL field_rows(t.a, t.b)``."""
+    spark.udtf.register("field_rows", FieldRows)
+
+
 class RichFunction(Protocol):
     def open(self, partition_id: int, attempt: int) -> None: ...
     def map(self, batch: pd.DataFrame) -> pd.DataFrame: ...

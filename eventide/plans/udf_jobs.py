@@ -162,3 +162,10 @@ def udf_keyed_process(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = marked.select("seq", "user_name", epoch_ms("ts").alias("ts_ms"), "wm_ms")
     schema = "user_name string, idle_at_ms long, clicks long"
     return keyed_process(rows, "user_name", ["seq"], InactivityAlerts, schema, watermark="wm_ms")
+
+
+def student_fields_lateral(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each student as three rows: id, name and age as text, by a table function called from SQL."""
+    udfs.register_table_functions(spark)
+    students = read_table(spark, base_dir, "student_records")
+    return spark.sql("SELECT s.seq, f.pos, f.value FROM {students} s, LATERAL field_rows(s.id, s.name, s.age) f", students=students)
