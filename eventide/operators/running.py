@@ -79,14 +79,32 @@ def previous_value(df: DataFrame, key: str, col: str, order: str = "seq",
 
 
 def values_so_far(df: DataFrame, key: str, col: str, order: str = "seq",
-                  out: str = "values") -> DataFrame:
-    """All non-null values of the key's rows so far, in order.
+                  out: str = "values", max_items: int | None = None, chunk: int = 512) -> DataFrame:
+    """All non-null values of the key's rows so far, in order; with ``max_items`` the last ones only.
 
-    The output itself grows with the square of a key's row count, so this uses
-    a plain keyed window: no split of a key can make the result smaller.
+    A key's rows are cut into chunks of ``chunk``. Rows take the values of earlier chunks
+    from a list that is built once for their chunk and add those of their own, so a key that
+    holds a large share of all rows spreads over many tasks. Without ``max_items`` the output
+    itself grows with the square of a key's row count.
     """
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(out, F.collect_list(col).over(w))
+    counted = running(df, order, {"__n": ("sum", F.when(F.col(col).isNotNull(), 1).otherwise(0))}, keys=[key])
+    placed = counted.withColumn("__c", F.floor(F.greatest(F.col("__n") - 1, F.lit(0)) / chunk))
+    own = F.collect_list(col).over(Window.partitionBy(key, "__c").orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    lists = (placed.where(F.col(col).isNotNull()).groupBy(F.col(key).alias("__key"), F.col("__c").alias("from"))
+             .agg(F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(col).alias("v")))).alias("l"))
+             .withColumn("last", F.max("from").over(Window.partitionBy("__key"))))
+    if max_items is not None:  # a full chunk is of no use to those far behind it
+        lists = lists.withColumn("last", F.least("last", F.col("from") + -(-max_items // chunk)))
+    earlier = (lists.where(F.col("from") < F.col("last"))
+               .select("__key", F.explode(F.sequence(F.col("from") + 1, F.col("last"))).alias("__at"), F.struct("from", F.col("l.v").alias("v")).alias("part"))
+               .groupBy("__key", "__at")
+               .agg(F.flatten(F.transform(F.array_sort(F.collect_list("part")), lambda part: part["v"])).alias("__before")))
+    joined = (placed.withColumn("__own", own)
+              .join(earlier, (F.col(key) == F.col("__key")) & (F.col("__c") == F.col("__at")), "left"))
+    values = F.when(F.col("__before").isNull(), F.col("__own")).otherwise(F.concat("__before", "__own"))
+    if max_items is not None:
+        values = F.slice(values, F.greatest(F.lit(1), F.size(values) - max_items + 1), max_items)
+    return joined.withColumn(out, values).select(*df.columns, out)
 
 
 def seen_before(df: DataFrame, key: str, col: str, order: str = "seq",

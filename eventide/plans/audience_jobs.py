@@ -32,7 +32,8 @@ PROFILES = T.StructType([T.StructField("user_name", T.StringType()), T.StructFie
 
 def start_page_reach(spark: SparkSession, landing: str, table: str, trigger: dict, max_files: int | None = None) -> StreamingQuery:
     """Keep a sketch of the visitors of each page and day; late clicks correct theirs."""
-    return live_tables.keep_groups(audience.visitors_by_page(read_table_stream(spark, landing, "click_events", max_files)), table, trigger)
+    clicks = read_table_stream(spark, landing, "click_events", max_files)
+    return live_tables.keep_groups(audience.visitors_by_page(clicks), ["day", "page"], table, trigger)
 
 
 def page_reach(spark: SparkSession, table: str) -> DataFrame:
@@ -49,7 +50,8 @@ def page_reach_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def start_cumulative_visitors(spark: SparkSession, landing: str, table: str, trigger: dict, max_files: int | None = None) -> StreamingQuery:
     """Keep a sketch of the visitors of each 10 s window: state grows with time, not with visitors."""
-    return live_tables.keep_groups(audience.visitors_by_window(read_table_stream(spark, landing, "click_events", max_files), WINDOW_MS), table, trigger)
+    clicks = read_table_stream(spark, landing, "click_events", max_files)
+    return live_tables.keep_groups(audience.visitors_by_window(clicks, WINDOW_MS), ["window_start_ms"], table, trigger)
 
 
 def cumulative_visitors(spark: SparkSession, table: str) -> DataFrame:
@@ -67,7 +69,8 @@ def cumulative_uv_live(spark: SparkSession, base_dir: str) -> DataFrame:
 def start_visitor_clicks(spark: SparkSession, landing: str, table: str, trigger: dict, max_files: int | None = None) -> StreamingQuery:
     """Keep each user's distinct clicks; re-deliveries change nothing."""
     clicks = read_table_stream(spark, landing, "click_events", max_files)
-    return live_tables.keep_groups(clicks.groupBy("user_name", "url", "ts").agg(F.min("seq").alias("seq")), table, trigger)
+    return live_tables.keep_groups(clicks.groupBy("user_name", "url", "ts").agg(F.min("seq").alias("seq")),
+                                   ["user_name", "url", "ts"], table, trigger)
 
 
 def deliver_profiles(spark: SparkSession, clicks_table: str, payments_table: str, store: str, delivery: int) -> None:

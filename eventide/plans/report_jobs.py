@@ -76,7 +76,7 @@ def start_cart_panes(spark: SparkSession, landing: str, table: str, trigger: dic
     """Keep what cart alerts need of each user's half hours, from clicks and orders."""
     events = visits.shop_events(read_table_stream(spark, landing, "click_events", max_files),
                                 read_table_stream(spark, landing, "web_orders", max_files), VISIT_GAP_MS)
-    return live_tables.keep_groups(visits.cart_panes(events), table, trigger)
+    return live_tables.keep_groups(visits.cart_panes(events), ["user_name", "pane"], table, trigger)
 
 
 def cart_alerts(spark: SparkSession, table: str, now: Column | None = None) -> DataFrame:
@@ -113,7 +113,7 @@ def start_order_payments(spark: SparkSession, landing: str, table: str, trigger:
               .unionByName(feed("third_party_payments",
                                 provider_paid_ts=F.when(plain("status") == "success", F.col("ts")))))
     firsts = events.groupBy("order_id").agg(*[F.min(f.name).alias(f.name) for f in PAID_ORDERS.fields[1:]])
-    return live_tables.keep_groups(firsts, table, trigger)
+    return live_tables.keep_groups(firsts, ["order_id"], table, trigger)
 
 
 def payment_status(spark: SparkSession, table: str) -> DataFrame:
@@ -140,7 +140,7 @@ def start_clicks_once(spark: SparkSession, landing: str, table: str, quarantine:
     """Keep one row per click in ``table``; clicks without URL or time go to ``quarantine``."""
     clicks = read_table_stream(spark, landing, "click_events", max_files)
     unusable = clicks.where(F.col("url").isNull() | F.col("ts").isNull())
-    return [live_tables.keep_groups(behaviour.distinct_clicks(clicks), table, trigger),
+    return [live_tables.keep_groups(behaviour.distinct_clicks(clicks), ["user_name", "url", "ts"], table, trigger),
             live_tables.keep_rows(unusable, quarantine, trigger)]
 
 

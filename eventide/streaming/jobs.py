@@ -17,6 +17,8 @@ repeats rows:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,8 @@ from ..sources.tables import read_table_stream
 from . import keyed_state
 
 BATCH_COL = "batch_id"
+#: Folders of a keyed table that are merged into one.
+MERGED = 8
 #: A token's place in the stream is its line's number times two to this, plus its position in the line.
 LINE_BITS = 20
 
@@ -93,26 +97,69 @@ def url_views_stream(spark: SparkSession, landing: str, size: str, slide: str |
                   outputMode="append").start()
 
 
-def keyed_upsert_writer(path: str):
+def keyed_upsert_writer(path: str, keys: list[str] | None = None):
     """A ``foreachBatch`` function that stores each batch's changed rows.
 
     The keyed table is a log of batches; :func:`read_keyed_table` keeps, per
     key, the row of the latest batch, so each update replaces the stored value.
+    With ``keys`` the log is kept short: every ``MERGED`` batches are merged into one
+    folder that has each key once, every ``MERGED`` of these into a larger one, and so on.
+    A batch that is repeated after a failure repeats its merges. Merged batches
+    stay on disk, but are not read again.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+        batch.write.mode("overwrite").parquet(_segment(path, 0, batch_id))
+        level = 1
+        while keys and (batch_id + 1) % MERGED**level == 0:
+            below = [(level - 1, batch_id - k * MERGED**(level - 1)) for k in range(MERGED)]
+            merged = _latest(_read_segments(batch.sparkSession, path, below, batch.schema), keys, batch.columns)
+            merged.write.mode("overwrite").parquet(_segment(path, level, batch_id))
+            level += 1
     return write
 
 
+def _segment(path: str, level: int, last: int) -> str:
+    """The folder of the ``MERGED**level`` batches up to ``last``."""
+    return f"{path}/{BATCH_COL}={last}" if level == 0 else f"{path}-merged/level={level}/{BATCH_COL}={last}"
+
+
+def _read_segments(spark: SparkSession, path: str, segments: list[tuple[int, int]], schema: T.StructType) -> DataFrame:
+    parts = [spark.read.schema(schema).parquet(_segment(path, *s)).withColumn(BATCH_COL, F.lit(s[1]).cast("long")) for s in segments]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _latest(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    values = [c for c in columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+
+
+def live_segments(spark: SparkSession, path: str) -> list[tuple[int, int]]:
+    """Level and last batch of the fewest folders that together hold all batches; empty if none were merged."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    files = folder(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder(f"{path}-merged")):
+        return []
+    names = [f.getPath().getName() for f in files.listStatus(folder(path))]
+    end, found = 1 + max(int(n.split("=")[1]) for n in names if n.startswith(BATCH_COL)), []
+    while end:
+        level = 0
+        while end % MERGED**(level + 1) == 0 and files.exists(folder(f"{_segment(path, level + 1, end - 1)}/_SUCCESS")):
+            level += 1
+        found.append((level, end - 1))
+        end -= MERGED**level
+    return found
+
+
 def read_keyed_table(spark: SparkSession, path: str, keys: list[str],
                      schema: T.StructType) -> DataFrame:
     """The current rows of a keyed table written by :func:`keyed_upsert_writer`."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    rows = spark.read.schema(full).parquet(path)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+    segments = live_segments(spark, path)
+    if segments:
+        rows = _read_segments(spark, path, segments, schema)
+    else:
+        rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COL, T.LongType())])).parquet(path)
+    return _latest(rows, keys, schema.names)
 
 
 URL_COUNTS = T.StructType([
@@ -135,7 +182,7 @@ def url_view_counts_upsert(spark: SparkSession, landing: str, size: str, table:
                                           ["url"], "ts", size))
     counts = counts.select("url", "window_start_ms", "window_end_ms", "visit_count")
     return _start(counts, checkpoint, trigger, outputMode="update",
-                  foreachBatch=keyed_upsert_writer(table)).start()
+                  foreachBatch=keyed_upsert_writer(table, ["url", "window_start_ms"])).start()
 
 
 WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()),
@@ -151,7 +198,7 @@ def word_count_stream(spark: SparkSession, landing: str, table: str, checkpoint:
     lines = read_table_stream(spark, landing, "text_lines", max_files_per_trigger)
     counts = tokens(lines, keep=()).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, checkpoint, trigger, outputMode="update",
-                  foreachBatch=keyed_upsert_writer(table)).start()
+                  foreachBatch=keyed_upsert_writer(table, ["word"])).start()
 
 
 CLICK_COUNTS = T.StructType([T.StructField("user_name", T.StringType()),
@@ -167,7 +214,7 @@ def running_click_count_stream(spark: SparkSession, landing: str, table: str, ch
     clicks = read_table_stream(spark, landing, "click_events", max_files_per_trigger)
     counts = clicks.groupBy("user_name").agg(F.count(F.lit(1)).alias("n"))
     return _start(counts, checkpoint, trigger, outputMode="update",
-                  foreachBatch=keyed_upsert_writer(table)).start()
+                  foreachBatch=keyed_upsert_writer(table, ["user_name"])).start()
 
 
 def routed_clicks_stream(spark: SparkSession, landing: str, routes: dict[str, str], out: str,

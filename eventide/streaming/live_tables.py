@@ -24,10 +24,10 @@ from .jobs import BATCH_COL, keyed_upsert_writer, read_keyed_table
 SHARDS = 64
 
 
-def keep_groups(groups: DataFrame, table: str, trigger: dict) -> StreamingQuery:
-    """Store the changed rows of a streaming aggregation in the keyed table at ``table``."""
+def keep_groups(groups: DataFrame, keys: list[str], table: str, trigger: dict) -> StreamingQuery:
+    """Store the changed rows of a streaming aggregation by ``keys`` in the keyed table at ``table``."""
     return (groups.writeStream.option("checkpointLocation", f"{table}/checkpoint").trigger(**trigger)
-            .outputMode("update").foreachBatch(keyed_upsert_writer(f"{table}/rows")).start())
+            .outputMode("update").foreachBatch(keyed_upsert_writer(f"{table}/rows", keys)).start())
 
 
 def keep_rows(rows: DataFrame, path: str, trigger: dict) -> StreamingQuery:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import report_jobs
 from eventide.plans.reference_sql import reference_sql
-from eventide.streaming import live_tables
+from eventide.streaming import jobs, live_tables
 
 from .compare import diff, duckdb_rows, spark_rows
 from .test_streaming import DRAIN, drain, land, publish
@@ -79,3 +79,17 @@ def test_recomputed_tables(spark, data_root, tmp_path, name, source, keys, schem
     }[name]
     base = each_start(data_root, tmp_path, start, source)
     same_rows(live_tables.read_groups(spark, table, keys, schema), name, base)
+
+
+def test_reading_a_keyed_table_does_not_grow_with_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGED", 3)
+    path, current = str(tmp_path / "rows"), {}
+    for batch in [*range(12), 11, *range(12, 31)]:  # batch 11 is repeated after a failure
+        store = jobs.keyed_upsert_writer(path, ["k", "part"])
+        rows = {(k, None if k == 1 else "p"): batch * 10 + k for k in range(batch % 4)}
+        current |= rows
+        store(spark.createDataFrame([(*key, v) for key, v in rows.items()], "k long, part string, v long"), batch)
+        if batch in (1, 2, 11, 30):
+            found = jobs.read_keyed_table(spark, path, ["k", "part"], spark.createDataFrame([], "k long, part string, v long").schema)
+            assert {(r.k, r.part): r.v for r in found.collect()} == current
+    assert jobs.live_segments(spark, path) == [(0, 30), (1, 29), (3, 26)]

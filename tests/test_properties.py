@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.operators import running as running_ops
 from eventide.operators import windows
 from eventide.operators.scan import first_reaching, running
 from eventide.plans import click_jobs, layout_jobs, order_jobs, udf_jobs, window_jobs
@@ -279,3 +280,17 @@ def test_session_stitching_across_tiny_buckets(spark, seed):
         got = Counter((r.user_name, ms(r.session_start), ms(r.session_end), r.clicks)
                       for r in windows.session_counts(df, "user_name", "ts", gap, bits=bits).collect())
         assert got == want
+
+
+def test_value_lists_from_chunks(spark):
+    """A key with most rows, nulls and keys without values, with lists across many chunks."""
+    rng = random.Random(4)
+    rows = [(i, rng.choice(["hot"] * 8 + ["cold", "rare"]), rng.choice([None, 1, 2, 3])) for i in range(700)] + [(700 + i, "none", None) for i in range(9)]
+    df = spark.createDataFrame(rows, "seq long, id string, age int")
+    for limit in (None, 1, 7, 20):
+        expected, so_far = {}, {}
+        for seq, key, age in rows:
+            so_far.setdefault(key, []).extend([] if age is None else [age])
+            expected[seq] = so_far[key][-limit:] if limit else list(so_far[key])
+        found = running_ops.values_so_far(df, "id", "age", max_items=limit, chunk=7).collect()
+        assert {r.seq: r["values"] for r in found} == expected
