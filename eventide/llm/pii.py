@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -120,7 +121,13 @@ def _describe(kind: str, value: str, before: list[str], after: str) -> list[floa
 
 def candidate_spans(text: str, taken: list[tuple[str, int, int]]) -> list[dict]:
     """Further suspicious spans, none overlapping ``taken`` or each other, with votes and features."""
-    taken, found = [(a, b) for _, a, b in taken], []
+    starts, ends, found = [], [], []  # of the parts of the text that are taken, apart and in order
+    for _, a, b in sorted(taken, key=lambda span: span[1:]):
+        if ends and a < ends[-1]:
+            ends[-1] = max(b, ends[-1])
+        else:
+            starts.append(a)
+            ends.append(b)
     for kind, pattern in CANDIDATES:
         if kind == "address" and "(at)" not in text and "[at]" not in text:
             continue
@@ -128,9 +135,11 @@ def candidate_spans(text: str, taken: list[tuple[str, int, int]]) -> list[dict]:
             a, b = m.span()
             if kind == "secret" and not (re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])):
                 continue
-            if any(a < end and start < b for start, end in taken):
+            at = bisect_left(starts, b)
+            if at and ends[at - 1] > a:
                 continue
-            taken.append((a, b))
+            starts.insert(at, a)
+            ends.insert(at, b)
             before = re.findall(r"\w+|[=:\"']", text[max(0, a - 40):a].lower())[-4:]
             args = (kind, m[0], before, text[b:b + 8])
             found.append({"kind": kind, "start": a, "end": b, "votes": _votes(*args), "features": _describe(*args)})
