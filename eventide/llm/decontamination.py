@@ -21,11 +21,11 @@ from eventide.session import materialize
 from .common import SHINGLE_WORDS, keyed_rows, row_key, small_side
 
 SIMILARITY = 0.8
-BLOCKS = 8
-BLOCK_BITS = 8
+BLOCKS = 4
+BLOCK_BITS = 16
 #: Bits that may differ within a block. If every block differed in more, the fingerprints
 #: would differ in at least BLOCKS * (BLOCK_RADIUS + 1) bits.
-BLOCK_RADIUS = 2
+BLOCK_RADIUS = 3
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 
 
