@@ -4,7 +4,7 @@ checked broadcasts and connected components."""
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from eventide.session import materialize, table_path
 
 SHINGLE_WORDS = 5
 #: Texts are hashed in slices of about this many characters, which bounds a task's memory.
-SLICE_CHARS = 1_500_000
+SLICE_CHARS = 500_000
 #: A side of a join is broadcast only after a count has shown it to be at most this long.
 BROADCAST_ROWS = 200_000
 
@@ -121,6 +121,17 @@ def release_memory() -> None:
         trim(0)
 
 
+def tidy(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``function`` for ``mapInArrow``, with its memory given back when a task ends."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            release_memory()
+
+    return run
+
+
 def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if a count shows that it has at most ``limit`` rows.
 

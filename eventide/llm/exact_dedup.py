@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventide.session import materialize
 
-from .common import keep_rows, text_key
+from .common import keep_rows, text_key, tidy
 
 BLANKS = b" \t\n\x0b\x0c\r"
 CELL = 4
@@ -152,7 +152,7 @@ def digest_rows(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return (docs.select(F.col("doc_id").cast("long"), F.length(text).cast("long").alias("chars"),
                         text_key().alias("text_key"), text.cast("binary").alias("raw"))
-            .mapInArrow(digest, "doc_id long, chars long, text_key long, digest binary"))
+            .mapInArrow(tidy(digest), "doc_id long, chars long, text_key long, digest binary"))
 
 
 def insert(rows: DataFrame, index: DataFrame | None = None, buckets: int | None = None) -> DataFrame:
@@ -176,7 +176,7 @@ def insert(rows: DataFrame, index: DataFrame | None = None, buckets: int | None
                 seen = CuckooIndex(1024)
         yield _entries(seen, buckets)
 
-    entries = rows.mapInArrow(local, "bucket int, digest binary, copies long, best_id long, best_chars long")
+    entries = rows.mapInArrow(tidy(local), "bucket int, digest binary, copies long, best_id long, best_chars long")
 
     def merge(key: tuple, old: pa.Table | None, new: pa.Table) -> pa.Table:
         merged = CuckooIndex.of(old.to_pylist()[0]) if old is not None and old.num_rows else CuckooIndex()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from eventide.session import materialize
 
-from .common import Words, components, keep_rows, mix, row_key, slices, small_side, text_key, whole_groups
+from .common import Words, components, keep_rows, mix, row_key, slices, small_side, text_key, tidy, whole_groups
 
 SIMILARITY = 0.8
 TREES = 12
@@ -77,7 +77,7 @@ def forest_labels(docs: DataFrame) -> DataFrame:
                                                   pa.array(labels, pa.binary())], names)
 
     return (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), text_key().alias("text_key"))
-            .mapInArrow(label, "doc_id long, text_key long, set_id long, labels binary"))
+            .mapInArrow(tidy(label), "doc_id long, text_key long, set_id long, labels binary"))
 
 
 @lru_cache(maxsize=64)
@@ -139,7 +139,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, similarity: float = SIMILARIT
             yield from table.filter(pa.array(keep)).select(["set_id", "tree", "block", "cell"]).to_batches()
 
     meetings = (cells.repartition("cell").sortWithinPartitions("cell")
-                .mapInArrow(promising, "set_id long, tree int, block int, cell long")
+                .mapInArrow(tidy(promising), "set_id long, tree int, block int, cell long")
                 .groupBy("set_id").agg(F.collect_list(F.struct("cell", "tree", "block")).alias("meetings")))
     wanted = materialize(meetings.join(sets, "set_id"))
     texts = docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
@@ -153,7 +153,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, similarity: float = SIMILARIT
     names = ["set_id", "copies", "labels", "meetings", "shingles"]
     members = (texts.join(small_side(wanted), "key")
                .select("set_id", "copies", "labels", "meetings", "text")
-               .mapInArrow(shingled, "set_id long, copies long, labels binary, "
+               .mapInArrow(tidy(shingled), "set_id long, copies long, labels binary, "
                                      "meetings array<struct<cell:long,tree:int,block:int>>, shingles binary")
                .select("set_id", "copies", "labels", "shingles", F.explode("meetings").alias("m")).select("*", "m.*").drop("m"))
 
@@ -164,7 +164,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, similarity: float = SIMILARIT
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["set_id", "links", "root"])
 
     return (members.repartition("cell").sortWithinPartitions("cell", "set_id")
-            .mapInArrow(verify, "set_id long, links long, root long"))
+            .mapInArrow(tidy(verify), "set_id long, links long, root long"))
 
 
 def _verified(group: pa.Table, levels: int, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,81 +8,23 @@ hash, so packing is spread over tasks and a block wastes a fraction of a sequenc
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from eventide.session import materialize
 
-from .common import slices
+from .common import slices, tidy, whole_groups
+from .tokenizer import task_tokenizer
 
 CAPACITY = 4096
 END_OF_TEXT = 1
 #: Pieces packed together in one task.
 BLOCK_PIECES = 8192
-CACHED_WORDS = 800_000
-
-
-class WordTokenizer:
-    """Token ids of a text as little-endian 32-bit bytes, with every word encoded once.
-
-    The vocabulary drops blanks and merges only within a word, so a text's ids are
-    those of its blank-separated words in a row. Words of ASCII and Latin-1 letters
-    are split into pieces here and go straight to the tokenizer's BPE model; all
-    others pass through the whole tokenizer.
-    """
-
-    PLAIN = re.compile(r"[!-~À-ÿ]+")
-    PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = [b for b in range(256) if b not in printable]
-        self.alphabet = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-        self._reset()
-
-    def _reset(self) -> None:
-        outer = self
-
-        class Words(dict):
-            def __missing__(self, word: str) -> bytes:
-                self[word] = found = outer._encode(word)
-                return found
-
-        class Pieces(dict):
-            def __missing__(self, piece: str) -> bytes:
-                mapped = piece.encode().decode("latin-1").translate(outer.alphabet)
-                self[piece] = found = np.array([t.id for t in outer.tokenizer.model.tokenize(mapped)], "<u4").tobytes()
-                return found
-
-        self.words, self.pieces = Words({"": b""}), Pieces()
-
-    def _encode(self, word: str) -> bytes:
-        if self.PLAIN.fullmatch(word) and not any(s in word for s in self.special):
-            return b"".join(map(self.pieces.__getitem__, self.PIECES.findall(word.lower())))
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        if len(self.words) > CACHED_WORDS:
-            self._reset()
-        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
-
-
-@lru_cache(maxsize=1)
-def _worker_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per Python worker, so that later tasks find its words cached."""
-    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
@@ -95,18 +37,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
     closing = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _worker_tokenizer(tokenizer)
-        for batch in batches:
-            for part in slices(batch):
-                rows = []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = encode(text) + closing
-                    for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        piece = ids[at:at + 4 * capacity]
-                        rows.append((doc_id, k, at // 4, len(piece) // 4, piece))
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-                columns = [pa.array(list(c), kind) for c, kind in zip(zip(*rows), kinds)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        with task_tokenizer(tokenizer) as encode:
+            for batch in batches:
+                for part in slices(batch):
+                    rows = []
+                    for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text").to_pylist())):
+                        ids += closing
+                        for k, at in enumerate(range(0, len(ids), 4 * capacity)):
+                            piece = ids[at:at + 4 * capacity]
+                            rows.append((doc_id, k, at // 4, len(piece) // 4, piece))
+                    columns = [pa.array(list(c), kind) for c, kind in zip(zip(*rows), kinds)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
             .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary"))
@@ -162,28 +104,51 @@ def minimum_slack_bins(lengths: list[int], capacity: int = CAPACITY) -> list[lis
     return bins
 
 
-def fill_sequences(pieces: DataFrame, capacity: int = CAPACITY, block_pieces: int = BLOCK_PIECES) -> DataFrame:
+def _numbers(ids: list[bytes]) -> pa.Array:
+    return pa.array([np.frombuffer(b, "<i4") for b in ids], pa.list_(pa.int32()))
+
+
+def fill_sequences(pieces: DataFrame, capacity: int = CAPACITY, block_pieces: int = BLOCK_PIECES, numbers: bool = False) -> DataFrame:
     """Join pieces of 1 to ``capacity`` tokens into sequences of at most ``capacity``.
 
-    Returns ``sequence_id``, ``ids`` (as bytes, like those of the pieces) and ``pieces``, an
-    array with ``doc_id``, ``piece``, ``start``, ``length`` and ``offset`` (gapless from 0) in order.
+    ``pieces`` is a written table. Returns ``sequence_id``, ``ids`` (as bytes, like those of
+    the pieces) and ``pieces``, an array with ``doc_id``, ``piece``, ``start``, ``length`` and
+    ``offset`` (gapless from 0) in order. Full pieces are sequences as they are and stay in
+    place; their ids are negative. The others are dealt to blocks by their place in the table,
+    so rows without an id spread like all others.
     """
-    blocks = 1 + pieces.count() // block_pieces
+    names, kinds = ["doc_id", "piece", "start", "length", "offset"], [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+    schema = (f"sequence_id long, ids {'array<int>' if numbers else 'binary'}, "
+              "pieces array<struct<doc_id: long, piece: int, start: long, length: long, offset: long>>")
+    place = F.monotonically_increasing_id()
+    whole = pieces.where(F.col("length") == capacity).select(
+        (-1 - place).alias("sequence_id"), "ids", F.array(F.struct(*names[:-1], F.lit(0).cast("long").alias("offset"))).alias("pieces"))
+    parts = pieces.where(F.col("length") < capacity)
+    blocks = 1 + parts.count() // block_pieces
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, "block"):
+            for first, end in zip(starts, starts[1:]):
+                yield from sequences(table.slice(first, end - first)).to_batches()
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("sequence_id"), _numbers(batch.column("ids").to_pylist()), batch.column("pieces")], batch.schema.names)
 
-    def pack(key: tuple, block: pa.Table) -> pa.Table:
-        names = ["doc_id", "piece", "start", "length"]
-        ids, rows = block.column("ids").to_pylist(), list(zip(*(block.column(name).to_pylist() for name in names)))
-        sequences, parts = [], []
+    def sequences(block: pa.Table) -> pa.Table:
+        ids, rows = block.column("ids").to_pylist(), list(zip(*(block.column(name).to_pylist() for name in names[:-1])))
+        found, members_of = [], []
         for members in minimum_slack_bins(block.column("length").to_pylist(), capacity):
-            sequences.append(b"".join(ids[i] for i in members))
+            found.append(b"".join(ids[i] for i in members))
             offsets = accumulate((rows[i][3] for i in members), initial=0)
-            parts.append([dict(zip([*names, "offset"], (*rows[i], at))) for i, at in zip(members, offsets)])
-        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-        return pa.table({"sequence_id": pa.array((key[0].as_py() << 32) + np.arange(len(parts))), "ids": pa.array(sequences, pa.binary()),
-                         "pieces": pa.array(parts, pa.list_(pa.struct(list(zip([*names, "offset"], kinds)))))})
+            members_of.append([dict(zip(names, (*rows[i], at))) for i, at in zip(members, offsets)])
+        number = block.column("block")[0].as_py() << 32
+        return pa.table({"sequence_id": pa.array(number + np.arange(len(found))), "ids": _numbers(found) if numbers else pa.array(found, pa.binary()),
+                         "pieces": pa.array(members_of, pa.list_(pa.struct(list(zip(names, kinds)))))})
 
-    return (pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(blocks))).groupBy("block").applyInArrow(
-        pack, "sequence_id long, ids binary, pieces array<struct<doc_id: long, piece: int, start: long, length: long, offset: long>>"))
+    packed = (parts.withColumn("block", F.pmod(F.xxhash64(place), F.lit(blocks))).repartition("block").sortWithinPartitions("block")
+              .mapInArrow(tidy(pack), schema))
+    return packed.unionByName(whole.mapInArrow(tidy(convert), schema) if numbers else whole)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
@@ -197,12 +162,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
 
 def training_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_TEXT) -> DataFrame:
     """The sequences themselves: ``sequence_id``, ``ids``, and the ``doc_ids`` they hold with the ``lengths`` of their pieces, in order."""
-    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pa.array([np.frombuffer(b, "<i4") for b in batch.column("ids").to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column("sequence_id"), ids, batch.column("doc_ids"), batch.column("lengths")],
-                                             ["sequence_id", "ids", "doc_ids", "lengths"])
-
-    sequences = fill_sequences(materialize(token_pieces(docs, tokenizer, capacity, end)), capacity)
-    return (sequences.select("sequence_id", "ids", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths"))
-            .mapInArrow(numbers, "sequence_id long, ids array<int>, doc_ids array<long>, lengths array<long>"))
+    sequences = fill_sequences(materialize(token_pieces(docs, tokenizer, capacity, end)), capacity, numbers=True)
+    return sequences.select("sequence_id", "ids", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths"))

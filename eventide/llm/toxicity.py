@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import Words, slices, small_side
+from eventide.session import materialize
+
+from .common import Words, slices, small_side, tidy
 
 #: Besides whole words, their first bytes are features, which joins inflected forms.
 PREFIX_BYTES = (6, 8)
@@ -69,7 +71,7 @@ def _distinct_features(docs: DataFrame) -> DataFrame:
                      pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int32)))],
                     ["doc_id", "label", "features", "counts"])
 
-    return docs.mapInArrow(extract, "doc_id long, label int, features array<long>, counts array<int>")
+    return docs.mapInArrow(tidy(extract), "doc_id long, label int, features array<long>, counts array<int>")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -90,11 +92,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: i
     chosen by counts over the whole sample, taken in Spark; only the chosen columns
     reach the driver. Without labels of both kinds nothing is ever called toxic.
     """
-    sparse = _distinct_features(labelled_sample(docs, labels, label, sample_rows)).persist()
+    sparse = materialize(_distinct_features(labelled_sample(docs, labels, label, sample_rows)))
     sizes = {bool(r.label): r["count"] for r in sparse.groupBy((F.col("label") > 0).cast("int").alias("label")).count().collect()}
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
     if not toxic or not clean:
-        sparse.unpersist()
         return NOTHING_TOXIC
     used = (sparse.select(F.explode("features").alias("feature"), (F.col("label") > 0).cast("long").alias("bad"))
             .groupBy("feature").agg(F.sum("bad").alias("bad"), F.count("*").alias("n")).where("bad >= 3"))
@@ -103,7 +104,6 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: i
     chosen = [r.feature for r in used.orderBy(gain.desc(), "feature").limit(MAX_FEATURES).select("feature").collect()]
     features = np.sort(np.array(chosen, np.int64).view(np.uint64))
     if not chosen:
-        sparse.unpersist()
         return NOTHING_TOXIC
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,8 +117,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: i
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
                 [("label", pa.int32()), ("columns", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))]))
 
-    rows = sparse.mapInArrow(keep, "label int, columns array<int>, counts array<int>").collect()
-    sparse.unpersist()
+    rows = sparse.mapInArrow(tidy(keep), "label int, columns array<int>, counts array<int>").collect()
     x = np.zeros((len(rows), len(features)), np.float32)
     for i, row in enumerate(rows):
         x[i, row["columns"]] = np.log1p(row["counts"])
@@ -197,7 +196,7 @@ def score(docs: DataFrame, model: OrdinalModel, threshold: float = TOXIC_FROM) -
                     ["doc_id", "severity", "toxic_chance", "toxic"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rated, "doc_id long, severity double, toxic_chance double, toxic boolean")
+        tidy(rated), "doc_id long, severity double, toxic_chance double, toxic boolean")
 
 
 def drop_toxic(docs: DataFrame, model: OrdinalModel, threshold: float = TOXIC_FROM) -> DataFrame:
@@ -209,4 +208,4 @@ def drop_toxic(docs: DataFrame, model: OrdinalModel, threshold: float = TOXIC_FR
             for part in slices(batch):
                 yield part.filter(pa.array(rate(part.column("text").to_pylist())[1] < threshold))
 
-    return docs.mapInArrow(passed, docs.schema)
+    return docs.mapInArrow(tidy(passed), docs.schema)
