@@ -28,6 +28,7 @@ from ..functions.time import parse_duration_ms
 from ..operators.transforms import parse_click_log, route, tokens
 from ..operators.windows import url_views, window_counts, with_bounds_ms
 from ..session import prepare
+from ..sinks import files
 from ..sources.tables import read_table_stream
 from . import keyed_state
 
@@ -137,14 +138,14 @@ def _latest(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
 def live_segments(spark: SparkSession, path: str) -> list[tuple[int, int]]:
     """Level and last batch of the fewest folders that together hold all batches; empty if none were merged."""
     folder = spark._jvm.org.apache.hadoop.fs.Path
-    files = folder(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(folder(f"{path}-merged")):
+    storage = folder(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if not storage.exists(folder(f"{path}-merged")):
         return []
-    names = [f.getPath().getName() for f in files.listStatus(folder(path))]
+    names = [f.getPath().getName() for f in storage.listStatus(folder(path))]
     end, found = 1 + max(int(n.split("=")[1]) for n in names if n.startswith(BATCH_COL)), []
     while end:
         level = 0
-        while end % MERGED**(level + 1) == 0 and files.exists(folder(f"{_segment(path, level + 1, end - 1)}/_SUCCESS")):
+        while end % MERGED**(level + 1) == 0 and storage.exists(folder(f"{_segment(path, level + 1, end - 1)}/_SUCCESS")):
             level += 1
         found.append((level, end - 1))
         end -= MERGED**level
@@ -573,3 +574,19 @@ def user_sessions_stream(spark: SparkSession, landing: str, gap: str, delay: str
                 .select("user_name", F.col("s.start").alias("session_start"),
                         (F.col("s.end") - F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"), "clicks"))
     return _append(sessions, out, checkpoint, trigger)
+
+
+def rolling_text_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None,
+                        max_records_per_file: int = 1_000_000, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Clicks as lines of text in one folder per hour of event time. A file ends with its trigger
+    interval or after ``max_records_per_file`` lines; :func:`.files.read_rolling_text` reads them back."""
+    rows = files.rolling_text_rows(read_table_stream(spark, landing, "click_events", max_files_per_trigger))
+    return _start(rows.select("bucket", "line"), checkpoint, trigger, format="text", partitionBy="bucket",
+                  option=("maxRecordsPerFile", max_records_per_file)).start(out)
+
+
+def clicks_by_date_stream(spark: SparkSession, landing: str, out: str, checkpoint: str, trigger: dict | None = None,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Clicks as Parquet in one folder per date of event time, committed with every batch."""
+    rows = files.with_event_date(read_table_stream(spark, landing, "click_events", max_files_per_trigger))
+    return _start(rows, checkpoint, trigger, format="parquet", partitionBy="event_date").start(out)

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.operators import transforms, windows
+from eventide.sinks import files
 from eventide.sources.tables import CLICK_EVENTS, read_table
 from eventide.streaming import jobs as sj
 
@@ -324,3 +325,18 @@ def test_running_leader_stream_matches_batch_end(spark, data_root, folders):
     got = sj.read_leader(spark, out).collect()[0]
     last = text_jobs.running_leader(spark, base).orderBy(F.desc("seq")).limit(1).collect()[0]
     assert (got.leader_id, got.leader_count) == (last.leader_id, last.leader_count)
+
+
+def test_clicks_roll_into_text_by_hour_and_tables_by_date(spark, data_root, folders):
+    landing, out, ckpt = folders
+    src = os.path.join(data_root, "odd", "click_events.parquet")
+    for path in land(src, landing, "click_events", 3):
+        publish(path)
+        drain([sj.rolling_text_stream(spark, landing, f"{out}/text", f"{ckpt}/text", DRAIN, max_records_per_file=50),
+               sj.clicks_by_date_stream(spark, landing, f"{out}/dates", f"{ckpt}/dates", DRAIN)])
+    clicks = read_table(spark, os.path.dirname(src), "click_events")
+    assert bag(files.read_rolling_text(spark, f"{out}/text"), ["bucket", "line"]) == bag(files.rolling_text_rows(clicks), ["bucket", "line"])
+    most = spark.read.text(f"{out}/text").groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert most == 50
+    back = files.read_parquet_by_date(spark, f"{out}/dates", CLICK_EVENTS)
+    assert bag(back, back.columns) == bag(files.with_event_date(clicks), back.columns)
