@@ -1,19 +1,23 @@
-"""Similarity join on word shingles with min-hash bands and exact verification.
-
-Every text gets one label per tree, a row of min-hashes. Texts whose labels share a
-prefix meet in a bucket of that tree; the prefix has one length for all, the longest with
-which pairs at the wanted similarity meet often enough. Pairs that meet
-are compared on their whole labels first and then exactly on their shingle sets.
-
-Large buckets are cut into blocks, and every pair of blocks is a group of its own, so
-no task holds more than two blocks. Texts with the same shingles are joined once and
+"""Similarity join on word shingles with a min-hash forest and exact verification.
+
+Every text gets one label per tree, a row of min-hashes. The sorted labels of a tree are
+a prefix trie: texts below one node agree in their first min-hashes. Texts first meet where whole
+labels agree. Then the prefixes are shortened, one level at a time, until pairs as
+unlike as the weakest link found so far meet with the target chance. A shorter prefix only compares
+texts of different branches. Pairs that meet are compared on their whole labels
+first and then exactly on their shingle sets.
+
+Large groups of near copies are gathered around a hub: texts within half the allowed distance of it are
+all linked to each other, since the Jaccard distance keeps the triangle inequality, so their links
+are counted without comparing pairs. Other texts of a crowded node are cut into blocks, and every pair of blocks is a
+group of its own, so no task holds more than two blocks. Texts with the same shingles are joined once and
 counted with their number of copies; pairs are never written out as rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +30,17 @@ from .common import Words, components, keep_rows, mix, row_key, slices, small_si
 
 SIMILARITY = 0.8
 TREES = 12
-LEVELS = 5
-LEVEL_BITS = 12
-TARGET_RECALL = 0.998
-#: Texts of a bucket that are compared with each other in one group.
+LEVELS = 4
+LEVEL_BITS = 15
+TARGET_RECALL = 0.9995
+#: Texts below a node that are compared with each other in one group.
 BLOCK = 400
 _HASHES = mix(np.arange(1, TREES * LEVELS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def prefix_levels(similarity: float, target: float = TARGET_RECALL) -> int:
-    """The longest label prefix with which pairs at ``similarity`` meet in some tree with chance ``target``."""
-    levels = LEVELS
-    while levels > 1 and 1 - (1 - similarity**levels) ** TREES < target:
-        levels -= 1
-    return levels
+def meeting_chance(similarity: float, levels: int) -> float:
+    """The chance that two texts of this similarity share a prefix of ``levels`` min-hashes in some tree."""
+    return 1 - (1 - similarity**levels) ** TREES
 
 
 def _sets(texts: list[str]) -> list[np.ndarray]:
@@ -86,7 +87,7 @@ def _all_pairs(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _likely_pairs(labels: np.ndarray, block: np.ndarray, tree: int, levels: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a bucket that meet in no earlier tree and whose labels agree nearly as often as they should.
+    """Pairs below a node that met neither in an earlier tree nor by a longer prefix, and whose labels agree nearly as often as they should.
 
     The margin is four standard deviations of the estimate, so it costs no links.
     """
@@ -94,9 +95,10 @@ def _likely_pairs(labels: np.ndarray, block: np.ndarray, tree: int, levels: int,
     if block.min() != block.max():  # two blocks: pairs within one are found where it meets itself
         across = block[i] != block[j]
         i, j = i[across], j[across]
-    if tree:
-        shift = np.uint64(LEVEL_BITS * (LEVELS - levels))
-        prefixes = labels[:, :tree] >> shift
+    seen = [labels[:, :tree] >> np.uint64(LEVEL_BITS * (LEVELS - levels))] if tree else []
+    if levels < LEVELS:
+        seen.append(labels >> np.uint64(LEVEL_BITS * (LEVELS - levels - 1)))
+    for prefixes in seen:
         fresh = ~(prefixes[i] == prefixes[j]).any(axis=1)
         i, j = i[fresh], j[fresh]
     differ, agree = labels[i] ^ labels[j], np.zeros(len(i))
@@ -111,22 +113,92 @@ def _label_table(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), ">u8").astype(np.uint64).reshape(-1, TREES)
 
 
-def similar_sets(docs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Verified links between shingle sets: ``set_id``, ``links`` (documents) and ``root``, one row per group with links.
+def _with_shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` with the packed ``shingles`` of the document that its ``key`` names, in place of the key."""
+    carried = [f for f in wanted.schema.fields if f.name != "key"]
+    names = [*(f.name for f in carried), "shingles"]
 
-    ``sets`` has ``set_id``, ``copies``, ``labels`` and the ``key`` (see ``row_key``) of one document for each set.
-    """
-    levels = prefix_levels(similarity)
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                packed = [s.tobytes() for s in _sets(part.column("text").to_pylist())]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names[:-1]), pa.array(packed, pa.binary())], names)
+
+    texts = docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in carried), "shingles binary"])
+    return texts.join(small_side(wanted), "key").select(*names[:-1], "text").mapInArrow(tidy(shingled), schema)
+
+
+def prefix_forest(sets: DataFrame) -> DataFrame:
+    """The labels of all trees in sorted order: ``tree``, ``label`` and ``set_id``. A node's texts are neighbours."""
     label = F.conv(F.hex(F.substring("labels", F.col("tree") * 8 + 1, F.lit(8))), 16, 10).cast("long")
-    bucket = F.xxhash64("tree", F.shiftright(label, LEVEL_BITS * (LEVELS - levels)))
-    met = (sets.select("set_id", "labels", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-           .withColumn("bucket", bucket))
-    shared = met.groupBy("bucket").count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK)).drop("count")
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    cells = (met.join(shared, "bucket").withColumn("block", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
-             .select("set_id", "labels", "tree", "block",
-                     F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
+    return (sets.select("set_id", "labels", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+            .select("tree", label.alias("label"), "set_id")
+            .repartitionByRange("tree", "label", "set_id").sortWithinPartitions("tree", "label"))
+
+
+def hub_groups(docs: DataFrame, sets: DataFrame, forest: DataFrame, similarity: float) -> DataFrame:
+    """Sets around a common hub, all similar to each other: ``set_id`` and ``hub``, for groups of more than a block.
+
+    Hubs are the smallest sets of crowded leaves of the forest. A set belongs to its smallest hub
+    if the distance to it is at most half of what a link allows.
+    """
+    leaves = forest.withColumn("leaf", F.xxhash64("tree", "label"))
+    crowded = leaves.groupBy("leaf").agg(F.count("*").alias("n"), F.min("set_id").alias("hub")).where(F.col("n") > BLOCK)
+    chosen = materialize(leaves.join(small_side(crowded), "leaf").groupBy("set_id").agg(F.min("hub").alias("hub")))
+    chunks = chosen.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks"))
+    keys = sets.select("set_id", "key")
+    members = (chosen.join(small_side(chunks), "hub").join(keys, "set_id")
+               .select("key", "set_id", "hub", F.pmod(F.xxhash64("set_id"), "chunks").cast("int").alias("chunk"), F.lit(1).alias("place")))
+    centres = (chunks.join(keys, F.col("hub") == F.col("set_id"))
+               .select("key", "set_id", "hub", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), F.lit(0).alias("place")))
+    rays = materialize(members.unionByName(centres).withColumn("cell", F.xxhash64("hub", "chunk")).drop("chunk"))
+
+    def near_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_groups(batches, "cell"):
+            shingles, keep = table.column("shingles"), np.zeros(table.num_rows, bool)
+            place = table.column("place").to_numpy()
+            for a, b in zip(starts, starts[1:]):
+                centre = np.frombuffer(shingles[a].as_py(), np.uint64)
+                for row in range(a, b):
+                    if place[row]:
+                        other = np.frombuffer(shingles[row].as_py(), np.uint64)
+                        common = len(np.intersect1d(centre, other, assume_unique=True))
+                        keep[row] = common >= (1 + similarity) / 2 * (len(centre) + len(other) - common)
+            yield from table.filter(pa.array(keep)).select(["set_id", "hub"]).to_batches()
+
+    near = materialize(_with_shingles(docs, rays).repartition("cell").sortWithinPartitions("cell", "place")
+                       .mapInArrow(tidy(near_hub), "set_id long, hub long").distinct())
+    return near.join(small_side(near.groupBy("hub").count().where(F.col("count") > BLOCK).select("hub")), "hub")
+
+
+def _cells(forest: DataFrame, levels: int) -> DataFrame:
+    """Where texts meet below nodes of depth ``levels``: ``set_id``, ``tree``, its ``block`` and the ``cell`` of two blocks.
+
+    Nodes with a single branch have nothing new to compare, nor have texts around the same hub.
+    """
+    shift = LEVEL_BITS * (LEVELS - levels)
+    branch = F.shiftright("label", max(shift - LEVEL_BITS, 0))
+    below = forest.withColumn("node", F.xxhash64("tree", F.shiftright("label", shift)))
+    parts = below.groupBy("node", "hub").agg(F.count("*").alias("n"), F.min(branch).alias("low"), F.max(branch).alias("high"))
+    nodes = (parts.groupBy("node").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
+                                       F.collect_list(F.struct("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))).alias("parts"))
+             .where("n > 1" if levels == LEVELS else "n > 1 AND low < high"))
+    others = F.flatten(F.transform(
+        F.filter("parts", lambda p: (p.hub == 0) | (p.hub != F.col("own.hub"))),
+        lambda p: F.transform(F.sequence(F.lit(0), p.blocks - 1), lambda number: F.xxhash64(p.hub, number))))
+    layout = (nodes.select("node", "parts", F.explode("parts").alias("own"))
+              .select("node", "own.hub", "own.blocks", others.alias("others")).where(F.size("others") > 0))
+    return (below.join(layout, ["node", "hub"])
+            .withColumn("block", F.xxhash64("hub", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")))
+            .select("set_id", "tree", "node", "block", F.explode("others").alias("other"))
+            .select("set_id", "tree", "block", F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
+
+
+def links_at(docs: DataFrame, sets: DataFrame, forest: DataFrame, levels: int, similarity: float) -> DataFrame:
+    """Verified links between sets that share ``levels`` min-hashes of a label, but never more:
+    ``set_id``, ``links`` (documents), ``root`` and the similarity of its ``weakest`` link."""
+    cells = _cells(forest, levels).join(sets.select("set_id", "labels"), "set_id")
 
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, "cell"):
@@ -139,36 +211,45 @@ def similar_sets(docs: DataFrame, sets: DataFrame, similarity: float = SIMILARIT
             yield from table.filter(pa.array(keep)).select(["set_id", "tree", "block", "cell"]).to_batches()
 
     meetings = (cells.repartition("cell").sortWithinPartitions("cell")
-                .mapInArrow(tidy(promising), "set_id long, tree int, block int, cell long")
+                .mapInArrow(tidy(promising), "set_id long, tree int, block long, cell long")
                 .groupBy("set_id").agg(F.collect_list(F.struct("cell", "tree", "block")).alias("meetings")))
-    wanted = materialize(meetings.join(sets, "set_id"))
-    texts = docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-
-    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                packed = [s.tobytes() for s in _sets(part.column("text").to_pylist())]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names[:-1]), pa.array(packed, pa.binary())], names)
-
-    names = ["set_id", "copies", "labels", "meetings", "shingles"]
-    members = (texts.join(small_side(wanted), "key")
-               .select("set_id", "copies", "labels", "meetings", "text")
-               .mapInArrow(tidy(shingled), "set_id long, copies long, labels binary, "
-                                     "meetings array<struct<cell:long,tree:int,block:int>>, shingles binary")
+    members = (_with_shingles(docs, materialize(meetings.join(sets, "set_id")))
                .select("set_id", "copies", "labels", "shingles", F.explode("meetings").alias("m")).select("*", "m.*").drop("m"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, "cell"):
             found = [_verified(table.slice(a, b - a), levels, similarity) for a, b in zip(starts, starts[1:]) if b - a > 1]
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["set_id", "links", "root"])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["set_id", "links", "root", "weakest"])
 
     return (members.repartition("cell").sortWithinPartitions("cell", "set_id")
-            .mapInArrow(tidy(verify), "set_id long, links long, root long"))
+            .mapInArrow(tidy(verify), "set_id long, links long, root long, weakest double"))
+
+
+def similar_sets(docs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Verified links between shingle sets: ``set_id``, ``links`` (documents) and ``root``, one row per group with links.
+
+    ``sets`` has ``set_id``, ``copies``, ``labels`` and the ``key`` (see ``row_key``) of one document for each set.
+    """
+    forest = materialize(prefix_forest(sets))
+    hubs = materialize(hub_groups(docs, sets, forest, similarity))
+    around = hubs.join(sets.select("set_id", "copies"), "set_id")
+    whole = around.groupBy("hub").agg(F.sum("copies").alias("documents"), F.min("set_id").alias("root"))
+    found = [around.join(small_side(whole), "hub").select("set_id", (F.col("documents") - F.col("copies")).alias("links"), "root")]
+    forest = forest.join(small_side(hubs.select("set_id", F.xxhash64("hub").alias("hub"))), "set_id", "left").fillna(0, "hub")
+    weakest = None
+    for levels in range(LEVELS, 0, -1):
+        links = materialize(links_at(docs, sets, forest, levels, similarity))
+        found.append(links.drop("weakest"))
+        lowest = links.agg(F.min("weakest")).first()[0]
+        weakest = min((s for s in (weakest, lowest) if s is not None), default=None)
+        if meeting_chance(similarity if weakest is None else weakest, levels) >= TARGET_RECALL:
+            break
+    return reduce(DataFrame.unionByName, found)
 
 
-def _verified(group: pa.Table, levels: int, similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Exact similarity of a group's likely pairs: linked sets, how many documents each links to, and a common root."""
+def _verified(group: pa.Table, levels: int, similarity: float) -> tuple[np.ndarray, ...]:
+    """Exact similarity of a group's likely pairs: linked sets, how many documents each links to, a common root and the weakest link."""
     ids = group.column("set_id").to_numpy()
     once = np.concatenate([[True], ids[1:] != ids[:-1]])  # repeated rows of a document
     group, ids = group.filter(pa.array(once)), ids[once]
@@ -189,8 +270,12 @@ def _verified(group: pa.Table, levels: int, similarity: float) -> tuple[np.ndarr
         else:
             common[pairs] = np.add.reduceat(mark[numbers], edges[:-1], dtype=np.int64)[j[pairs]]
         mark[numbers[edges[left]:edges[left + 1]]] = False
-    near = common >= similarity * (sizes[i] + sizes[j] - common) - 1e-9
-    i, j = i[near], j[near]
+    union = sizes[i] + sizes[j] - common
+    near = common >= similarity * union - 1e-9
+    i, j, alike = i[near], j[near], (common / union)[near]
+    weakest = np.ones(len(ids))
+    np.minimum.at(weakest, i, alike)
+    np.minimum.at(weakest, j, alike)
     links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
     root = np.arange(len(ids))
     while True:
@@ -201,7 +286,7 @@ def _verified(group: pa.Table, levels: int, similarity: float) -> tuple[np.ndarr
         if (root == before).all():
             break
     linked = links > 0
-    return ids[linked], links[linked].astype(np.int64), ids[root][linked]
+    return ids[linked], links[linked].astype(np.int64), ids[root][linked], weakest[linked]
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -225,6 +225,29 @@ def test_near_duplicates_match_brute_force(spark, odd, empty):
     assert ngram_join.drop_near_duplicates(empty).count() == 0
 
 
+def test_large_groups_of_near_copies_match_brute_force(spark, monkeypatch):
+    """Groups around a hub, others at the edge of the allowed distance, and blocks that a node is cut into."""
+    monkeypatch.setattr(ngram_join, "BLOCK", 15)
+    rng, texts = random.Random(8), []
+    for i in range(160):
+        words = prose(i % 2, 150)
+        for _ in range(i % 5 if i < 120 else 6):
+            words[rng.randrange(len(words))] = f"changed{i}"
+        texts.append((i, " ".join(words)))
+    docs = table(spark, [*texts, texts[7], (500, texts[9][1])])
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in texts}
+    copies = {i: 1 + (t in (texts[7][1], texts[9][1])) for i, t in texts}
+    same = {i: sum(copies[j] for j, b in sets.items() if len(a & b) >= 0.8 * len(a | b)) - 1 for i, a in sets.items()}
+    found = ngram_join.near_duplicates(docs).collect()
+    assert len(found) == 162 and {r.doc_id: r.n_links for r in found if r.doc_id != 500} == same
+    classes = {r.doc_id: r.class_id for r in found}
+    assert all(classes[i] == classes[j] for i, j in combinations(sets, 2) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]))
+
+    labelled = ngram_join.forest_labels(docs).dropDuplicates(["set_id"]).selectExpr("set_id", "labels", "struct(doc_id, text_key) AS key")
+    hubs = ngram_join.hub_groups(docs, labelled, ngram_join.prefix_forest(labelled), 0.8)
+    assert hubs.count() > 60
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in components(edges).collect()} == {i: 0 for i in range(41)} | {100: 100, 101: 100}
