@@ -7,10 +7,8 @@ unlike as the weakest link found so far meet with the target chance. A shorter p
 texts of different branches. Pairs that meet are compared on their whole labels
 first and then exactly on their shingle sets.
 
-Large groups of near copies are gathered around a hub: texts within half the allowed distance of it are
-all linked to each other, since the Jaccard distance keeps the triangle inequality, so their links
-are counted without comparing pairs. Other texts of a crowded node are cut into blocks, and every pair of blocks is a
-group of its own, so no task holds more than two blocks. Texts with the same shingles are joined once and
+Crowded nodes are cut into blocks, and every pair of blocks is a group of its own, so no
+task holds more than two blocks. Texts with the same shingles are joined once and
 counted with their number of copies; pairs are never written out as rows.
 """
 
@@ -137,61 +135,19 @@ def prefix_forest(sets: DataFrame) -> DataFrame:
             .repartitionByRange("tree", "label", "set_id").sortWithinPartitions("tree", "label"))
 
 
-def hub_groups(docs: DataFrame, sets: DataFrame, forest: DataFrame, similarity: float) -> DataFrame:
-    """Sets around a common hub, all similar to each other: ``set_id`` and ``hub``, for groups of more than a block.
-
-    Hubs are the smallest sets of crowded leaves of the forest. A set belongs to its smallest hub
-    if the distance to it is at most half of what a link allows.
-    """
-    leaves = forest.withColumn("leaf", F.xxhash64("tree", "label"))
-    crowded = leaves.groupBy("leaf").agg(F.count("*").alias("n"), F.min("set_id").alias("hub")).where(F.col("n") > BLOCK)
-    chosen = materialize(leaves.join(small_side(crowded), "leaf").groupBy("set_id").agg(F.min("hub").alias("hub")))
-    chunks = chosen.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks"))
-    keys = sets.select("set_id", "key")
-    members = (chosen.join(small_side(chunks), "hub").join(keys, "set_id")
-               .select("key", "set_id", "hub", F.pmod(F.xxhash64("set_id"), "chunks").cast("int").alias("chunk"), F.lit(1).alias("place")))
-    centres = (chunks.join(keys, F.col("hub") == F.col("set_id"))
-               .select("key", "set_id", "hub", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), F.lit(0).alias("place")))
-    rays = materialize(members.unionByName(centres).withColumn("cell", F.xxhash64("hub", "chunk")).drop("chunk"))
-
-    def near_hub(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, "cell"):
-            shingles, keep = table.column("shingles"), np.zeros(table.num_rows, bool)
-            place = table.column("place").to_numpy()
-            for a, b in zip(starts, starts[1:]):
-                centre = np.frombuffer(shingles[a].as_py(), np.uint64)
-                for row in range(a, b):
-                    if place[row]:
-                        other = np.frombuffer(shingles[row].as_py(), np.uint64)
-                        common = len(np.intersect1d(centre, other, assume_unique=True))
-                        keep[row] = common >= (1 + similarity) / 2 * (len(centre) + len(other) - common)
-            yield from table.filter(pa.array(keep)).select(["set_id", "hub"]).to_batches()
-
-    near = materialize(_with_shingles(docs, rays).repartition("cell").sortWithinPartitions("cell", "place")
-                       .mapInArrow(tidy(near_hub), "set_id long, hub long").distinct())
-    return near.join(small_side(near.groupBy("hub").count().where(F.col("count") > BLOCK).select("hub")), "hub")
-
-
 def _cells(forest: DataFrame, levels: int) -> DataFrame:
     """Where texts meet below nodes of depth ``levels``: ``set_id``, ``tree``, its ``block`` and the ``cell`` of two blocks.
 
-    Nodes with a single branch have nothing new to compare, nor have texts around the same hub.
+    Nodes with a single branch have nothing new to compare.
     """
     shift = LEVEL_BITS * (LEVELS - levels)
     branch = F.shiftright("label", max(shift - LEVEL_BITS, 0))
     below = forest.withColumn("node", F.xxhash64("tree", F.shiftright("label", shift)))
-    parts = below.groupBy("node", "hub").agg(F.count("*").alias("n"), F.min(branch).alias("low"), F.max(branch).alias("high"))
-    nodes = (parts.groupBy("node").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"),
-                                       F.collect_list(F.struct("hub", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))).alias("parts"))
-             .where("n > 1" if levels == LEVELS else "n > 1 AND low < high"))
-    others = F.flatten(F.transform(
-        F.filter("parts", lambda p: (p.hub == 0) | (p.hub != F.col("own.hub"))),
-        lambda p: F.transform(F.sequence(F.lit(0), p.blocks - 1), lambda number: F.xxhash64(p.hub, number))))
-    layout = (nodes.select("node", "parts", F.explode("parts").alias("own"))
-              .select("node", "own.hub", "own.blocks", others.alias("others")).where(F.size("others") > 0))
-    return (below.join(layout, ["node", "hub"])
-            .withColumn("block", F.xxhash64("hub", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")))
-            .select("set_id", "tree", "node", "block", F.explode("others").alias("other"))
+    nodes = (below.groupBy("node").agg(F.count("*").alias("n"), F.min(branch).alias("low"), F.max(branch).alias("high"))
+             .where("n > 1" if levels == LEVELS else "low < high")
+             .select("node", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    return (below.join(nodes, "node").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("set_id", "tree", "block", F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
 
 
@@ -211,7 +167,7 @@ def links_at(docs: DataFrame, sets: DataFrame, forest: DataFrame, levels: int, s
             yield from table.filter(pa.array(keep)).select(["set_id", "tree", "block", "cell"]).to_batches()
 
     meetings = (cells.repartition("cell").sortWithinPartitions("cell")
-                .mapInArrow(tidy(promising), "set_id long, tree int, block long, cell long")
+                .mapInArrow(tidy(promising), "set_id long, tree int, block int, cell long")
                 .groupBy("set_id").agg(F.collect_list(F.struct("cell", "tree", "block")).alias("meetings")))
     members = (_with_shingles(docs, materialize(meetings.join(sets, "set_id")))
                .select("set_id", "copies", "labels", "shingles", F.explode("meetings").alias("m")).select("*", "m.*").drop("m"))
@@ -232,11 +188,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, similarity: float = SIMILARIT
     ``sets`` has ``set_id``, ``copies``, ``labels`` and the ``key`` (see ``row_key``) of one document for each set.
     """
     forest = materialize(prefix_forest(sets))
-    hubs = materialize(hub_groups(docs, sets, forest, similarity))
-    around = hubs.join(sets.select("set_id", "copies"), "set_id")
-    whole = around.groupBy("hub").agg(F.sum("copies").alias("documents"), F.min("set_id").alias("root"))
-    found = [around.join(small_side(whole), "hub").select("set_id", (F.col("documents") - F.col("copies")).alias("links"), "root")]
-    forest = forest.join(small_side(hubs.select("set_id", F.xxhash64("hub").alias("hub"))), "set_id", "left").fillna(0, "hub")
+    found = []
     weakest = None
     for levels in range(LEVELS, 0, -1):
         links = materialize(links_at(docs, sets, forest, levels, similarity))

@@ -226,7 +226,7 @@ def test_near_duplicates_match_brute_force(spark, odd, empty):
 
 
 def test_large_groups_of_near_copies_match_brute_force(spark, monkeypatch):
-    """Groups around a hub, others at the edge of the allowed distance, and blocks that a node is cut into."""
+    """Copies up to and beyond the allowed distance, in nodes that are cut into blocks."""
     monkeypatch.setattr(ngram_join, "BLOCK", 15)
     rng, texts = random.Random(8), []
     for i in range(160):
@@ -243,10 +243,6 @@ def test_large_groups_of_near_copies_match_brute_force(spark, monkeypatch):
     classes = {r.doc_id: r.class_id for r in found}
     assert all(classes[i] == classes[j] for i, j in combinations(sets, 2) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]))
 
-    labelled = ngram_join.forest_labels(docs).dropDuplicates(["set_id"]).selectExpr("set_id", "labels", "struct(doc_id, text_key) AS key")
-    hubs = ngram_join.hub_groups(docs, labelled, ngram_join.prefix_forest(labelled), 0.8)
-    assert hubs.count() > 60
-
 
 def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
