@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -41,6 +42,7 @@ def test_ids_are_the_tokenizers(monkeypatch):
     letters = "ab'sStTdDmlLveRE  \n\t\r\x0b\x1c\x85\xa0ßÉé×÷_-<|>09²½İσΣς☃’“é中ﬁ́​"
     texts = ["".join(rng.choices(letters, k=rng.randint(0, 25))) for _ in range(5000)] + ["a<|endoftext|>b", "<|StartOfText|>"]
     assert fast(texts) == [ids_of(encode, t) for t in texts]
+    assert fast(pa.array(texts).slice(100, 50)) == fast(texts[100:150]) and fast(pa.array(["", ""])) == [b"", b""]
     monkeypatch.setattr(tokenizer, "REMEMBERED", 10)
     fast.forget()
     assert fast(texts[:50]) + fast(texts[50:99]) == [ids_of(encode, t) for t in texts[:99]]
