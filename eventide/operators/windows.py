@@ -1,9 +1,8 @@
 """Event-time and count windows.
 
-Time windows use Spark's ``window`` function: epoch-aligned, half-open
-``[start, end)``; a sliding window expands each row into ``ceil(size/slide)``
-candidate windows inside generated code, and the map-side partial aggregate
-shrinks them before the one shuffle. Count windows are built on the
+Time windows are epoch-aligned and half-open, ``[start, end)``, as those of Spark's
+``window`` function. Sliding counts of a table first count rows per pane, so that no
+aggregate ever holds a row once for each window around it. Count windows are built on the
 skew-safe ordered scan (:mod:`eventide.operators.scan`) and sessions on panes, so a
 user holding a large share of all clicks is still spread over many tasks.
 """
@@ -11,6 +10,7 @@ user holding a large share of all clicks is still spread over many tasks.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +39,10 @@ def window_counts(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
 
     Rows with a null time are skipped. Only windows with rows appear.
     """
+    size_ms = parse_duration_ms(size)
+    slide_ms = size_ms if slide is None else parse_duration_ms(slide)
+    if slide_ms < size_ms and not df.isStreaming:
+        return _sliding_counts(df, keys, ts, size_ms, slide_ms, count_col)
     w = time_window(ts, size, slide)
     return (df.where(F.col(ts).isNotNull())
             .groupBy(*keys, w.alias("w"))
@@ -47,6 +51,35 @@ def window_counts(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
                     F.col("w.end").alias("window_end"), count_col))
 
 
+def _sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, slide_ms: int, count_col: str, bits: int = 12) -> DataFrame:
+    """:func:`window_counts` for the overlapping windows of a table.
+
+    Rows are counted per key and pane, the longest time that divides size and slide. A
+    window belongs to its first pane with rows, which adds up those that follow it in
+    time order. A key's panes are dealt out in blocks of ``2**bits``; the first panes of a block are
+    also seen by the one before, whose last windows reach into it.
+    """
+    width = gcd(size_ms, slide_ms)
+    per, step = size_ms // width, slide_ms // width
+    bits = max(bits, per.bit_length())
+    pane, block = F.col("__pane"), F.col("__block")
+    panes = (df.where(F.col(ts).isNotNull())
+             .groupBy(*keys, F.floor(epoch_ms(ts) / width).alias("__pane")).agg(F.count(F.lit(1)).alias("__n"))
+             .withColumn("__block", F.explode(F.array_distinct(F.array(
+                 F.shiftright(pane, bits), F.shiftright(pane - (per - 1), bits))))))
+    order = Window.partitionBy(*keys, "__block").orderBy("__pane")
+    first = F.greatest(pane - (per - 1), F.lag("__pane").over(order) + 1, F.shiftleft(block, bits))
+    last = F.least(pane, F.shiftleft(block + 1, bits) - 1)
+    counted = F.aggregate(F.filter("__ahead", lambda p: p["__pane"] < F.col("__w") * step + per),
+                          F.lit(0).cast("long"), lambda total, p: total + p["__n"])
+    return (panes.select(*keys, F.ceil(first / step).alias("__first"), F.floor(last / step).alias("__last"),
+                         F.collect_list(F.struct("__pane", "__n")).over(order.rangeBetween(0, per - 1)).alias("__ahead"))
+            .where("__first <= __last")
+            .select(*keys, "__ahead", F.explode(F.sequence("__first", "__last")).alias("__w"))
+            .select(*keys, F.timestamp_millis(F.col("__w") * slide_ms).alias("window_start"),
+                    F.timestamp_millis(F.col("__w") * slide_ms + size_ms).alias("window_end"), counted.alias(count_col)))
+
+
 def with_bounds_ms(df: DataFrame) -> DataFrame:
     """Add ``window_start_ms`` and ``window_end_ms`` from the window timestamps."""
     return df.withColumns({"window_start_ms": epoch_ms("window_start"),

@@ -8,6 +8,9 @@ rows: empty and blank lines, double spaces, nulls and repeated keys.
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
+from math import gcd
 
 import pytest
 from pyspark.sql import functions as F
@@ -276,3 +279,22 @@ def test_mean_time_does_not_overflow(spark):
     got = windows.mean_time(df, ["user_name"], "ts", "10 milliseconds").select("clicks", "mean_ts_ms").collect()
     want = sum(base + (i % 7) for i in range(3000)) // 3000
     assert [(r.clicks, r.mean_ts_ms) for r in got] == [(3000, want)]
+
+
+@pytest.mark.parametrize("size, slide", [(10_000, 2_000), (10, 3), (7, 7)])
+def test_window_counts_match_brute_force(spark, size, slide):
+    """Times before and after the epoch, across blocks of panes, with repeats and nulls."""
+    rng = random.Random(size)
+    near = [rng.randrange(-6 * size, 6 * size) for _ in range(150)] + [4096 * gcd(size, slide) + rng.randrange(-size, size) for _ in range(50)]
+    rows = [(rng.choice(["a", "b", None]), t) for t in near] + [("a", None)]
+    clicks = spark.createDataFrame(rows, "k string, ms long").select("k", F.timestamp_millis("ms").alias("ts"))
+    want = Counter((k, s) for k, t in rows if t is not None for s in range(t // slide * slide, t - size, -slide))
+    counts = windows.window_counts(clicks, ["k"], "ts", size, slide)
+    found = [(r.k, r.s, r.e - r.s, r.visit_count) for r in counts.select("k", F.unix_millis("window_start").alias("s"), F.unix_millis("window_end").alias("e"), "visit_count").collect()]
+    assert sorted(found, key=str) == sorted(((k, s, size, n) for (k, s), n in want.items()), key=str)
+
+
+def test_sliding_counts_do_not_multiply_rows_before_an_aggregate(spark):
+    clicks = spark.range(10).select(F.lit("a").alias("k"), F.timestamp_millis("id").alias("ts"))
+    plan = windows.window_counts(clicks, ["k"], "ts", 10, 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan.split("Aggregate")[-1]
