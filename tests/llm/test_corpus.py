@@ -337,3 +337,24 @@ def test_passages_are_found_among_documents_with_a_part_of_them(spark, length, o
     found = {frozenset((r.doc_id, r.other_id)) for r in substring.repeated_passages(table(spark, [(ids[i], t) for i, t in texts])).collect()}
     wanted = {frozenset((ids[i], ids[i + 1])) for i in range(0, len(texts), 2 + others)}
     assert len(wanted & found) == 60
+
+
+def test_every_verbatim_passage_is_found(spark):
+    """Passages of 50 words whose halves also stand in others, so that neighbours in any order share one half only."""
+    texts = []
+    for group in range(40):
+        shared = prose(7000 + group, 50)
+        for k in range(60):
+            a, b = (0, 50) if k % 20 == 0 else (0, 42) if k % 2 else (8, 50)
+            texts.append((len(texts), " ".join(prose(50_000 + len(texts), 30) + shared[a:b] + prose(-50_000 - len(texts), 30))))
+    found = {i: r.class_id for r in substring.repeated_passages(table(spark, texts)).collect() for i in (r.doc_id, r.other_id)}
+    assert found == {i: i // 60 * 60 for i in range(0, len(texts), 20)}
+
+
+def test_a_passage_may_differ_at_its_ends(spark):
+    """45 words of 50 are 41 of 51 different shingles, a similarity of 0.8; 44 words are too few."""
+    texts = [(10 * n + k, " ".join(prose(600 + 10 * n + k, 30 * k) + prose(n, n) + prose(800 + 10 * n + k, 40))) for n in (44, 45) for k in (0, 1)]
+    parts = [np.concatenate([substring.Words([t]).shingles()[0]]) for _, t in texts]
+    assert not substring.common_passages(parts[0], parts[1], 50, 0.8)
+    (start, end, other, other_end, near), = substring.common_passages(parts[2], parts[3], 50, 0.8)
+    assert (start, end, other, other_end) == (0, 50, 30, 80) and near == 41 / 51
