@@ -48,6 +48,23 @@ def test_ids_are_the_tokenizers(monkeypatch):
     assert fast(texts[:50]) + fast(texts[50:99]) == [ids_of(encode, t) for t in texts[:99]]
 
 
+def test_words_are_cut_into_parts():
+    texts = ["Don't STOP,\nI'LL'S", "", "'", "sÉ×é_42 It’s b<|C ''s"]
+    parts, first = tokenizer.word_parts(pa.array(texts, pa.large_string()))
+    assert parts.to_pylist() == ["don", "'t", "stop", ",", "i", "'ll", "'s", "'", "sé", "×", "é", "_", "4", "2", "It’s", "b<|C", "''", "s"]
+    assert first.tolist() == [0, 7, 7, 8, 18]
+
+
+def test_the_next_task_knows_long_words(monkeypatch):
+    fast = tokenizer.WordTokenizer(VOCABULARY)
+    fast(["extraordinarily short words"])
+    fast.forget()
+    assert "extraordinarily" in fast.parts
+    monkeypatch.setattr(tokenizer, "REMEMBERED", 4)
+    fast.forget()
+    assert set(fast.parts) == {"short", "words"}
+
+
 def test_documents_come_back_from_their_files(spark, scratch):
     rng = random.Random(5)
     texts = [(i, " ".join(rng.choices("the quick brown fox jumps over a lazy dog's 42 éclairs".split(), k=rng.choice([0, 3, 50, 3000])))) for i in range(200)]
