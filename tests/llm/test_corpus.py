@@ -9,11 +9,13 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from itertools import combinations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -183,6 +185,21 @@ def test_toxicity_on_unseen_rows(spark, odd, empty):
     assert toxicity.score(empty, model).count() == 0
 
 
+def test_features_of_many_rows_take_little_memory():
+    rng, features = np.random.default_rng(5), np.arange(0, 3000, 7, dtype=np.uint64)
+    lists = [rng.choice(3000, n, replace=False) + 1 for n in [0, *rng.integers(100, 300, 3000), 0]]
+    counts = [found % 5 + 1 for found in lists]
+    batch = pa.record_batch([pa.array([i % 2 for i in range(len(lists))], pa.int32()), pa.array(lists, pa.list_(pa.int64())),
+                             pa.array(counts, pa.list_(pa.int32()))], ["label", "features", "counts"])
+    tracemalloc.start()
+    found = toxicity._columns(batch.slice(1), features)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * sum(map(len, lists))  # a Python number in a list takes about as much, and each feature has two
+    assert found.column("columns").to_pylist() == [[h // 7 for h in row.tolist() if h % 7 == 0 and h < 3000] for row in lists[1:]]
+    assert found.column("counts").to_pylist() == [[h % 5 + 1 for h in row.tolist() if h % 7 == 0 and h < 3000] for row in lists[1:]]
+
+
 def test_additive_model_learns_an_interaction():
     x = np.random.default_rng(3).random((4000, 3))
     y = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.5)).astype(float)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,18 @@ def test_words_are_cut_into_parts():
     assert first.tolist() == [0, 7, 7, 8, 18]
 
 
+def test_remembered_parts_take_little_memory():
+    fast, rng = tokenizer.WordTokenizer(VOCABULARY), random.Random(6)
+    text = " ".join("".join(rng.choices("abcdefghij", k=8)) for _ in range(50_000))
+    fast(["a first call"])
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    fast([text])
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 80 * len(fast.parts)
+
+
 def test_the_next_task_knows_long_words(monkeypatch):
     fast = tokenizer.WordTokenizer(VOCABULARY)
     fast(["extraordinarily short words"])
