session_url_paths: shuffle each click once

Symptom: session_url_paths shuffled about nine times the size of the click table (359 MB written and read for 0.04 GB of clicks).
Evidence: the plan counted clicks per half hour twice, once for sessions inside a time bucket and once for those at its edge, because the two filters let Spark push down different null checks; the clicks were then joined to their sessions and shuffled again by session.
Fix: both filters use one distance to the bucket's edge, so Spark runs the steps below them once, and the first clicks of each half hour become a list that travels with its counts until sessions are joined. Results are the same, also for null users, null URLs and repeated rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 634 -> 526 s, shuffle 3.81 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.55 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 2299 -> 1989 s, shuffle 23.07 -> 11.24 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.33 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 499 -> 447 s, shuffle 3.15 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.50 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -171,7 +171,8 @@ def approx_distinct(df: DataFrame, user: str, ts: str, size: str | int,
                     epoch_ms("w.end").alias("window_end_ms"), "uv_estimate"))
 
 
-def session_counts(df: DataFrame, key: str, ts: str, gap: str | int, bits: int = 12) -> DataFrame:
+def session_counts(df: DataFrame, key: str, ts: str, gap: str | int, bits: int = 12,
+                   paths: DataFrame | None = None, path_len: int = 20) -> DataFrame:
     """One row per session: ``key, session_start, session_end, clicks``.
 
     Rows are first counted per key and pane of one gap's width: rows of one pane
@@ -180,31 +181,45 @@ def session_counts(df: DataFrame, key: str, ts: str, gap: str | int, bits: int =
     panes. Only a session that starts within one gap of its bucket's start or ends
     within one gap of its end can go on in a neighbouring bucket; those (at most two
     per key and active bucket) are joined per key in time order.
+
+    ``paths`` may hold a list for each key and pane (``key, __pane, path``). Sessions
+    then also get ``path``, the first ``path_len`` elements of their panes' lists.
     """
     gap_ms = parse_duration_ms(gap)
     ms = epoch_ms(ts)
     panes = (df.where(F.col(ts).isNotNull())
              .groupBy(key, F.floor(ms / gap_ms).alias("__pane"))
-             .agg(F.min(ms).alias("__s"), F.max(ms).alias("__l"), F.count(F.lit(1)).alias("clicks"))
-             .withColumn("__b", F.shiftright("__pane", bits)))
+             .agg(F.min(ms).alias("__s"), F.max(ms).alias("__l"), F.count(F.lit(1)).alias("clicks")))
+    if paths is not None:
+        panes = panes.join(paths, [key, "__pane"])
+    panes = panes.withColumn("__b", F.shiftright("__pane", bits))
 
     def joined(parts: DataFrame, *keys: str) -> DataFrame:
         order = Window.partitionBy(*keys).orderBy("__s")
         before = F.lag("__l").over(order)
-        return (parts.withColumn("__new", (before.isNull() | (F.col("__s") - before > gap_ms)).cast("int"))
-                .withColumn("__sid", F.sum("__new").over(order))
-                .groupBy(*keys, "__sid")
-                .agg(F.min("__s").alias("__s"), F.max("__l").alias("__l"), F.sum("clicks").alias("clicks")))
+        found = (parts.withColumn("__new", (before.isNull() | (F.col("__s") - before > gap_ms)).cast("int"))
+                 .withColumn("__sid", F.sum("__new").over(order)))
+        path = []
+        if paths is not None:
+            # No list is empty, so those after a session's first path_len add nothing to its path.
+            leads = ~F.lag("__sid", path_len).over(order).eqNullSafe(F.col("__sid"))
+            found = found.withColumn("__lead", F.when(leads, F.struct("__s", "path")))
+            lists = F.transform(F.array_sort(F.collect_list("__lead")), lambda e: e["path"])
+            path = [F.slice(F.flatten(lists), 1, path_len).alias("path")]
+        return (found.groupBy(*keys, "__sid")
+                .agg(F.min("__s").alias("__s"), F.max("__l").alias("__l"), F.sum("clicks").alias("clicks"), *path))
 
     partial = joined(panes, key, "__b")
     width = gap_ms << bits
     start = F.col("__b") * width
-    edge = (F.col("__s") - start < gap_ms) | (F.col("__l") >= start + width - gap_ms)
-    columns = [key, "__s", "__l", "clicks"]
-    return (partial.where(~edge).select(columns)
-            .unionByName(joined(partial.where(edge), key).select(columns))
+    # One distance for both filters: their plans are then the same up to here, and Spark runs them once.
+    to_edge = F.least(F.col("__s") - start, start + width - 1 - F.col("__l"))
+    path = [] if paths is None else ["path"]
+    columns = [key, "__s", "__l", "clicks", *path]
+    return (partial.where(to_edge >= gap_ms).select(columns)
+            .unionByName(joined(partial.where(to_edge < gap_ms), key).select(columns))
             .select(key, F.timestamp_millis("__s").alias("session_start"),
-                    F.timestamp_millis(F.col("__l") + gap_ms).alias("session_end"), "clicks"))
+                    F.timestamp_millis(F.col("__l") + gap_ms).alias("session_end"), "clicks", *path))
 
 
 def sessions(df: DataFrame, key: str, ts: str, gap: str | int, order: str = "seq",
@@ -214,33 +229,22 @@ def sessions(df: DataFrame, key: str, ts: str, gap: str | int, order: str = "seq
     time order, then ``order`` (nulls kept). ``session_end`` is the last time
     plus the gap.
 
-    Session bounds come from :func:`session_counts`. For a path, each pane of one
-    gap's width gives its first ``path_len`` rows only, which Spark cuts in every task
-    before the shuffle. A pane lies in one session, so rows find theirs by an
-    equi-join on key and pane, and a long session is never gathered whole.
+    Sessions come from :func:`session_counts`. For a path, each pane of one gap's
+    width gives its first ``path_len`` rows only, which Spark cuts in every task
+    before the shuffle. They travel on as the pane's list, so a row is shuffled
+    once and a long session is never gathered whole.
     """
     gap_ms = parse_duration_ms(gap)
-    bounds = session_counts(df, key, ts, gap_ms)
     if not path_col:
-        return bounds
-    found = [key, "session_start", "session_end", "clicks"]
-
-    def pane(ms: Column) -> Column:
-        return F.floor(ms / gap_ms)
-
-    spans = bounds.withColumn("__pane", F.explode(F.sequence(
-        pane(epoch_ms("session_start")), pane(epoch_ms("session_end") - gap_ms))))
+        return session_counts(df, key, ts, gap_ms)
     in_pane = Window.partitionBy(key, "__pane").orderBy("__ms", order)
-    in_session = Window.partitionBy(*found).orderBy("__ms", order)
-    rows = (df.where(F.col(ts).isNotNull())
-            .select(key, F.col(order), F.col(path_col).alias("__v"), epoch_ms(ts).alias("__ms"))
-            .withColumn("__pane", pane(F.col("__ms")))
-            .withColumn("__p", F.row_number().over(in_pane)).where(F.col("__p") <= path_len))
-    return (rows.join(spans, [key, "__pane"])
-            .withColumn("__p", F.row_number().over(in_session)).where(F.col("__p") <= path_len)
-            .groupBy(*found)
-            .agg(F.transform(F.array_sort(F.collect_list(F.struct("__p", "__v"))),
-                             lambda e: e["__v"]).alias("path")))
+    paths = (df.where(F.col(ts).isNotNull())
+             .select(key, F.col(order), F.col(path_col).alias("__v"), epoch_ms(ts).alias("__ms"))
+             .withColumn("__pane", F.floor(F.col("__ms") / gap_ms))
+             .withColumn("__p", F.row_number().over(in_pane)).where(F.col("__p") <= path_len)
+             .withColumn("path", F.collect_list(F.struct("__v")).over(in_pane.rowsBetween(0, path_len - 1)))
+             .where(F.col("__p") == 1).select(key, "__pane", F.col("path.__v").alias("path")))
+    return session_counts(df, key, ts, gap_ms, paths=paths, path_len=path_len)
 
 
 def numbered(df: DataFrame, key: str, order: str = "seq", out: str = "k") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -282,6 +283,40 @@ def test_session_stitching_across_tiny_buckets(spark, seed):
         assert got == want
 
 
+def test_session_paths_across_buckets(spark):
+    """Sessions longer than a path and over the end of a bucket of panes, with null URLs, users and times."""
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice(["hot", "hot", "a", None]), rnd.choice([None, "/a", "/b", f"/{i}"]), rnd.choice([None, *[rnd.randint(40_700, 41_200)] * 9]))
+            for i in range(900)]
+    clicks = spark.createDataFrame(rows, "seq long, user_name string, url string, ms long").withColumn("ts", F.timestamp_millis("ms"))
+    gap, want = 10, []
+    for user in ("hot", "a"):
+        found = []
+        for at, _, url in sorted((at, seq, url) for seq, u, url, at in rows if u == user and at is not None):
+            if not found or at - found[-1][-1][0] > gap:
+                found.append([])
+            found[-1].append((at, url))
+        want += [(user, s[0][0], s[-1][0] + gap, len(s), [url for _, url in s[:20]]) for s in found]
+    assert max(n for *_, n, _ in want) > 100
+    got = windows.sessions(clicks, "user_name", "ts", gap, path_col="url").collect()
+    assert sorted(((r.user_name, ms(r.session_start), ms(r.session_end), r.clicks, r.path) for r in got), key=lambda s: s[:2]) == sorted(want, key=lambda s: s[:2])
+
+
+def test_session_paths_shuffle_each_click_once(spark, small):
+    """Clicks and counts are dealt out by pane, panes by bucket and the few sessions at a bucket's edge by user."""
+    found = window_jobs.session_url_paths(spark, small)
+    whole_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in whole_plan}
+    try:
+        for k, v in whole_plan.items():
+            spark.conf.set(k, v)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(re.findall(r"\n[ :+-]*Exchange hashpartitioning", plan)) == 4, plan
+
+
 def test_value_lists_from_chunks(spark):
     """A key with most rows, nulls and keys without values, with lists across many chunks."""
     rng = random.Random(4)
