pv_uv_sliding: count visitors per pane, not per window

Symptom: pv_uv_sliding needed by far the most memory in its aggregates, and spilled to disk when a task had less of it.
Evidence: every click was copied into its five windows before the first aggregate, so both the map side and the reduce side held five rows per click, each with the user's name and the window's bounds.
Fix: clicks are counted per user and 2 ms pane; each pane keeps how many of its users were last seen in which earlier pane, and a window adds up its panes at the very end, so no aggregate holds a row once per window. Blocks of panes keep a busy user spread over tasks. Tumbling windows and streams keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 497 -> 426 s, shuffle 3.99 -> 1.66 GB, spill 1.35 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 1040 -> 336 MB; at 6 GB of input CPU 2167 -> 1445 s, shuffle 24.03 -> 9.68 GB, spill 9.18 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 1107 -> 403 MB; with hot keys, at 1 GB of input CPU 520 -> 404 s, shuffle 3.85 -> 1.60 GB, spill 1.45 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 919 -> 336 MB.

@@ -9,7 +9,7 @@ user holding a large share of all clicks is still spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import gcd
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,10 +51,19 @@ def window_counts(df: DataFrame, keys: Sequence[str], ts: str, size: str | int,
                     F.col("w.end").alias("window_end"), count_col))
 
 
-def _sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, slide_ms: int, count_col: str, bits: int = 12) -> DataFrame:
-    """:func:`window_counts` for the overlapping windows of a table.
+def _sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, slide_ms: int, count_col: str) -> DataFrame:
+    """:func:`window_counts` for the overlapping windows of a table, from rows counted per key and pane."""
+    panes = (df.where(F.col(ts).isNotNull())
+             .groupBy(*keys, F.floor(epoch_ms(ts) / gcd(size_ms, slide_ms)).alias("__pane")).agg(F.count(F.lit(1)).alias("__n")))
+    return _over_panes(panes, keys, size_ms, slide_ms, {count_col: lambda p, start: p["__n"]})
+
 
-    Rows are counted per key and pane, the longest time that divides size and slide. A
+def _over_panes(panes: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int,
+                sums: Mapping[str, Callable[[Column, Column], Column]], bits: int = 12) -> DataFrame:
+    """Sums over the overlapping windows of a table of panes: ``keys, window_start, window_end`` and ``sums``.
+
+    A pane, numbered in ``__pane``, is the longest time that divides size and slide. Each sum
+    gets a row of ``panes`` and the window's first pane, and says what the row adds. A
     window belongs to its first pane with rows, which adds up those that follow it in
     time order. A key's panes are dealt out in blocks of ``2**bits``; the first panes of a block are
     also seen by the one before, whose last windows reach into it.
@@ -63,21 +72,25 @@ def _sliding_counts(df: DataFrame, keys: Sequence[str], ts: str, size_ms: int, s
     per, step = size_ms // width, slide_ms // width
     bits = max(bits, per.bit_length())
     pane, block = F.col("__pane"), F.col("__block")
-    panes = (df.where(F.col(ts).isNotNull())
-             .groupBy(*keys, F.floor(epoch_ms(ts) / width).alias("__pane")).agg(F.count(F.lit(1)).alias("__n"))
-             .withColumn("__block", F.explode(F.array_distinct(F.array(
-                 F.shiftright(pane, bits), F.shiftright(pane - (per - 1), bits))))))
+    row = F.struct(*[c for c in panes.columns if c not in keys])
+    dealt = panes.withColumn("__block", F.explode(F.array_distinct(F.array(
+        F.shiftright(pane, bits), F.shiftright(pane - (per - 1), bits)))))
     order = Window.partitionBy(*keys, "__block").orderBy("__pane")
     first = F.greatest(pane - (per - 1), F.lag("__pane").over(order) + 1, F.shiftleft(block, bits))
     last = F.least(pane, F.shiftleft(block + 1, bits) - 1)
-    counted = F.aggregate(F.filter("__ahead", lambda p: p["__pane"] < F.col("__w") * step + per),
-                          F.lit(0).cast("long"), lambda total, p: total + p["__n"])
-    return (panes.select(*keys, F.ceil(first / step).alias("__first"), F.floor(last / step).alias("__last"),
-                         F.collect_list(F.struct("__pane", "__n")).over(order.rangeBetween(0, per - 1)).alias("__ahead"))
+    start = F.col("__w") * step
+    within = F.filter("__ahead", lambda p: p["__pane"] < start + per)
+
+    def added(adds: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(within, F.lit(0).cast("long"), lambda total, p: total + adds(p, start))
+
+    return (dealt.select(*keys, F.ceil(first / step).alias("__first"), F.floor(last / step).alias("__last"),
+                         F.collect_list(row).over(order.rangeBetween(0, per - 1)).alias("__ahead"))
             .where("__first <= __last")
             .select(*keys, "__ahead", F.explode(F.sequence("__first", "__last")).alias("__w"))
             .select(*keys, F.timestamp_millis(F.col("__w") * slide_ms).alias("window_start"),
-                    F.timestamp_millis(F.col("__w") * slide_ms + size_ms).alias("window_end"), counted.alias(count_col)))
+                    F.timestamp_millis(F.col("__w") * slide_ms + size_ms).alias("window_end"),
+                    *[added(adds).alias(name) for name, adds in sums.items()]))
 
 
 def with_bounds_ms(df: DataFrame) -> DataFrame:
@@ -123,8 +136,13 @@ def pv_uv(df: DataFrame, user: str, ts: str, size: str | int,
 
     First rows per (window, user), then per window: ``pv`` sums and ``uv``
     counts them. Both steps aggregate map-side, so a hot user costs nothing
-    extra, and the same plan also runs on a stream.
+    extra, and the same plan also runs on a stream. Overlapping windows of a
+    table count per pane instead, see :func:`_sliding_pv_uv`.
     """
+    size_ms = parse_duration_ms(size)
+    slide_ms = size_ms if slide is None else parse_duration_ms(slide)
+    if slide_ms < size_ms and not df.isStreaming:
+        return _sliding_pv_uv(df, user, ts, size_ms, slide_ms)
     w = time_window(ts, size, slide)
     per_user = (df.where(F.col(ts).isNotNull())
                 .groupBy(w.alias("w"), F.col(user).alias("__u"))
@@ -135,6 +153,31 @@ def pv_uv(df: DataFrame, user: str, ts: str, size: str | int,
                     F.col("w.end").alias("window_end"), "pv", "uv"))
 
 
+def _sliding_pv_uv(df: DataFrame, user: str, ts: str, size_ms: int, slide_ms: int, bits: int = 12) -> DataFrame:
+    """:func:`pv_uv` for the overlapping windows of a table.
+
+    A user counts in the first of its panes that a window holds, so each pane keeps
+    how many users it has by the pane they were last seen in. Users' panes are dealt out in
+    blocks of ``2**bits``; the last panes of a block are also seen by the next one.
+    """
+    width = gcd(size_ms, slide_ms)
+    per = size_ms // width
+    bits = max(bits, per.bit_length())
+    pane = F.col("__pane")
+    own = F.shiftright(pane, bits)
+    last_seen = F.lag("__pane").over(Window.partitionBy("__u", "__block").orderBy("__pane"))
+    panes = (df.where(F.col(ts).isNotNull())
+             .groupBy(F.col(user).alias("__u"), F.floor(epoch_ms(ts) / width).alias("__pane"))
+             .agg(F.count(F.lit(1)).alias("__n"))
+             .withColumn("__block", F.explode(F.array_distinct(F.array(own, F.shiftright(pane + (per - 1), bits)))))
+             .withColumn("__seen", F.greatest(last_seen, pane - per))
+             .where(F.col("__block") == own)
+             .groupBy("__pane", "__seen").agg(F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__users")))
+    return _over_panes(panes, [], size_ms, slide_ms, {
+        "pv": lambda p, start: p["__n"],
+        "uv": lambda p, start: F.when(p["__seen"] < start, p["__users"]).otherwise(0)})
+
+
 def cumulative_distinct(df: DataFrame, user: str, ts: str, size: str | int) -> DataFrame:
     """Per tumbling window: distinct users ``uv`` and distinct users seen before
     the window's end, ``cumulative_uv``.

@@ -298,3 +298,26 @@ def test_sliding_counts_do_not_multiply_rows_before_an_aggregate(spark):
     clicks = spark.range(10).select(F.lit("a").alias("k"), F.timestamp_millis("id").alias("ts"))
     plan = windows.window_counts(clicks, ["k"], "ts", 10, 2)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan.split("Aggregate")[-1]
+
+
+@pytest.mark.parametrize("size, slide", [(10_000, 2_000), (10, 3), (12, 2)])
+def test_sliding_visitors_match_brute_force(spark, size, slide):
+    """Times before and after the epoch and across blocks of panes, repeated clicks, null users and times."""
+    rng = random.Random(size)
+    near = [rng.randrange(-4 * size, 4 * size) for _ in range(150)] + [4096 * gcd(size, slide) + rng.randrange(-size, size) for _ in range(50)]
+    rows = [(rng.choice(["a", "a", "b", "c", None]), t) for t in near + near[:20]] + [("a", None)]
+    clicks = spark.createDataFrame(rows, "k string, ms long").select("k", F.timestamp_millis("ms").alias("ts"))
+    users = {}
+    for k, t in rows:
+        if t is not None:
+            for s in range(t // slide * slide, t - size, -slide):
+                users.setdefault(s, []).append(k)
+    counts = windows.pv_uv(clicks, "k", "ts", size, slide)
+    found = counts.select(F.unix_millis("window_start").alias("s"), F.unix_millis("window_end").alias("e"), "pv", "uv").collect()
+    assert sorted((r.s, r.e, r.pv, r.uv) for r in found) == sorted((s, s + size, len(k), len(set(k))) for s, k in users.items())
+
+
+def test_sliding_visitors_do_not_multiply_rows_before_an_aggregate(spark):
+    clicks = spark.range(10).select(F.lit("a").alias("k"), F.timestamp_millis("id").alias("ts"))
+    plan = windows.pv_uv(clicks, "k", "ts", 10, 2)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan.split("Aggregate")[-1]
