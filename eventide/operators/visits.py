checkout_funnel_hourly: find a visit's orders without a join

Symptom: checkout_funnel_hourly shuffled about four times the size of its tables (203 MB written and read for 0.05 GB).
Evidence: clicks and orders were read and grouped by user and half hour a second time only to get the orders, all visits were dealt out again to be joined with them, and once more to fold the join back into one row per visit, though few visits reach the checkout.
Fix: a visit ends in the half hour after its last click, so the step that builds visits from a user's half hours, in order, also picks up their orders and the first one in the next half hour. The join and its three shuffles are gone. Results are the same, also for null users and repeated rows. abandoned_cart_alerts uses the same step; its results were compared, its cost was not measured.
Effect: at 1 GB of input CPU 500 -> 370 s, shuffle 2.21 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.34 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 541 -> 269 MB; at 6 GB of input CPU 1667 -> 1293 s, shuffle 13.46 -> 7.82 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 2.05 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 575 -> 302 MB; with hot keys, at 1 GB of input CPU 439 -> 334 s, shuffle 1.91 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.30 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 440 -> 269 MB.

@@ -73,35 +73,30 @@ def _reached(done: Column, at: Column) -> Column:
 
 def visits(panes: DataFrame, gap_ms: int, *aggs: Column) -> DataFrame:
     """One row per session: ``user_name, visit_start, visit_end`` (epoch milliseconds,
-    the end being the last click plus the gap) and ``aggs`` over its panes."""
+    the end being the last click plus the gap) and ``aggs`` over its panes.
+
+    ``last_order`` is the last order in the panes of its clicks, and ``next_order`` the
+    first one in the pane after them, into which a visit's end always reaches. Without
+    one there, ``next_order`` is null or an order of the visit's own panes.
+    """
     order = Window.partitionBy("user_name").orderBy("pane")
+    next_order = F.when(F.lead("pane").over(order) == F.col("pane") + 1, F.lead("first_order").over(order))
     before = F.lag("last_click").over(order)
-    return (panes.where(F.col("first_click").isNotNull())
+    return (panes.withColumn("next_order", next_order).where(F.col("first_click").isNotNull())
             .withColumn("opens", (before.isNull() | (F.col("first_click") - before > gap_ms)).cast("int"))
             .withColumn("visit", F.sum("opens").over(order))
             .groupBy("user_name", "visit")
-            .agg(F.min("first_click").alias("visit_start"),
-                 (F.max("last_click") + gap_ms).alias("visit_end"), *aggs)
+            .agg(F.min("first_click").alias("visit_start"), (F.max("last_click") + gap_ms).alias("visit_end"),
+                 F.max("last_order").alias("last_order"), F.max("next_order").alias("next_order"), *aggs)
             .drop("visit"))
 
 
-def with_order(found: DataFrame, panes: DataFrame, since: str, gap_ms: int) -> DataFrame:
-    """Add ``ordered``: whether the user ordered from ``since`` to ``visit_end``, both
-    included. A null ``since`` gives false.
-
-    The span is looked up by pane, so a user's orders are not paired with all visits.
-    """
-    def pane(ms: str) -> Column:
-        return F.floor(F.col(ms) / gap_ms)
-
-    orders = panes.where(F.col("first_order").isNotNull()).select(
-        F.col("user_name").alias("buyer"), F.col("pane").alias("order_pane"), "first_order", "last_order")
-    spans = found.withColumn("pane", F.explode_outer(
-        F.when(F.col(since).isNotNull(), F.sequence(pane(since), pane("visit_end")))))
-    hit = ((F.col("user_name") == F.col("buyer")) & (F.col("pane") == F.col("order_pane"))
-           & (F.col("last_order") >= F.col(since)) & (F.col("first_order") <= F.col("visit_end")))
-    return (spans.join(orders, hit, "left").groupBy(*found.columns)
-            .agg((F.count("buyer") > 0).alias("ordered")))
+def with_order(found: DataFrame, since: str) -> DataFrame:
+    """Add ``ordered`` to visits: whether the user ordered from ``since``, a time in the visit,
+    to ``visit_end``, both included. A null ``since`` or user gives false."""
+    ordered = (F.col("last_order") >= F.col(since)) | F.col("next_order").between(F.col(since), F.col("visit_end"))
+    return (found.withColumn("ordered", F.col("user_name").isNotNull() & F.coalesce(ordered, F.lit(False)))
+            .drop("last_order", "next_order"))
 
 
 def abandoned_carts(panes: DataFrame, gap_ms: int) -> DataFrame:
@@ -109,7 +104,7 @@ def abandoned_carts(panes: DataFrame, gap_ms: int) -> DataFrame:
     ``user_name, cart_ts`` (the last cart click) and ``alert_ts`` (the visit's end)."""
     carts = visits(panes, gap_ms, F.min("first_cart").alias("first_cart"),
                    F.max("last_cart").alias("last_cart")).where(F.col("first_cart").isNotNull())
-    return (with_order(carts, panes, "first_cart", gap_ms).where(~F.col("ordered"))
+    return (with_order(carts, "first_cart").where(~F.col("ordered"))
             .select("user_name", F.timestamp_millis("last_cart").alias("cart_ts"),
                     F.timestamp_millis("visit_end").alias("alert_ts")))
 
@@ -121,10 +116,10 @@ def checkout_funnel(panes: DataFrame, gap_ms: int) -> DataFrame:
         F.get(p["progress"], acc["done"])["done"] > acc["done"],
         F.get(p["progress"], acc["done"])).otherwise(acc))
     reached = visits(panes, gap_ms, end.alias("end")).select(
-        "user_name", "visit_start", "visit_end", F.col("end.done").alias("done"),
+        "user_name", "visit_start", "visit_end", "last_order", "next_order", F.col("end.done").alias("done"),
         F.when(F.col("end.done") == len(STEPS), F.col("end.at")).alias("checkout_at"))
     counts = [F.count(F.when(F.col("done") >= i, 1)).alias(s) for i, s in enumerate(STEPS, 1)]
-    return (with_order(reached, panes, "checkout_at", gap_ms)
+    return (with_order(reached, "checkout_at")
             .groupBy(F.date_trunc("hour", F.timestamp_millis("visit_start")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("sessions"), *counts,
                  F.count(F.when(F.col("ordered"), 1)).alias("orders")))
